@@ -1,0 +1,204 @@
+"""Incremental maintenance of facts, rollups and the change log.
+
+A batch of new events changes the deduplicated event set of the items it
+touches, and nothing else. Each derived table is expressed as a sum of
+per-item contributions:
+
+* monthly and yearly rollups: an item adds 1 to ``first_time`` if created
+  in the group, 1 to each of its categories and origins, its events' media,
+  and the count, sum and sum of squares of its event-fact pairs;
+* the change log: an item adds 1 to each of its origins, and to the
+  created and tried maps by its flags;
+* facts: a fact row counts +1 while it is current.
+
+So a batch only needs the old and the new event set of each touched item
+(sign -1 and +1): the contributions of both, summed per group, key and
+measure, are the exact change of every affected group. Changes are stored
+as *delta* rows under ``version=<batch>``; a replayed batch overwrites its
+own version, and a read sums all versions. Distinct counts stay exact
+without sketches, because an item is counted once per group by
+construction.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from uploadpulse import schemas
+from uploadpulse.functions import NS_PER_DAY, day_of_micros, day_start_ns, floor_div, month_start_ns, partition_key
+from uploadpulse.operators.facts import attempt_facts
+
+MONTH_KEY = ["month_ts", "company_id", "country"]
+DAY_KEY = ["day_ts", "company_id", "country"]
+LONG_COLUMNS = ["kind", "key", "value"]
+
+
+def signed_versions(old_events: DataFrame, new_events: DataFrame) -> DataFrame:
+    """Old event sets with sign -1 and new ones with sign +1, as upload events plus ``sign``."""
+    cols = schemas.UPLOAD_COLUMNS
+    return old_events.select(F.lit(-1).alias("sign"), *cols).unionByName(
+        new_events.select(F.lit(1).alias("sign"), *cols))
+
+
+def _entry(kind: str, key, value) -> F.Column:
+    return F.struct(F.lit(kind).alias("kind"), F.coalesce(key.cast("string"), F.lit("")).alias("key"),
+                    value.cast("double").alias("value"))
+
+
+def monthly_contributions(signed: DataFrame, signed_facts: DataFrame) -> DataFrame:
+    """Signed per-item contributions to the monthly groups, in long form ``key, kind, key, value``."""
+    ev = signed.select("sign", month_start_ns("ts_ns").alias("month_ts"), "company_id", "country", "item_id",
+                       floor_div("ts_ns", NS_PER_DAY).alias("day"), "category_id", "origin", "media", "is_created")
+    by = ["sign", *MONTH_KEY, "item_id"]
+    per_item = ev.groupBy(*by).agg(
+        F.bool_or("is_created").alias("created"),
+        F.collect_set("category_id").alias("cats"), F.collect_set("origin").alias("origins"))
+    flags = per_item.select(*by, F.explode(F.array_union(
+        F.array(_entry("first_time", F.lit(""), F.when(F.col("created"), 1).otherwise(0)),
+                _entry("rows", F.lit(""), F.lit(1))),
+        F.array_union(F.transform("cats", lambda c: _entry("categories", c, F.lit(1))),
+                      F.transform("origins", lambda o: _entry("origins", o, F.lit(1)))))).alias("e"))
+    media = ev.select(*by, F.explode("media").alias("k", "v")).select(*by, F.struct(
+        F.lit("media").alias("kind"), F.col("k").alias("key"), F.col("v").cast("double").alias("value")).alias("e"))
+    f = signed_facts.select("sign", "item_id", floor_div(F.unix_micros("date_create"), 86_400_000_000).alias("day"),
+                            F.col("attempt").cast("double").alias("a"), "full_time")
+    pairs = ev.select("sign", *MONTH_KEY, "item_id", "day").join(f, ["sign", "item_id", "day"], "left").select(
+        *by, F.coalesce("a", F.lit(0.0)).alias("a"), F.coalesce("full_time", F.lit(0.0)).alias("t"))
+    moments = pairs.groupBy(*by).agg(
+        F.count("*").alias("n"), F.sum("a").alias("sa"), F.sum(F.col("a") * F.col("a")).alias("qa"),
+        F.sum("t").alias("st"), F.sum(F.col("t") * F.col("t")).alias("qt"))
+    mom = moments.select(*by, F.explode(F.array(*[_entry(k, F.lit(""), F.col(k)) for k in
+                                                  ("n", "sa", "qa", "st", "qt")])).alias("e"))
+    every = flags.unionByName(media).unionByName(mom)
+    return every.groupBy(*MONTH_KEY, "e.kind", "e.key").agg(
+        F.sum(F.col("sign") * F.col("e.value")).alias("value")).where(F.col("value") != 0)
+
+
+def change_log_contributions(signed: DataFrame) -> DataFrame:
+    """Signed per-item contributions to the daily change-log groups, in long form."""
+    flags = signed.groupBy("sign", "item_id").agg(F.bool_or("is_created").alias("created"),
+                                                  F.bool_or(~F.col("is_created")).alias("tried"))
+    rows = signed.select("sign", day_start_ns("ts_ns").alias("day_ts"), "company_id", "country", "origin",
+                         "item_id").distinct().join(flags, ["sign", "item_id"])
+    entries = F.array(_entry("origins", F.col("origin"), F.lit(1)),
+                      _entry("item_origins", F.col("origin"), F.when(F.col("created"), 1).otherwise(0)),
+                      _entry("try_item_origins", F.col("origin"), F.when(F.col("tried"), 1).otherwise(0)))
+    return rows.select("sign", *DAY_KEY, F.explode(entries).alias("e")).groupBy(*DAY_KEY, "e.kind", "e.key").agg(
+        F.sum(F.col("sign") * F.col("e.value")).alias("value")).where(F.col("value") != 0)
+
+
+def write_delta(delta: DataFrame, path: str, version: int, partition_col: str | None = None) -> None:
+    """Store one batch's delta rows under ``version=<version>``, replacing a previous try of it."""
+    out = delta.withColumn("version", F.lit(int(version)))
+    parts = ["version"] + ([partition_col] if partition_col else [])
+    (out.hint("rebalance", *parts).sortWithinPartitions(*parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
+def read_sum(spark: SparkSession, path: str, key: Sequence[str], below_version: int | None = None) -> DataFrame:
+    """Current values of a delta table: deltas summed per key over all versions (or those below one)."""
+    df = spark.read.parquet(path)
+    if below_version is not None:
+        df = df.where(F.col("version") < below_version)
+    return df.groupBy(*key).agg(F.sum("value").alias("value")).where(F.col("value") != 0)
+
+
+def current_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The facts whose count is positive."""
+    return read_sum(spark, path, schemas.FACT_COLUMNS).where(F.col("value") > 0).select(*schemas.FACT_COLUMNS)
+
+
+def _map_of(long: DataFrame, by: Sequence[str], kind: str, alias: str, key_type: str = "string") -> DataFrame:
+    rows = long.where(F.col("kind") == kind)
+    return rows.groupBy(*by).agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+        F.col("key").cast(key_type).alias("k"), F.col("value").cast("long").alias("v"))))).alias(alias))
+
+
+def finalize_monthly(long: DataFrame) -> DataFrame:
+    """Monthly rollup rows from long-form state: counts, maps, means and deviations."""
+    from uploadpulse.operators.aggregates import null_safe_join
+
+    by = MONTH_KEY
+    scalars = long.where(F.col("kind").isin("first_time", "rows", "n", "sa", "qa", "st", "qt")).groupBy(*by).pivot(
+        "kind", ["first_time", "rows", "n", "sa", "qa", "st", "qt"]).agg(F.first("value"))
+    scalars = scalars.where(F.col("rows") > 0)
+    n = F.col("n")
+    mean_a, mean_t = F.col("sa") / n, F.col("st") / n
+
+    def sd(q, mean):
+        return F.sqrt(F.greatest(F.col(q) / n - mean * mean, F.lit(0.0)))
+
+    base = scalars.select(*by, F.coalesce("first_time", F.lit(0.0)).cast("long").alias("first_time"),
+                          mean_a.alias("attempt_time_mean"), sd("qa", mean_a).alias("attempt_time_stddev"),
+                          mean_t.alias("full_time_mean"), sd("qt", mean_t).alias("full_time_stddev"))
+    out = base
+    for kind, key_type in (("media", "string"), ("categories", "bigint"), ("origins", "string")):
+        out = null_safe_join(out, _map_of(long, by, kind, kind, key_type), by, "left")
+    empty = F.create_map()
+    return out.select(*by, "first_time", F.coalesce("media", empty.cast(schemas.MEDIA)).alias("media"),
+                      F.coalesce("categories", empty.cast("map<bigint,bigint>")).alias("categories"),
+                      F.coalesce("origins", empty.cast("map<string,bigint>")).alias("origins"),
+                      "attempt_time_mean", "attempt_time_stddev", "full_time_mean", "full_time_stddev")
+
+
+def finalize_change_log(long: DataFrame) -> DataFrame:
+    """Change-log rows from long-form state."""
+    from uploadpulse.operators.aggregates import null_safe_join
+
+    by = DAY_KEY
+    groups = long.where(F.col("kind") == "origins").select(*by).distinct()
+    out = groups
+    for kind in ("origins", "item_origins", "try_item_origins"):
+        out = null_safe_join(out, _map_of(long, by, kind, kind), by, "left")
+    empty = F.create_map().cast("map<string,bigint>")
+    return out.select(*by, *[F.coalesce(k, empty).alias(k) for k in ("origins", "item_origins", "try_item_origins")])
+
+
+class DerivedStore:
+    """The derived tables under one folder, maintained by signed deltas.
+
+    ``facts``, ``monthly``, ``yearly`` and ``change_log`` are delta tables;
+    ``monthly`` and ``yearly`` hold the same additive contributions (the
+    yearly table is written with the monthly one, before any monthly row
+    can expire).
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.facts = f"{self.root}/attempt_facts"
+        self.monthly = f"{self.root}/monthly"
+        self.yearly = f"{self.root}/yearly"
+        self.change_log = f"{self.root}/change_log"
+
+    def apply(self, signed: DataFrame, version: int, policy: str = "ever") -> None:
+        """Write the deltas of one batch of signed event sets: facts, then rollups, then the change log."""
+        signed = signed.persist()
+        facts_both = attempt_facts(signed, policy, extra=["sign"]).persist()
+        try:
+            changes = facts_both.groupBy(*schemas.FACT_COLUMNS).agg(F.sum("sign").alias("value")).where(
+                F.col("value") != 0)
+            write_delta(changes.withColumn("day", day_of_micros("date_create")), self.facts, version, "day")
+            monthly = monthly_contributions(signed, facts_both).persist()
+            write_delta(monthly, self.monthly, version, "month_ts")
+            write_delta(monthly, self.yearly, version, "month_ts")
+            monthly.unpersist()
+            log = change_log_contributions(signed)
+            write_delta(log.withColumn("month", partition_key("day_ts", "month")), self.change_log, version, "month")
+        finally:
+            facts_both.unpersist()
+            signed.unpersist()
+
+    def read_facts(self, spark: SparkSession) -> DataFrame:
+        return current_facts(spark, self.facts)
+
+    def read_monthly(self, spark: SparkSession) -> DataFrame:
+        return finalize_monthly(read_sum(spark, self.monthly, MONTH_KEY + ["kind", "key"]))
+
+    def read_yearly(self, spark: SparkSession) -> DataFrame:
+        return finalize_monthly(read_sum(spark, self.yearly, MONTH_KEY + ["kind", "key"]))
+
+    def read_change_log(self, spark: SparkSession) -> DataFrame:
+        return finalize_change_log(read_sum(spark, self.change_log, DAY_KEY + ["kind", "key"]))

@@ -1,0 +1,47 @@
+"""Restating derived tables after late and rewritten rows arrive, group by group."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from uploadpulse.operators.dedup import dedup_events
+from uploadpulse.streaming.incremental import DerivedStore, signed_versions
+
+
+def batch_versions(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """Signed event sets of the items in ``rows``: their deduplicated history (-1) and the
+    history deduplicated together with the new rows (+1)."""
+    touched = rows.select("item_id").distinct()
+    old = history.join(touched, "item_id", "left_semi")
+    new = dedup_events(old.unionByName(rows.select(*history.columns)))
+    return signed_versions(old, new)
+
+
+def seed_store(spark: SparkSession, store: DerivedStore, events: DataFrame) -> None:
+    """Start a store from deduplicated events: everything enters as version 0."""
+    empty = events.limit(0)
+    store.apply(signed_versions(empty, events), 0)
+
+
+def apply_late_rows(spark: SparkSession, store: DerivedStore, history: DataFrame, rows: DataFrame,
+                    version: int) -> None:
+    """Fold late and rewritten rows into a store: only the groups of touched items change."""
+    store.apply(batch_versions(history, rows), version)
+
+
+def restate_change_log(spark: SparkSession, store_root: str, history_path: str, late: DataFrame,
+                       version: int = 1) -> DataFrame:
+    """Merge late rows into the derived tables under ``store_root``; returns the current change log."""
+    store = DerivedStore(store_root)
+    history = spark.read.parquet(history_path)
+    apply_late_rows(spark, store, history, late, version)
+    return store.read_change_log(spark)
+
+
+def touched_groups(signed: DataFrame) -> DataFrame:
+    """The (day, seller, country) groups whose items changed."""
+    from uploadpulse.functions import day_start_ns
+
+    return signed.select(day_start_ns("ts_ns").alias("day_ts"), "company_id", "country").distinct().withColumn(
+        "touched", F.lit(True))
