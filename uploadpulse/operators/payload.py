@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uploadpulse.sources.messages import json_object, variant_type
+from uploadpulse.sources.messages import json_object, once, variant_type
 
 
 def _field(obj: Column, name: str) -> Column:
@@ -19,8 +19,7 @@ def unpack_payload(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     that is missing, null or of another type gives NULL. Text is kept as
     written, with JSON escapes decoded. ``keep`` names extra columns to carry.
     """
-    obj = json_object(F.col("data"))
-    staged = events.select("item_id", "ts_ns", *keep, obj.alias("_o"))
+    staged = once(events.select("item_id", "ts_ns", *keep, "data"), json_object(F.col("data")).alias("_o"))
 
     def typed(name: str, type_name: str, sql_type: str) -> Column:
         v = _field(F.col("_o"), name)
