@@ -21,6 +21,8 @@ def _norm(v, digits: int = 6):
         return bool(v)
     if isinstance(v, int | np.integer):
         return int(v)
+    if v is pd.NaT:
+        return None
     if isinstance(v, pd.Timestamp | dt.datetime):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:

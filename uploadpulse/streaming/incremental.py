@@ -124,7 +124,8 @@ def finalize_monthly(long: DataFrame) -> DataFrame:
     by = MONTH_KEY
     scalars = long.where(F.col("kind").isin("first_time", "rows", "n", "sa", "qa", "st", "qt")).groupBy(*by).pivot(
         "kind", ["first_time", "rows", "n", "sa", "qa", "st", "qt"]).agg(F.first("value"))
-    scalars = scalars.where(F.col("rows") > 0)
+    scalars = scalars.where(F.col("rows") > 0).select(
+        *by, *[F.coalesce(F.col(k), F.lit(0.0)).alias(k) for k in ("first_time", "rows", "n", "sa", "qa", "st", "qt")])
     n = F.col("n")
     mean_a, mean_t = F.col("sa") / n, F.col("st") / n
 
