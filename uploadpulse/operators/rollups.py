@@ -39,7 +39,7 @@ def _keyed_events(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def fact_pairs(events: DataFrame, facts: DataFrame, by: Sequence[str] = MONTH_KEY,
-               day_match: str = "day") -> DataFrame:
+               day_match: str = "day", keep: Sequence[str] = ()) -> DataFrame:
     """Each event paired with every fact of its item dated on the event's UTC day.
 
     An event with no such fact is paired once with attempt 0 and full time 0.
@@ -49,7 +49,8 @@ def fact_pairs(events: DataFrame, facts: DataFrame, by: Sequence[str] = MONTH_KE
     day's first second, as a date compared with a date-time does.
     """
     extra = [c for c in by if c not in MONTH_KEY]
-    keyed = _keyed_events(events, extra).select(*by, "item_id", "day")
+    keep = [c for c in keep if c != "item_id"]
+    keyed = _keyed_events(events, extra).select(*by, "item_id", "day", *keep)
     f = facts.select("item_id", F.unix_micros("date_create").alias("_us"), "attempt", "full_time")
     day_us = 86_400 * 1_000_000
     f = f.withColumn("day", floor_div("_us", day_us))
@@ -58,7 +59,7 @@ def fact_pairs(events: DataFrame, facts: DataFrame, by: Sequence[str] = MONTH_KE
     elif day_match != "day":
         raise ValueError("day_match must be 'day' or 'midnight'")
     paired = keyed.join(f.drop("_us"), ["item_id", "day"], "left")
-    return paired.select(*by, F.coalesce("attempt", F.lit(0)).cast("double").alias("attempt"),
+    return paired.select(*by, "item_id", *keep, F.coalesce("attempt", F.lit(0)).cast("double").alias("attempt"),
                          F.coalesce("full_time", F.lit(0.0)).alias("full_time"))
 
 
@@ -67,30 +68,58 @@ def _pair_moments(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
                                   A.moments("full_time").alias("full_time_m"))
 
 
+def _key_entries(keyed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Events in long form: one row per (group, item, kind, key, amount) for media, categories and origins."""
+    media = F.transform(F.map_entries("media"), lambda e: F.struct(
+        F.lit("m").alias("kind"), e["key"].alias("key"), e["value"].alias("amount")))
+    fixed = F.array(F.struct(F.lit("c").alias("kind"), F.col("category_id").cast("string").alias("key"),
+                             F.lit(None).cast("long").alias("amount")),
+                    F.struct(F.lit("o").alias("kind"), F.col("origin").alias("key"),
+                             F.lit(None).cast("long").alias("amount")))
+    return keyed.select(*by, "item_id", F.explode(F.concat(fixed, media)).alias("e")).select(
+        *by, "item_id", "e.kind", "e.key", "e.amount")
+
+
+def _maps_from_entries(per_key: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """One row per group with the media, categories and origins maps from (group, kind, key, value) rows."""
+    def pick(kind: str, key_type: str):
+        return F.map_from_entries(F.array_sort(F.collect_list(F.when(
+            F.col("kind") == kind, F.struct(F.col("key").cast(key_type).alias("k"), F.col(value).alias("v"))))))
+
+    return per_key.groupBy(*by).agg(pick("m", "string").alias("media"), pick("c", "bigint").alias("categories"),
+                                    pick("o", "string").alias("origins"))
+
+
 def monthly_exact(events: DataFrame, facts: DataFrame, by: Sequence[str] = MONTH_KEY,
                   first_time: str = "items") -> DataFrame:
     """Monthly rollup with exact counts and moments structs (the yearly state layout).
 
-    ``first_time="items"`` counts distinct created items; ``"flag"`` counts
-    the distinct values of the created flag among created events (0 or 1).
+    Two aggregation chains and one join: the event-fact pairs give
+    ``first_time`` and both moments; a long form of the events (one row per
+    media type, category and origin) gives all three maps in a single
+    aggregation. ``first_time="items"`` counts distinct created items;
+    ``"flag"`` counts the distinct values of the created flag among created
+    events (0 or 1).
     """
     by = list(by)
-    keyed = _keyed_events(events)
     if first_time == "items":
         ft = F.count_distinct(F.when(F.col("is_created"), F.col("item_id")))
     elif first_time == "flag":
         ft = F.count_distinct(F.when(F.col("is_created"), F.lit(1)))
     else:
         raise ValueError("first_time must be 'items' or 'flag'")
-    firsts = keyed.groupBy(*by).agg(ft.alias("first_time"))
-    media = A.sum_map(keyed, by, "media")
-    categories = A.distinct_map(keyed, by, "category_id", "item_id", "categories")
-    origins = A.distinct_map(keyed, by, "origin", "item_id", "origins")
-    mom = _pair_moments(fact_pairs(events, facts, by), by)
-    out = firsts
-    for part in (media, categories, origins, mom):
-        out = A.null_safe_join(out, part, by)
-    return out
+    pairs = fact_pairs(events, facts, by, keep=("item_id", "is_created"))
+    per_group = pairs.groupBy(*by).agg(ft.alias("first_time"), A.moments("attempt").alias("attempt_time"),
+                                       A.moments("full_time").alias("full_time_m"))
+    entries = _key_entries(_keyed_events(events, [c for c in by if c not in MONTH_KEY]), by)
+    per_key = entries.groupBy(*by, "kind", "key").agg(
+        F.when(F.col("kind") == "m", F.sum("amount")).otherwise(F.count_distinct("item_id")).alias("n"))
+    maps = _maps_from_entries(per_key, by, "n")
+    out = A.null_safe_join(per_group, maps, by, "left")
+    return out.select(*by, "first_time", F.coalesce("media", F.create_map().cast("map<string,bigint>")).alias("media"),
+                      F.coalesce("categories", F.create_map().cast("map<bigint,bigint>")).alias("categories"),
+                      F.coalesce("origins", F.create_map().cast("map<string,bigint>")).alias("origins"),
+                      "attempt_time", "full_time_m")
 
 
 def finalize_moments(df: DataFrame, by: Sequence[str], prefix_cols=None) -> DataFrame:
@@ -129,18 +158,29 @@ def monthly_states(events: DataFrame, facts: DataFrame) -> DataFrame:
 
 def monthly_states_by(events: DataFrame, facts: DataFrame, *extra: str) -> DataFrame:
     """Monthly state rows keyed by the month key plus ``extra`` columns of the events
-    (for example a batch number), so that partial rows can be written apart."""
+    (for example a batch number), so that partial rows can be written apart.
+
+    Same two chains as :func:`monthly_exact`, with theta sketches in place of
+    distinct counts.
+    """
     by = MONTH_KEY + list(extra)
-    keyed = _keyed_events(events, extra)
-    firsts = keyed.groupBy(*by).agg(A.sketch("item_id", "is_created").alias("first_time"))
-    media = A.sum_map(keyed, by, "media")
-    categories = A.distinct_map_state(keyed, by, "category_id", "item_id", "categories")
-    origins = A.distinct_map_state(keyed, by, "origin", "item_id", "origins")
-    mom = _pair_moments(fact_pairs(events, facts, by), by)
-    out = firsts
-    for part in (media, categories, origins, mom):
-        out = A.null_safe_join(out, part, by)
-    return out
+    pairs = fact_pairs(events, facts, by, keep=("item_id", "is_created"))
+    per_group = pairs.groupBy(*by).agg(A.sketch("item_id", "is_created").alias("first_time"),
+                                       A.moments("attempt").alias("attempt_time"),
+                                       A.moments("full_time").alias("full_time_m"))
+    entries = _key_entries(_keyed_events(events, list(extra)), by)
+    per_key = entries.groupBy(*by, "kind", "key").agg(
+        F.sum("amount").alias("n"), A.sketch("item_id", F.col("kind") != "m").alias("s"))
+
+    def pick(kind: str, key_type: str, value: str):
+        return F.map_from_entries(F.array_sort(F.collect_list(F.when(
+            F.col("kind") == kind, F.struct(F.col("key").cast(key_type).alias("k"), F.col(value).alias("v"))))))
+
+    maps = per_key.groupBy(*by).agg(pick("m", "string", "n").alias("media"), pick("c", "bigint", "s").alias("categories"),
+                                    pick("o", "string", "s").alias("origins"))
+    out = A.null_safe_join(per_group, maps, by, "left")
+    return out.select(*by, "first_time", F.coalesce("media", F.create_map().cast("map<string,bigint>")).alias("media"),
+                      "categories", "origins", "attempt_time", "full_time_m")
 
 
 def _merge_sketch_map(states: DataFrame, by: Sequence[str], col: str) -> DataFrame:

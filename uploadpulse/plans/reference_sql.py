@@ -61,9 +61,135 @@ def _dedup(body: str) -> str:
 DAY_NS = "86400000000000"
 
 
+MONTH_OF = "epoch_us(date_trunc('month', make_timestamp(ts_ns // 1000))) * 1000"
+
+# Event-fact pairs with the month key: each event with every fact of its item on its UTC day,
+# or once with zeros.
+MONTHLY_PAIRS = """,
+ev AS (SELECT """ + MONTH_OF + """ AS month_ts, company_id, country, item_id, is_created, category_id, origin,
+         media, CAST(make_timestamp(ts_ns // 1000) AS DATE) AS day FROM dedup),
+pairs AS (SELECT ev.*, coalesce(f.attempt, 0) AS a, coalesce(f.full_time, 0) AS t
+          FROM ev LEFT JOIN facts f ON f.item_id = ev.item_id AND CAST(f.date_create AS DATE) = ev.day)"""
+
+
+def _monthly(key: str) -> str:
+    """Monthly rollup keyed by ``key`` (a comma list of event columns)."""
+    join = " AND ".join(f"x.{k} IS NOT DISTINCT FROM g.{k}" for k in key.split(", "))
+    return _facts(MONTHLY_PAIRS + """,
+g AS (SELECT """ + key + """, count(DISTINCT item_id) FILTER (WHERE is_created) AS first_time,
+        avg(a) AS am, stddev_pop(a) AS asd, avg(t) AS tm, stddev_pop(t) AS tsd FROM pairs GROUP BY ALL),
+med AS (SELECT """ + key + """, k, sum(v) AS v FROM (SELECT """ + key + """, unnest(map_keys(media)) AS k,
+          unnest(map_values(media)) AS v FROM ev) GROUP BY ALL),
+cat AS (SELECT """ + key + """, category_id AS k, count(DISTINCT item_id) AS v FROM ev GROUP BY ALL),
+ori AS (SELECT """ + key + """, origin AS k, count(DISTINCT item_id) AS v FROM ev GROUP BY ALL)
+SELECT g.""" + key.replace(", ", ", g.") + """, g.first_time,
+  map_from_entries(coalesce((SELECT list((x.k, x.v)) FROM med x WHERE """ + join + """), [])) AS media,
+  map_from_entries(coalesce((SELECT list((x.k, x.v)) FROM cat x WHERE """ + join + """), [])) AS categories,
+  map_from_entries(coalesce((SELECT list((x.k, x.v)) FROM ori x WHERE """ + join + """), [])) AS origins,
+  g.am AS attempt_time_mean, g.asd AS attempt_time_stddev, g.tm AS full_time_mean, g.tsd AS full_time_stddev
+FROM g""")
+
+
+EVAL_FIRST_US = "1769299215000000"
+EVAL_LAST_US = "1773100800000000"
+
+# Samples on the 15-second grid: each distinct sample serves the ticks from its own time until the
+# series' next sample or five minutes later, whichever is first.
+RESAMPLED = """
+s AS (SELECT instance, metric, segment, scraped_at, max(value) AS value FROM gauge_samples GROUP BY ALL),
+v AS (SELECT *, epoch_us(scraped_at) AS sat,
+        lead(epoch_us(scraped_at)) OVER (PARTITION BY instance, metric, segment ORDER BY scraped_at) AS nxt FROM s),
+b AS (SELECT *, greatest(CAST(ceil((sat - """ + EVAL_FIRST_US + """) / 15e6) AS BIGINT), 0) AS k1,
+        least(CAST(floor((least(coalesce(nxt, sat + 300000000), sat + 300000000) - 1 - """ + EVAL_FIRST_US + """)
+              / 15e6) AS BIGINT), (""" + EVAL_LAST_US + " - " + EVAL_FIRST_US + """) // 15000000) AS k2 FROM v),
+resampled AS (SELECT make_timestamp(""" + EVAL_FIRST_US + """ + k * 15000000) AS tick, instance, metric, segment, value
+  FROM (SELECT *, unnest(range(k1, k2 + 1)) AS k FROM b WHERE k2 >= k1))"""
+
+
+def _runs(true_ticks: str, series: str, hold: str) -> str:
+    """Gaps-and-islands states over a CTE ``true_ticks`` of (series..., tick, value) rows."""
+    return """,
+i AS (SELECT *, (epoch_us(tick) - """ + EVAL_FIRST_US + """) // 15000000
+        - row_number() OVER (PARTITION BY """ + series + """ ORDER BY tick) AS grp FROM """ + true_ticks + """),
+runs AS (SELECT *, min(tick) OVER (PARTITION BY """ + series + """, grp) AS run_start,
+  CASE WHEN epoch_us(tick) - epoch_us(min(tick) OVER (PARTITION BY """ + series + """, grp))
+    >= """ + hold + """ * 1000000 THEN 'firing' ELSE 'pending' END AS state FROM i)"""
+
+
+def _single_rule(metric: str, op: str, threshold: str, hold: str) -> str:
+    return "WITH " + RESAMPLED.strip() + """,
+tt AS (SELECT instance, segment, tick, value FROM resampled
+       WHERE metric = '""" + metric + """' AND NOT isnan(value) AND value """ + op + " " + threshold + ")" + _runs(
+        "tt", "instance, segment", hold) + "\nSELECT instance, tick, state, value FROM runs"
+
+
+EMPTY_SEGMENT = "WITH " + RESAMPLED.strip() + """,
+ticks AS (SELECT DISTINCT tick FROM resampled),
+sums AS (SELECT tick, segment, sum(value) AS value FROM resampled WHERE metric = 'created_items' GROUP BY ALL),
+per AS (SELECT ticks.tick, min(coalesce(sums.value, 0)) AS value, bool_or(coalesce(sums.value, 0) = 0) AS ok
+        FROM ticks CROSS JOIN (VALUES ('Global'), ('RU')) seg(segment)
+        LEFT JOIN sums ON sums.tick = ticks.tick AND sums.segment = seg.segment GROUP BY ticks.tick),
+tt AS (SELECT 1 AS one, tick, value FROM per WHERE ok)""" + _runs("tt", "one", "600") + """
+SELECT tick, state, value FROM runs"""
+
+# Every rule of alert_rules on the resampled series, with run starts kept for episodes.
+ALERT_STATES = "WITH " + RESAMPLED.strip() + """,
+plain AS (SELECT r.rule, x.instance, x.segment, x.tick, x.value, r.hold_seconds FROM resampled x
+          JOIN alert_rules r ON r.metric = x.metric AND len(r.segments) = 0
+          WHERE NOT isnan(x.value) AND CASE r.op WHEN '>' THEN x.value > r.threshold WHEN '<' THEN x.value < r.threshold
+                WHEN '==' THEN x.value = r.threshold END),
+ticks AS (SELECT DISTINCT tick FROM resampled),
+rs AS (SELECT rule, metric, op, threshold, hold_seconds, unnest(segments) AS segment FROM alert_rules
+       WHERE len(segments) > 0),
+sums AS (SELECT tick, metric, segment, sum(value) AS value FROM resampled GROUP BY ALL),
+segv AS (SELECT rs.rule, rs.op, rs.threshold, rs.hold_seconds, ticks.tick, coalesce(sums.value, 0) AS value
+         FROM ticks CROSS JOIN rs LEFT JOIN sums ON sums.tick = ticks.tick AND sums.metric = rs.metric
+         AND sums.segment = rs.segment),
+seg AS (SELECT rule, CAST(NULL AS VARCHAR) AS instance, CAST(NULL AS VARCHAR) AS segment, tick, min(value) AS value,
+          hold_seconds FROM segv GROUP BY rule, op, threshold, hold_seconds, tick
+        HAVING bool_or(NOT isnan(value) AND CASE op WHEN '>' THEN value > threshold
+               WHEN '<' THEN value < threshold WHEN '==' THEN value = threshold END)),
+tt AS (SELECT * FROM plain UNION ALL SELECT * FROM seg)""" + _runs("tt", "rule, instance, segment", "hold_seconds") + """,
+states AS (SELECT runs.rule, instance, segment, tick, state, value, a.severity,
+             replace(a.summary, '{value}', CAST(value AS VARCHAR)) AS summary, run_start
+           FROM runs JOIN alert_rules a USING (rule))"""
+
+
 def oracles() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
+        "build_monthly_rollup": _monthly("month_ts, company_id, country"),
+        "build_yearly_rollup": _monthly("month_ts, company_id, country"),
+        "compact_monthly_states": _monthly("month_ts, company_id, country"),
+        "monthly_rollup_by_seller": _monthly("month_ts, company_id"),
+        "resample_gauges": "WITH " + RESAMPLED.strip() + "\nSELECT * FROM resampled",
+        "alert_high_failure_rate": _single_rule("failure_rate", ">", "50", "300"),
+        "alert_high_avg_attempt": _single_rule("avg_attempt", ">", "30", "300"),
+        "alert_high_attempt_stddev": _single_rule("stddev_attempt", ">", "20", "600"),
+        "alert_few_unique_sellers": _single_rule("unique_sellers", "<", "100", "600"),
+        "alert_high_upper_bound": _single_rule("upper_bound_attempt", ">", "60", "300"),
+        "alert_empty_segment": EMPTY_SEGMENT,
+        "evaluate_alert_rules": ALERT_STATES + """
+SELECT rule, instance, segment, tick, state, value, severity, summary FROM states""",
+        "alert_episodes": ALERT_STATES + """
+SELECT rule, instance, segment, run_start, min(tick) FILTER (WHERE state = 'firing') AS fired_at,
+  max(tick) AS last_tick, count(*) AS ticks, max(value) AS max_value, any_value(severity) AS severity
+FROM states GROUP BY rule, instance, segment, run_start HAVING count(*) FILTER (WHERE state = 'firing') > 0""",
+        "approx_daily_active_items": (
+            "SELECT CAST(make_timestamp(ts_ns // 1000) AS DATE) AS day, company_id, count(DISTINCT item_id) AS items "
+            "FROM upload_events GROUP BY 1, 2"),
+        "duplicate_delivery_report": """
+WITH r AS (SELECT *, CAST(make_timestamp(ts_ns // 1000) AS DATE) AS day FROM upload_events),
+per_event AS (
+  SELECT day, item_id, ts_ns, count(*) AS n,
+    count(DISTINCT (company_id, category_id, origin, media, country, url_by_media, event, attempt_id, request_id,
+                    up_ts, is_created, origin_id, data, arrived_at)) AS full_rows,
+    count(DISTINCT (company_id, category_id, origin, media, country, url_by_media, event, attempt_id, request_id,
+                    up_ts, is_created, origin_id, data)) AS versions
+  FROM r GROUP BY day, item_id, ts_ns)
+SELECT day, sum(n) AS rows, count(*) AS events, sum(n) - sum(full_rows) AS repeated_rows,
+  sum(n) - sum(versions) AS same_payload_repeats, count(*) FILTER (WHERE versions >= 2) AS conflicting_events
+FROM per_event GROUP BY day""",
         "dedup_upload_events": _dedup("SELECT * FROM dedup"),
         "route_events_to_tables": _dedup(
             "SELECT ts_ns AS ts, item_id, company_id, category_id, origin, media, country, url_by_media, "
