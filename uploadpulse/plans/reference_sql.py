@@ -158,6 +158,26 @@ states AS (SELECT runs.rule, instance, segment, tick, state, value, a.severity,
 def oracles() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
+        "seller_yearly_totals": _facts(MONTHLY_PAIRS + """,
+y AS (SELECT year(make_timestamp(month_ts // 1000)) AS year, company_id, count(*) AS n, avg(a) AS am,
+        stddev_pop(a) AS asd, avg(t) AS tm, stddev_pop(t) AS tsd FROM pairs GROUP BY 1, 2),
+f AS (SELECT year(make_timestamp(month_ts // 1000)) AS year, company_id, sum(ft) AS first_time FROM (
+        SELECT month_ts, company_id, country, count(DISTINCT item_id) FILTER (WHERE is_created) AS ft
+        FROM ev GROUP BY ALL) GROUP BY 1, 2),
+m AS (SELECT year(make_timestamp(month_ts // 1000)) AS year, company_id, k, sum(v) AS v FROM (
+        SELECT month_ts, company_id, unnest(map_keys(media)) AS k, unnest(map_values(media)) AS v FROM ev)
+      GROUP BY ALL)
+SELECT CAST(y.year AS INTEGER) AS year, y.company_id, f.first_time,
+  map_from_entries(coalesce((SELECT list((m.k, m.v)) FROM m WHERE m.year = y.year AND m.company_id = y.company_id),
+                            [])) AS media,
+  y.am AS attempt_time_mean, y.asd AS attempt_time_stddev, y.tm AS full_time_mean, y.tsd AS full_time_stddev
+FROM y JOIN f USING (year, company_id)"""),
+        "expire_rollup_rows": _dedup(""",
+k AS (SELECT DISTINCT """ + MONTH_OF + """ AS month_ts, company_id, country FROM dedup)
+SELECT 'monthly' AS table_name, * FROM k
+WHERE make_timestamp(month_ts // 1000) + INTERVAL 1 MONTH > TIMESTAMP '2026-02-15 00:00:00'
+UNION ALL
+SELECT 'yearly', * FROM k WHERE make_timestamp(month_ts // 1000) + INTERVAL 1 YEAR > TIMESTAMP '2026-02-15 00:00:00'"""),
         "build_monthly_rollup": _monthly("month_ts, company_id, country"),
         "build_yearly_rollup": _monthly("month_ts, company_id, country"),
         "compact_monthly_states": _monthly("month_ts, company_id, country"),
