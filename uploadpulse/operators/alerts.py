@@ -44,10 +44,9 @@ def compare(value: Column, op: Column | str, threshold: Column | float) -> Colum
 
 def broadcast_rules(rules: DataFrame) -> DataFrame:
     """Broadcast the rules table after checking that it is a small configuration table."""
-    n = rules.count()
-    if n > MAX_BROADCAST_RULES:
-        return rules
-    return F.broadcast(rules)
+    from uploadpulse.operators.aggregates import broadcast_if_small
+
+    return broadcast_if_small(rules, MAX_BROADCAST_RULES)
 
 
 def runs(true_ticks: DataFrame, series: list[str], origin, step_seconds: int, hold: Column | int) -> DataFrame:

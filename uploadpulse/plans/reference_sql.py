@@ -155,9 +155,38 @@ states AS (SELECT runs.rule, instance, segment, tick, state, value, a.severity,
            FROM runs JOIN alert_rules a USING (rule))"""
 
 
+# The payload of each deduplicated event, when it is exactly one JSON object.
+PAYLOAD = DEDUP_EVENTS + """,
+p AS (SELECT item_id, ts_ns, url_by_media,
+        coalesce(json_valid(data) AND json_type(CASE WHEN json_valid(data) THEN data END) = 'OBJECT', false) AS ok,
+        data FROM dedup),
+j AS (SELECT item_id, ts_ns, url_by_media, ok, CASE WHEN ok THEN CAST(data AS JSON) END AS d FROM p),
+u AS (SELECT item_id, ts_ns, url_by_media, ok AS payload_ok,
+        CASE WHEN json_type(d, '$.info') = 'VARCHAR' THEN json_extract_string(d, '$.info') END AS info,
+        CASE WHEN json_type(d, '$.company_id') IN ('BIGINT', 'UBIGINT')
+          THEN TRY_CAST(json_extract(d, '$.company_id') AS BIGINT) END AS payload_company_id,
+        CASE WHEN json_type(d, '$.production_country') = 'VARCHAR'
+          THEN json_extract_string(d, '$.production_country') END AS production_country,
+        CASE WHEN json_type(d, '$.media_files') = 'ARRAY' AND coalesce(list_bool_and(list_transform(
+            CAST(json_extract(d, '$.media_files') AS JSON[]), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)
+          THEN list_transform(CAST(json_extract(d, '$.media_files') AS JSON[]),
+                              lambda x: CASE WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$') END)
+          END AS media_files
+      FROM j)"""
+
+
 def oracles() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
+        "unpack_event_payload": _with(PAYLOAD, "SELECT item_id, ts_ns, payload_ok, info, payload_company_id, "
+                                               "production_country, media_files FROM u"),
+        "url_counts_from_payload": _with(PAYLOAD, """,
+k AS (SELECT item_id, ts_ns, url_by_media, list_transform(list_filter(coalesce(media_files, []), lambda x: x IS NOT NULL),
+        lambda x: string_split(x, '.')[-1] || ':' || x) AS keys FROM u),
+c AS (SELECT item_id, ts_ns, url_by_media, map_from_entries(coalesce(list_transform(list_distinct(keys),
+        lambda y: {'k': y, 'v': CAST(len(list_filter(keys, lambda x: x = y)) AS BIGINT)}), [])) AS url_counts FROM k)
+SELECT item_id, ts_ns, url_counts,
+  coalesce(list_sort(map_entries(url_counts)) = list_sort(map_entries(url_by_media)), false) AS matches FROM c"""),
         "seller_yearly_totals": _facts(MONTHLY_PAIRS + """,
 y AS (SELECT year(make_timestamp(month_ts // 1000)) AS year, company_id, count(*) AS n, avg(a) AS am,
         stddev_pop(a) AS asd, avg(t) AS tm, stddev_pop(t) AS tsd FROM pairs GROUP BY 1, 2),

@@ -7,6 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap, spilling to local disk).
+
+    Applied before a stateful job starts; a checkpoint keeps the provider it
+    was created with.
+    """
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
 def build_session(master: str = "local[*]", app: str = "uploadpulse", shuffle_partitions: int = 8,
@@ -24,6 +35,7 @@ def build_session(master: str = "local[*]", app: str = "uploadpulse", shuffle_pa
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config(STATE_STORE_CONF, ROCKSDB_PROVIDER)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -175,8 +175,13 @@ class DerivedStore:
         self.change_log = f"{self.root}/change_log"
 
     def apply(self, signed: DataFrame, version: int, policy: str = "ever") -> None:
-        """Write the deltas of one batch of signed event sets: facts, then rollups, then the change log."""
-        signed = signed.persist()
+        """Write the deltas of one batch of signed event sets: facts, then rollups, then the change log.
+
+        The batch is checkpointed first: the plans below then start from the
+        stored rows instead of re-planning everything upstream of it (such
+        as message decoding) once per output.
+        """
+        signed = signed.checkpoint()
         facts_both = attempt_facts(signed, policy, extra=["sign"]).persist()
         try:
             changes = facts_both.groupBy(*schemas.FACT_COLUMNS).agg(F.sum("sign").alias("value")).where(
@@ -190,7 +195,6 @@ class DerivedStore:
             write_delta(log.withColumn("month", partition_key("day_ts", "month")), self.change_log, version, "month")
         finally:
             facts_both.unpersist()
-            signed.unpersist()
 
     def read_facts(self, spark: SparkSession) -> DataFrame:
         return current_facts(spark, self.facts)
