@@ -63,20 +63,69 @@ def monthly_contributions(signed: DataFrame, signed_facts: DataFrame) -> DataFra
                       F.transform("origins", lambda o: _entry("origins", o, F.lit(1)))))).alias("e"))
     media = ev.select(*by, F.explode("media").alias("k", "v")).select(*by, F.struct(
         F.lit("media").alias("kind"), F.col("k").alias("key"), F.col("v").cast("double").alias("value")).alias("e"))
-    f = signed_facts.select("sign", "item_id", floor_div(F.unix_micros("date_create"), 86_400_000_000).alias("day"),
-                            F.col("attempt").cast("double").alias("a"), "full_time")
-    pairs = ev.select("sign", *MONTH_KEY, "item_id", "day").join(f, ["sign", "item_id", "day"], "left").select(
-        *by, F.coalesce("a", F.lit(0.0)).alias("a"), F.coalesce("full_time", F.lit(0.0)).alias("t"))
-    moments = pairs.groupBy(*by).agg(
-        F.count("*").alias("n"), F.sum("a").alias("sa"), F.sum(F.col("a") * F.col("a")).alias("qa"),
-        F.sum("t").alias("st"), F.sum(F.col("t") * F.col("t")).alias("qt"))
-    mom = moments.select(*by, F.explode(F.array(*[_entry(k, F.lit(""), F.col(k)) for k in
-                                                  ("n", "sa", "qa", "st", "qt")])).alias("e"))
-    every = flags.unionByName(media).unionByName(mom)
+    every = flags.unionByName(media)
     return every.groupBy(*MONTH_KEY, "e.kind", "e.key").agg(
         F.sum(F.col("sign") * F.col("e.value")).alias("value")).where(F.col("value") != 0)
 
 
+def monthly_moment_versions(signed: DataFrame, signed_facts: DataFrame) -> DataFrame:
+    """Per touched item and monthly group: count, mean and squared deviations of its event-fact pairs.
+
+    Rows come from the item's new event set; a group the item left gets a
+    row with ``n = 0``. Stored per batch, the latest row of each (item,
+    group) is current, so reads merge only positive contributions, which
+    keeps the moments as exact as one pass over all pairs.
+    """
+    ev = signed.select("sign", month_start_ns("ts_ns").alias("month_ts"), "company_id", "country", "item_id",
+                       floor_div("ts_ns", NS_PER_DAY).alias("day"))
+    f = signed_facts.select("sign", "item_id", floor_div(F.unix_micros("date_create"), 86_400_000_000).alias("day"),
+                            F.col("attempt").cast("double").alias("a"), "full_time")
+    pairs = ev.join(f, ["sign", "item_id", "day"], "left").select(
+        "sign", "item_id", *MONTH_KEY, F.coalesce("a", F.lit(0.0)).alias("a"),
+        F.coalesce("full_time", F.lit(0.0)).alias("t"))
+    new = pairs.where(F.col("sign") == 1).groupBy("item_id", *MONTH_KEY).agg(
+        F.count("*").alias("n"), F.avg("a").alias("mean_a"), (F.var_pop("a") * F.count("*")).alias("m2_a"),
+        F.avg("t").alias("mean_t"), (F.var_pop("t") * F.count("*")).alias("m2_t"))
+    old_keys = ev.where(F.col("sign") == -1).select("item_id", *MONTH_KEY).distinct()
+    gone = old_keys.join(new.select("item_id", *MONTH_KEY), [old_keys[c].eqNullSafe(new[c]) for c in
+                                                             ["item_id", *MONTH_KEY]], "left_anti")
+    left = gone.select("item_id", *MONTH_KEY, F.lit(0).cast("long").alias("n"),
+                       *[F.lit(None).cast("double").alias(c) for c in ("mean_a", "m2_a", "mean_t", "m2_t")])
+    return new.unionByName(left)
+
+
+def merge_moment_versions(rows: DataFrame, by: Sequence[str] = MONTH_KEY) -> DataFrame:
+    """Current mean and deviation per group: the latest row of each (item, group), merged exactly.
+
+    ``n = sum(n_i)``, ``mean = sum(n_i mean_i) / n`` and
+    ``m2 = sum(m2_i + n_i (mean_i - mean)^2)`` (Chan, Golub and LeVeque),
+    with the final mean from a window over the group.
+    """
+    from pyspark.sql import Window
+
+    from uploadpulse.operators.dedup import latest_by_key
+
+    current = latest_by_key(rows.select("item_id", *by, "version", "n", "mean_a", "m2_a", "mean_t", "m2_t"),
+                            ["item_id", *by], ["version"]).where(F.col("n") > 0)
+    w = Window.partitionBy(*by)
+    n = F.col("n")
+    staged = current.select(*by, "n", "mean_a", "m2_a", "mean_t", "m2_t",
+                            (F.sum(n * F.col("mean_a")).over(w) / F.sum(n).over(w)).alias("_ma"),
+                            (F.sum(n * F.col("mean_t")).over(w) / F.sum(n).over(w)).alias("_mt"))
+
+    def m2(mean_i, m2_i, mean):
+        return F.sum(F.col(m2_i) + n * (F.col(mean_i) - F.col(mean)) * (F.col(mean_i) - F.col(mean)))
+
+    merged = staged.groupBy(*by).agg(F.sum("n").alias("n"), F.first("_ma").alias("mean_a"),
+                                     m2("mean_a", "m2_a", "_ma").alias("m2_a"), F.first("_mt").alias("mean_t"),
+                                     m2("mean_t", "m2_t", "_mt").alias("m2_t"))
+    total = F.col("n").cast("double")
+    return merged.select(*by, F.col("mean_a").alias("attempt_time_mean"),
+                         F.sqrt(F.greatest(F.col("m2_a") / total, F.lit(0.0))).alias("attempt_time_stddev"),
+                         F.col("mean_t").alias("full_time_mean"),
+                         F.sqrt(F.greatest(F.col("m2_t") / total, F.lit(0.0))).alias("full_time_stddev"))
+
+
 def change_log_contributions(signed: DataFrame) -> DataFrame:
     """Signed per-item contributions to the daily change-log groups, in long form."""
     flags = signed.groupBy("sign", "item_id").agg(F.bool_or("is_created").alias("created"),
@@ -117,25 +166,16 @@ def _map_of(long: DataFrame, by: Sequence[str], kind: str, alias: str, key_type:
         F.col("key").cast(key_type).alias("k"), F.col("value").cast("long").alias("v"))))).alias(alias))
 
 
-def finalize_monthly(long: DataFrame) -> DataFrame:
-    """Monthly rollup rows from long-form state: counts, maps, means and deviations."""
+def finalize_monthly(long: DataFrame, moments: DataFrame) -> DataFrame:
+    """Monthly rollup rows from long-form counts and merged moment rows."""
     from uploadpulse.operators.aggregates import null_safe_join
 
     by = MONTH_KEY
-    scalars = long.where(F.col("kind").isin("first_time", "rows", "n", "sa", "qa", "st", "qt")).groupBy(*by).pivot(
-        "kind", ["first_time", "rows", "n", "sa", "qa", "st", "qt"]).agg(F.first("value"))
-    scalars = scalars.where(F.col("rows") > 0).select(
-        *by, *[F.coalesce(F.col(k), F.lit(0.0)).alias(k) for k in ("first_time", "rows", "n", "sa", "qa", "st", "qt")])
-    n = F.col("n")
-    mean_a, mean_t = F.col("sa") / n, F.col("st") / n
-
-    def sd(q, mean):
-        return F.sqrt(F.greatest(F.col(q) / n - mean * mean, F.lit(0.0)))
-
-    base = scalars.select(*by, F.coalesce("first_time", F.lit(0.0)).cast("long").alias("first_time"),
-                          mean_a.alias("attempt_time_mean"), sd("qa", mean_a).alias("attempt_time_stddev"),
-                          mean_t.alias("full_time_mean"), sd("qt", mean_t).alias("full_time_stddev"))
-    out = base
+    scalars = long.where(F.col("kind").isin("first_time", "rows")).groupBy(*by).pivot(
+        "kind", ["first_time", "rows"]).agg(F.first("value"))
+    base = scalars.where(F.col("rows") > 0).select(
+        *by, F.coalesce("first_time", F.lit(0.0)).cast("long").alias("first_time"))
+    out = null_safe_join(base, moments, by, "left")
     for kind, key_type in (("media", "string"), ("categories", "bigint"), ("origins", "string")):
         out = null_safe_join(out, _map_of(long, by, kind, kind, key_type), by, "left")
     empty = F.create_map()
@@ -172,6 +212,8 @@ class DerivedStore:
         self.facts = f"{self.root}/attempt_facts"
         self.monthly = f"{self.root}/monthly"
         self.yearly = f"{self.root}/yearly"
+        self.monthly_moments = f"{self.root}/monthly_moments"
+        self.yearly_moments = f"{self.root}/yearly_moments"
         self.change_log = f"{self.root}/change_log"
 
     def apply(self, signed: DataFrame, version: int, policy: str = "ever") -> None:
@@ -191,6 +233,10 @@ class DerivedStore:
             write_delta(monthly, self.monthly, version, "month_ts")
             write_delta(monthly, self.yearly, version, "month_ts")
             monthly.unpersist()
+            moments = monthly_moment_versions(signed, facts_both).persist()
+            write_delta(moments, self.monthly_moments, version, "month_ts")
+            write_delta(moments, self.yearly_moments, version, "month_ts")
+            moments.unpersist()
             log = change_log_contributions(signed)
             write_delta(log.withColumn("month", partition_key("day_ts", "month")), self.change_log, version, "month")
         finally:
@@ -200,10 +246,12 @@ class DerivedStore:
         return current_facts(spark, self.facts)
 
     def read_monthly(self, spark: SparkSession) -> DataFrame:
-        return finalize_monthly(read_sum(spark, self.monthly, MONTH_KEY + ["kind", "key"]))
+        return finalize_monthly(read_sum(spark, self.monthly, MONTH_KEY + ["kind", "key"]),
+                                merge_moment_versions(spark.read.parquet(self.monthly_moments)))
 
     def read_yearly(self, spark: SparkSession) -> DataFrame:
-        return finalize_monthly(read_sum(spark, self.yearly, MONTH_KEY + ["kind", "key"]))
+        return finalize_monthly(read_sum(spark, self.yearly, MONTH_KEY + ["kind", "key"]),
+                                merge_moment_versions(spark.read.parquet(self.yearly_moments)))
 
     def read_change_log(self, spark: SparkSession) -> DataFrame:
         return finalize_change_log(read_sum(spark, self.change_log, DAY_KEY + ["kind", "key"]))
