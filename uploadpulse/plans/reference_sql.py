@@ -106,10 +106,10 @@ resampled AS (SELECT make_timestamp(""" + EVAL_FIRST_US + """ + k * 15000000) AS
   FROM (SELECT *, unnest(range(k1, k2 + 1)) AS k FROM b WHERE k2 >= k1))"""
 
 
-def _runs(true_ticks: str, series: str, hold: str) -> str:
+def _runs(true_ticks: str, series: str, hold: str, origin_us: str = EVAL_FIRST_US) -> str:
     """Gaps-and-islands states over a CTE ``true_ticks`` of (series..., tick, value) rows."""
     return """,
-i AS (SELECT *, (epoch_us(tick) - """ + EVAL_FIRST_US + """) // 15000000
+i AS (SELECT *, (epoch_us(tick) - """ + origin_us + """) // 15000000
         - row_number() OVER (PARTITION BY """ + series + """ ORDER BY tick) AS grp FROM """ + true_ticks + """),
 runs AS (SELECT *, min(tick) OVER (PARTITION BY """ + series + """, grp) AS run_start,
   CASE WHEN epoch_us(tick) - epoch_us(min(tick) OVER (PARTITION BY """ + series + """, grp))
@@ -175,9 +175,58 @@ u AS (SELECT item_id, ts_ns, url_by_media, ok AS payload_ok,
       FROM j)"""
 
 
+SERIES_START_US = "1772409600000000"
+
+# The seven gauges at every ten-second tick of 2026-03-02, each computed directly from its definition.
+GAUGE_SERIES = ATTEMPT_FACTS + """,
+ticks AS (SELECT k, make_timestamp(""" + SERIES_START_US + """ + k * 10000000) AS tick,
+            (""" + SERIES_START_US + """ + k * 10000000) * 1000 AS tick_ns FROM range(1, 8641) r(k)),
+sellers AS (SELECT t.k, count(DISTINCT e.company_id) AS v FROM ticks t LEFT JOIN upload_events e
+            ON e.ts_ns >= (t.tick_ns // """ + DAY_NS + ") * " + DAY_NS + """ AND e.ts_ns < t.tick_ns GROUP BY t.k),
+stats AS (SELECT t.k, avg(f.attempt) AS a, stddev_pop(f.attempt) AS sd FROM ticks t
+          LEFT JOIN facts f ON f.date_create < t.tick GROUP BY t.k),
+win AS (SELECT t.k, count(f.item_id) AS n, count(f.item_id) FILTER (WHERE NOT f.is_created) AS failed,
+          count(DISTINCT f.item_id) FILTER (WHERE f.is_created AND f.country IS NOT NULL AND f.country != 'RU') AS g,
+          count(DISTINCT f.item_id) FILTER (WHERE f.is_created AND (f.country IS NULL OR f.country = 'RU')) AS ru
+        FROM ticks t LEFT JOIN facts f ON f.date_create >= t.tick - INTERVAL 1 MINUTE AND f.date_create < t.tick
+        GROUP BY t.k),
+series AS (
+  SELECT k, 'unique_sellers' AS metric, CAST(NULL AS VARCHAR) AS segment, CAST(v AS DOUBLE) AS value FROM sellers
+  UNION ALL SELECT k, 'avg_attempt', NULL, a FROM stats
+  UNION ALL SELECT k, 'stddev_attempt', NULL, sd FROM stats
+  UNION ALL SELECT k, 'upper_bound_attempt', NULL, a + 3 * sd FROM stats
+  UNION ALL SELECT k, 'failure_rate', NULL, CASE WHEN n > 0 THEN 100.0 * failed / n END FROM win
+  UNION ALL SELECT k, 'created_items', 'Global', CAST(g AS DOUBLE) FROM win
+  UNION ALL SELECT k, 'created_items', 'RU', CAST(ru AS DOUBLE) FROM win)"""
+
+EVAL_ORIGIN_US = "1772409615000000"
+
+# Rules over the series on the 15-second grid: at tick T the value of the latest gauge tick at or before T.
+ALERTS_FROM_EVENTS = GAUGE_SERIES + """,
+evals AS (SELECT make_timestamp(""" + SERIES_START_US + """ + 15000000 * j) AS tick, (15 * j) // 10 AS k
+          FROM range(1, 5761) r(j)),
+grid AS (SELECT e.tick, s.metric, s.segment, s.value FROM evals e JOIN series s USING (k)),
+plain AS (SELECT r.rule, g.tick, g.value, r.hold_seconds FROM grid g JOIN alert_rules r
+          ON r.metric = g.metric AND len(r.segments) = 0 AND g.segment IS NULL
+          WHERE g.value IS NOT NULL AND NOT isnan(g.value) AND CASE r.op WHEN '>' THEN g.value > r.threshold
+                WHEN '<' THEN g.value < r.threshold WHEN '==' THEN g.value = r.threshold END),
+rs AS (SELECT rule, metric, op, threshold, hold_seconds, unnest(segments) AS segment FROM alert_rules
+       WHERE len(segments) > 0),
+seg AS (SELECT rs.rule, g.tick, min(g.value) AS value, rs.hold_seconds FROM grid g JOIN rs
+          ON rs.metric = g.metric AND rs.segment = g.segment
+        GROUP BY rs.rule, rs.op, rs.threshold, rs.hold_seconds, g.tick
+        HAVING bool_or(g.value IS NOT NULL AND NOT isnan(g.value) AND CASE rs.op WHEN '>' THEN g.value > rs.threshold
+               WHEN '<' THEN g.value < rs.threshold WHEN '==' THEN g.value = rs.threshold END)),
+tt AS (SELECT * FROM plain UNION ALL SELECT * FROM seg)""" + _runs("tt", "rule", "hold_seconds", EVAL_ORIGIN_US) + """
+SELECT runs.rule, tick, state, value, a.severity FROM runs JOIN alert_rules a USING (rule)"""
+
+
 def oracles() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
+        "gauge_series": "WITH " + GAUGE_SERIES.strip() + """
+SELECT t.tick, s.metric, s.segment, s.value FROM series s JOIN ticks t USING (k)""",
+        "alerts_from_events": "WITH " + ALERTS_FROM_EVENTS.strip(),
         "unpack_event_payload": _with(PAYLOAD, "SELECT item_id, ts_ns, payload_ok, info, payload_company_id, "
                                                "production_country, media_files FROM u"),
         "url_counts_from_payload": _with(PAYLOAD, """,
