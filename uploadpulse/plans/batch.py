@@ -20,7 +20,7 @@ from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.events import apply_retention, epoch_ns
 from uploadpulse.operators.facts import attempt_facts, upsert_facts
 from uploadpulse.plans import jobs
-from uploadpulse.plans.common import events, facts, raw_events
+from uploadpulse.plans.common import events, facts, landed_events, raw_events
 from uploadpulse.session import new_run_dir
 from uploadpulse.sources import messages as msg
 from uploadpulse.sources.tables import preview, read_table
@@ -99,7 +99,7 @@ def latest_item_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def rows_per_partition_key(spark: SparkSession, root: str) -> DataFrame:
     """Rows per storage partition of the attributes and statuses tables."""
-    return reports.rows_per_partition_key(events(spark, root))
+    return reports.rows_per_partition_key(landed_events(spark, root))
 
 
 def expire_event_rows(spark: SparkSession, root: str, as_of: str = "2026-03-09 12:00:00") -> DataFrame:
@@ -200,14 +200,16 @@ def preview_attempt_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def build_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rollup per seller and country, with exact counts; the mergeable states are written too."""
-    ev, fa = events(spark, root), facts(spark, root)
+    ev = landed_events(spark, root)
+    fa = attempt_facts(ev)
     jobs.write_monthly_states(rollups.monthly_states(ev, fa), new_run_dir(spark, "monthly"))
     return rollups.monthly_rollup(ev, fa)
 
 
 def build_yearly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The additive yearly form of the monthly rollup, written and merged back."""
-    ev, fa = events(spark, root), facts(spark, root)
+    ev = landed_events(spark, root)
+    fa = attempt_facts(ev)
     out = new_run_dir(spark, "yearly")
     jobs.write_yearly(rollups.yearly_states(rollups.monthly_exact(ev, fa)), out)
     stored = spark.read.parquet(out)
@@ -217,13 +219,13 @@ def build_yearly_rollup(spark: SparkSession, root: str) -> DataFrame:
 def build_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Daily items by origin per seller and country, written partitioned by month."""
     out = new_run_dir(spark, "change_log")
-    jobs.write_change_log(rollups.change_log(events(spark, root)), out)
+    jobs.write_change_log(rollups.change_log(landed_events(spark, root)), out)
     return jobs.read_change_log(spark, out)
 
 
 def compact_monthly_states(spark: SparkSession, root: str) -> DataFrame:
     """Monthly states written per arrival day, compacted into one finalized row per key."""
-    ev = events(spark, root)
+    ev = landed_events(spark, root)
     fa = attempt_facts(ev)
     out = new_run_dir(spark, "monthly_partials")
     by_day = ev.withColumn("_batch", day_of_micros("arrived_at"))
@@ -235,7 +237,8 @@ def compact_monthly_states(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_rollup_by_seller(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rollup per seller, countries blended."""
-    return rollups.monthly_rollup_by_seller(events(spark, root), facts(spark, root))
+    ev = landed_events(spark, root)
+    return rollups.monthly_rollup_by_seller(ev, attempt_facts(ev))
 
 
 def restate_rollups_after_late_rows(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -263,7 +266,8 @@ def restate_rollups_after_late_rows(spark: SparkSession, root: str, cutoff: str
 
 def expire_rollup_rows(spark: SparkSession, root: str, as_of: str = "2026-02-15 00:00:00") -> DataFrame:
     """Monthly and yearly keys still within retention at ``as_of``."""
-    ev, fa = events(spark, root), facts(spark, root)
+    ev = landed_events(spark, root)
+    fa = attempt_facts(ev)
     monthly = rollups.monthly_rollup(ev, fa)
     yearly = rollups.yearly_rollup(rollups.monthly_exact(ev, fa))
     return rollups.expire_rollups(monthly, yearly, as_of)
@@ -276,17 +280,19 @@ def monthly_items_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_origin_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per day and origin: items, created items and items with a failed try."""
-    return rollups.daily_origin_outcomes(events(spark, root))
+    return rollups.daily_origin_outcomes(landed_events(spark, root))
 
 
 def monthly_latency_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Monthly attempt and full-time moments per country."""
-    return rollups.monthly_latency_by_country(events(spark, root), facts(spark, root))
+    ev = landed_events(spark, root)
+    return rollups.monthly_latency_by_country(ev, attempt_facts(ev))
 
 
 def seller_yearly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar year and seller, totals from the yearly rollup."""
-    ev, fa = events(spark, root), facts(spark, root)
+    ev = landed_events(spark, root)
+    fa = attempt_facts(ev)
     return rollups.seller_yearly_totals(rollups.yearly_states(rollups.monthly_exact(ev, fa)))
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from uploadpulse import schemas
 from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.facts import attempt_facts
 from uploadpulse.sources.tables import read_table
@@ -22,3 +24,23 @@ def events(spark: SparkSession, root: str) -> DataFrame:
 def facts(spark: SparkSession, root: str, policy: str = "ever") -> DataFrame:
     """Attempt facts over the whole deduplicated table."""
     return attempt_facts(events(spark, root), policy)
+
+
+def landed_events(spark: SparkSession, root: str) -> DataFrame:
+    """The deduplicated events, written once to the shared work folder and read back.
+
+    For queries that read the events in several branches (rollups pair
+    events with facts derived from the same events): the table is scanned
+    and shuffled for deduplication once, and each branch then reads only
+    its columns from the landed copy, partitioned by UTC month and sorted
+    by item and time.
+    """
+    from uploadpulse.functions import partition_key
+    from uploadpulse.session import new_run_dir
+    from uploadpulse.sources.tables import write_table
+
+    path = new_run_dir(spark, "events")
+    write_table(events(spark, root).withColumn("month", partition_key("ts_ns", "month")), path, ["month"],
+                ["item_id", "ts_ns"])
+    stored = T.StructType(list(schemas.UPLOAD_EVENTS.fields) + [T.StructField("month", T.IntegerType())])
+    return spark.read.schema(stored).parquet(path).select(*schemas.UPLOAD_COLUMNS)
