@@ -221,9 +221,29 @@ tt AS (SELECT * FROM plain UNION ALL SELECT * FROM seg)""" + _runs("tt", "rule",
 SELECT runs.rule, tick, state, value, a.severity FROM runs JOIN alert_rules a USING (rule)"""
 
 
+# First copies of each event, unless late: a row is late when its ts_ns is more than a day older than
+# the newest ts_ns among rows that arrived strictly before it.
+FIRST_COPIES = """
+WITH a AS (SELECT *, epoch_us(arrived_at) AS at_us FROM upload_events),
+s AS (SELECT *, max(ts_ns) OVER (ORDER BY at_us RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM a),
+f AS (SELECT *, min(at_us) OVER (PARTITION BY item_id, ts_ns) AS first_at FROM s),
+k AS (SELECT * FROM f WHERE at_us = first_at AND (newest IS NULL OR ts_ns >= newest - """ + DAY_NS + """)),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id, ts_ns ORDER BY up_ts DESC, is_created DESC,
+        request_id DESC) AS rn FROM k)
+SELECT ts_ns, item_id, company_id, category_id, origin, media, country, url_by_media, event, attempt_id, request_id,
+  up_ts, is_created, origin_id, data, arrived_at FROM r WHERE rn = 1"""
+
+
 def oracles() -> dict[str, str]:
     """Reference SQL per query name."""
-    return {
+    streams = {
+        "stream_attempt_facts": _facts("SELECT * FROM facts"),
+        "stream_rollups": _monthly("month_ts, company_id, country"),
+        "stream_alerts": ALERT_STATES + """
+SELECT rule, instance, segment, tick, state, value, severity, summary FROM states""",
+        "stream_dedup_events": FIRST_COPIES,
+    }
+    return streams | {
         "gauge_series": "WITH " + GAUGE_SERIES.strip() + """
 SELECT t.tick, s.metric, s.segment, s.value FROM series s JOIN ticks t USING (k)""",
         "alerts_from_events": "WITH " + ALERTS_FROM_EVENTS.strip(),
@@ -464,6 +484,18 @@ pairs AS (
     AND CAST(f.date_create AS DATE) = CAST(make_timestamp(d.ts_ns // 1000) AS DATE))
 SELECT month_ts, country, count(*) AS pairs, avg(attempt) AS attempt_mean, stddev_pop(attempt) AS attempt_stddev,
   avg(full_time) AS full_time_mean, stddev_pop(full_time) AS full_time_stddev FROM pairs GROUP BY 1, 2"""),
+        "restate_rollups_after_late_rows": _dedup(""",
+flags AS (SELECT item_id, bool_or(is_created) AS created, bool_or(NOT is_created) AS tried FROM dedup GROUP BY 1),
+per AS (
+  SELECT (ts_ns // """ + DAY_NS + ") * " + DAY_NS + """ AS day_ts, company_id, country, origin,
+    count(DISTINCT item_id) AS n, count(DISTINCT item_id) FILTER (WHERE created) AS c,
+    count(DISTINCT item_id) FILTER (WHERE tried) AS t
+  FROM dedup JOIN flags USING (item_id) GROUP BY 1, 2, 3, 4)
+SELECT day_ts, company_id, country,
+  map_from_entries(list((origin, n) ORDER BY origin)) AS origins,
+  map_from_entries(coalesce(list((origin, c) ORDER BY origin) FILTER (WHERE c > 0), [])) AS item_origins,
+  map_from_entries(coalesce(list((origin, t) ORDER BY origin) FILTER (WHERE t > 0), [])) AS try_item_origins
+FROM per GROUP BY 1, 2, 3"""),
         "build_change_log": _dedup(""",
 flags AS (SELECT item_id, bool_or(is_created) AS created, bool_or(NOT is_created) AS tried FROM dedup GROUP BY 1),
 per AS (
