@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uploadpulse import schemas
-from uploadpulse.functions import day_of_micros
+from uploadpulse.functions import day_of_micros, shift_time
 from uploadpulse.operators import alerts, attempts, gauges, payload, reports, rollups
 from uploadpulse.operators.alerts import DEFAULT_RULES, EMPTY_SEGMENT_SEGMENTS
 from uploadpulse.operators.dedup import dedup_events
-from uploadpulse.operators.events import apply_retention, epoch_ns
+from uploadpulse.operators.events import epoch_ns
 from uploadpulse.operators.facts import attempt_facts, upsert_facts
 from uploadpulse.plans import jobs
 from uploadpulse.plans.common import events, facts, landed_events, raw_events
@@ -103,10 +103,20 @@ def rows_per_partition_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expire_event_rows(spark: SparkSession, root: str, as_of: str = "2026-03-09 12:00:00") -> DataFrame:
-    """Attribute and status rows still within their one-day retention at ``as_of``."""
-    ev = events(spark, root)
-    kept = apply_retention(ev.withColumnRenamed("ts_ns", "ts"), as_of, 1, "day", "ts")
-    return kept.select(*attribute_rows_columns(), "is_created", "up_ts")
+    """Attribute and status rows still within their one-day retention at ``as_of``.
+
+    The two tables are landed, the retention rewrites the partitions that
+    hold expired rows next to kept ones, and the kept rows are read back
+    under the same retention predicate.
+    """
+    out = new_run_dir(spark, "expire_event_rows")
+    a_path, s_path = jobs.route_events(events(spark, root), out)
+    alive = shift_time(F.col("ts"), 1, "day") > F.lit(epoch_ns(as_of))
+    jobs.expire_partitions(spark, a_path, "month", alive)
+    jobs.expire_partitions(spark, s_path, "day", alive)
+    a = jobs.read_attributes(spark, a_path).where(alive)
+    s = jobs.read_statuses(spark, s_path).where(alive)
+    return a.join(s, ["item_id", "ts"]).select(*attribute_rows_columns(), "is_created", "up_ts")
 
 
 # Attempt facts ------------------------------------------------------------

@@ -98,3 +98,24 @@ def derive_tables(events: DataFrame, facts: DataFrame, root: str) -> dict[str, s
 
 def month_column(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.col("month_ts"))
+
+
+def expire_partitions(spark: SparkSession, path: str, partition_col: str, keep) -> DataFrame:
+    """Apply a retention predicate to a partitioned table, rewriting only affected partitions.
+
+    ``keep`` is a Column that is true for rows still alive. Partitions that
+    hold both expired and kept rows are rewritten with their kept rows
+    (dynamic partition overwrite, after a checkpoint so the rewrite never
+    reads the files it replaces). Partitions whose rows have all expired
+    are returned as ``(partition_col)`` values for the table's owner to
+    drop; readers that apply the same predicate never see their rows.
+    """
+    table = spark.read.parquet(path)
+    flags = table.groupBy(partition_col).agg(F.bool_or(keep).alias("_any_kept"),
+                                             F.bool_or(~keep).alias("_any_expired"))
+    mixed = flags.where("_any_kept AND _any_expired").select(partition_col)
+    expired = flags.where("NOT _any_kept").select(partition_col).checkpoint()
+    rewritten = table.join(F.broadcast(mixed), partition_col, "left_semi").where(keep).checkpoint()
+    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+     .parquet(path))
+    return expired
