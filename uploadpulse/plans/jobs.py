@@ -96,10 +96,6 @@ def derive_tables(events: DataFrame, facts: DataFrame, root: str) -> dict[str, s
     return paths
 
 
-def month_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.col("month_ts"))
-
-
 def expire_partitions(spark: SparkSession, path: str, partition_col: str, keep) -> DataFrame:
     """Apply a retention predicate to a partitioned table, rewriting only affected partitions.
 

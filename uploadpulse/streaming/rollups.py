@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.streaming.incremental import DerivedStore, signed_versions
@@ -37,11 +36,3 @@ def restate_change_log(spark: SparkSession, store_root: str, history_path: str,
     history = spark.read.parquet(history_path)
     apply_late_rows(spark, store, history, late, version)
     return store.read_change_log(spark)
-
-
-def touched_groups(signed: DataFrame) -> DataFrame:
-    """The (day, seller, country) groups whose items changed."""
-    from uploadpulse.functions import day_start_ns
-
-    return signed.select(day_start_ns("ts_ns").alias("day_ts"), "company_id", "country").distinct().withColumn(
-        "touched", F.lit(True))
