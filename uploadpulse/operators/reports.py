@@ -79,6 +79,18 @@ def seller_attempt_stats(facts: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     ).withColumn("upper_bound_attempt", F.col("avg_attempt") + F.lit(sigmas) * F.col("stddev_attempt"))
 
 
+def seller_daily_health(facts: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
+    """Per seller and UTC day of ``date_create``: facts, failed facts, failure rate, mean and
+    deviation of attempt and the sigma bound, to catch one large seller going bad."""
+    per = facts.groupBy("company_id", day_of_micros("date_create").alias("day")).agg(
+        F.count("*").alias("facts"), F.count_if(~F.col("is_created")).alias("failed"),
+        F.avg("attempt").alias("avg_attempt"), F.stddev_pop("attempt").alias("stddev_attempt"))
+    return per.select("company_id", "day", "facts", "failed",
+                      (F.col("failed") * F.lit(100.0) / F.col("facts")).alias("failure_rate"), "avg_attempt",
+                      "stddev_attempt",
+                      (F.col("avg_attempt") + F.lit(sigmas) * F.col("stddev_attempt")).alias("upper_bound_attempt"))
+
+
 def daily_item_sketches(events: DataFrame) -> DataFrame:
     """Per UTC day and seller, a theta sketch of the distinct items (mergeable across days)."""
     return events.groupBy(utc_day("ts_ns").alias("day"), "company_id").agg(

@@ -349,6 +349,11 @@ def seller_attempt_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.seller_attempt_stats(facts(spark, root))
 
 
+def seller_daily_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller and day: failure rate, mean attempt time and its three-sigma bound."""
+    return reports.seller_daily_health(facts(spark, root))
+
+
 def approx_daily_active_items(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct items per day and seller, from mergeable sketches."""
     return reports.approx_daily_active_items(raw_events(spark, root))

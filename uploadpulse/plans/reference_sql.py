@@ -350,6 +350,12 @@ FROM attempts WHERE is_created GROUP BY attempt_number"""),
         "clock_skew_report": _facts(
             "SELECT CAST(date_create AS DATE) AS day, count(*) AS facts, count(*) FILTER (WHERE attempt < 0) "
             "AS negative, count(*) FILTER (WHERE attempt < 0) / count(*) AS share FROM facts GROUP BY 1"),
+        "seller_daily_health": _facts(
+            "SELECT company_id, CAST(date_create AS DATE) AS day, count(*) AS facts, "
+            "count(*) FILTER (WHERE NOT is_created) AS failed, "
+            "100.0 * count(*) FILTER (WHERE NOT is_created) / count(*) AS failure_rate, avg(attempt) AS avg_attempt, "
+            "stddev_pop(attempt) AS stddev_attempt, avg(attempt) + 3 * stddev_pop(attempt) AS upper_bound_attempt "
+            "FROM facts GROUP BY 1, 2"),
         "seller_attempt_stats": _facts(
             "SELECT company_id, count(*) AS facts, count(*) FILTER (WHERE is_created) AS created, "
             "avg(attempt) AS avg_attempt, stddev_pop(attempt) AS stddev_attempt, "
