@@ -15,17 +15,16 @@ EVENT_KEY = ["item_id", "ts_ns"]
 def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per ``key``: the row whose ``order`` tuple is greatest.
 
-    A single hash aggregate with ``max_by`` over a struct, so the winner is
-    picked map-side first and only one candidate per key and task is
-    shuffled. Exact copies of a row collapse into one. Maps may ride along
-    in the carried struct.
+    One aggregate picks the winner map-side first, so only one candidate per
+    key and task is shuffled. Every column is an aggregate of its own: those
+    that a query does not use are dropped from the shuffle and the scan. All
+    of them see the rows in the same order and so pick the same row. Exact
+    copies of a row collapse into one.
     """
     key = list(key)
     rest = [c for c in df.columns if c not in key]
-    order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    picked = df.groupBy(*key).agg(F.max_by(F.struct(*rest), order_struct).alias("_row"))
-    return picked.select(*[F.col(k) for k in key], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(
-        *df.columns)
+    latest = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
+    return df.groupBy(*key).agg(*[F.max_by(c, latest).alias(c) for c in rest]).select(*df.columns)
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
@@ -38,13 +37,3 @@ def dedup_events(events: DataFrame) -> DataFrame:
     """
     return latest_by_key(events.select(*schemas.UPLOAD_COLUMNS), EVENT_KEY,
                          ["arrived_at", "up_ts", "is_created", "request_id"])
-
-
-def first_by_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per ``key``: the row whose ``order`` tuple is smallest."""
-    key = list(key)
-    rest = [c for c in df.columns if c not in key]
-    order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    picked = df.groupBy(*key).agg(F.min_by(F.struct(*rest), order_struct).alias("_row"))
-    return picked.select(*[F.col(k) for k in key], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(
-        *df.columns)

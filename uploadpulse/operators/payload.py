@@ -32,7 +32,8 @@ def unpack_payload(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     country = typed("production_country", "STRING", "string")
     files = _field(F.col("_o"), "media_files")
     files_ok = variant_type(files).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    media_files = F.when(files_ok, F.try_variant_get(files, "$", "array<string>"))
+    names = F.try_variant_get(files, "$", "array<string>")
+    media_files = F.when(files_ok & F.forall(names, lambda name: name.isNotNull()), names)
     return staged.select("item_id", "ts_ns", *keep, F.col("_o").isNotNull().alias("payload_ok"),
                          info.alias("info"), company.alias("payload_company_id"),
                          country.alias("production_country"), media_files.alias("media_files"))

@@ -17,7 +17,7 @@ from uploadpulse.functions import day_of_micros, shift_time
 from uploadpulse.operators import alerts, attempts, gauges, payload, reports, rollups
 from uploadpulse.operators.alerts import DEFAULT_RULES, EMPTY_SEGMENT_SEGMENTS
 from uploadpulse.operators.dedup import dedup_events
-from uploadpulse.operators.events import epoch_ns
+from uploadpulse.operators.events import epoch_ns, utc_datetime
 from uploadpulse.operators.facts import attempt_facts, upsert_facts
 from uploadpulse.plans import jobs
 from uploadpulse.plans.common import events, facts, landed_events, raw_events
@@ -94,7 +94,7 @@ def latest_item_stats(spark: SparkSession, root: str) -> DataFrame:
     stats = reports.latest_item_stats(read_table(spark, root, "item_stat_writes"))
     out = new_run_dir(spark, "latest_item_stats")
     jobs.write_item_stats(stats, out)
-    return spark.read.parquet(out).select("item_id", "stat", "written_at", F.col("id_range").cast("long"))
+    return spark.read.schema(stats.schema).parquet(out).select("item_id", "stat", "written_at", F.col("id_range").cast("long"))
 
 
 def rows_per_partition_key(spark: SparkSession, root: str) -> DataFrame:
@@ -105,17 +105,16 @@ def rows_per_partition_key(spark: SparkSession, root: str) -> DataFrame:
 def expire_event_rows(spark: SparkSession, root: str, as_of: str = "2026-03-09 12:00:00") -> DataFrame:
     """Attribute and status rows still within their one-day retention at ``as_of``.
 
-    The two tables are landed, the retention rewrites the partitions that
-    hold expired rows next to kept ones, and the kept rows are read back
-    under the same retention predicate.
+    The two tables are landed, the retention deletes the expired rows from
+    both, and what is left is read back.
     """
     out = new_run_dir(spark, "expire_event_rows")
     a_path, s_path = jobs.route_events(events(spark, root), out)
     alive = shift_time(F.col("ts"), 1, "day") > F.lit(epoch_ns(as_of))
-    jobs.expire_partitions(spark, a_path, "month", alive)
-    jobs.expire_partitions(spark, s_path, "day", alive)
-    a = jobs.read_attributes(spark, a_path).where(alive)
-    s = jobs.read_statuses(spark, s_path).where(alive)
+    jobs.expire_partitions(spark, a_path, "month", alive, schemas.ATTRIBUTES)
+    jobs.expire_partitions(spark, s_path, "day", alive, schemas.STATUSES)
+    a = jobs.read_attributes(spark, a_path)
+    s = jobs.read_statuses(spark, s_path)
     return a.join(s, ["item_id", "ts"]).select(*attribute_rows_columns(), "is_created", "up_ts")
 
 
@@ -140,14 +139,13 @@ def upsert_attempt_facts(spark: SparkSession, root: str, cutoff: str = CUTOFF) -
     then rewrites only the day partitions holding facts of the batch's items.
     """
     raw = raw_events(spark, root)
-    t = F.lit(epoch_ns(cutoff) // 1000)
-    early = raw.where(F.unix_micros("arrived_at") < t)
-    batch = raw.where(F.unix_micros("arrived_at") >= t)
+    t = F.lit(utc_datetime(cutoff))
+    early = raw.where(F.col("arrived_at") < t)
+    batch = raw.where(F.col("arrived_at") >= t)
     out = new_run_dir(spark, "upsert_attempt_facts")
     facts_path, history_path = f"{out}/attempt_facts", f"{out}/history"
-    history = dedup_events(early)
-    history.write.parquet(history_path)
-    jobs.write_facts(attempt_facts(spark.read.parquet(history_path)), facts_path)
+    early.write.parquet(history_path)
+    jobs.write_facts(attempt_facts(dedup_events(early)), facts_path)
     merge_facts_batch(spark, facts_path, history_path, batch)
     return jobs.read_facts(spark, facts_path)
 
@@ -156,23 +154,21 @@ def merge_facts_batch(spark: SparkSession, facts_path: str, history_path: str, b
     """Merge one batch of landed rows into a stored facts table and its event history.
 
     Only day partitions that hold an old or a new fact of a touched item are
-    rewritten (dynamic partition overwrite); the merged rows are
+    rewritten, or cleared if no fact is left; the merged rows are
     checkpointed first, so the rewrite never reads the files it replaces.
+    The batch is then appended to the history, which is never rewritten.
     """
     existing = jobs.read_facts(spark, facts_path)
-    history = spark.read.parquet(history_path)
+    history = spark.read.schema(schemas.UPLOAD_EVENTS).parquet(history_path)
     merged = upsert_facts(existing, history, batch)
     touched = batch.select("item_id").distinct()
     old_days = existing.join(touched, "item_id", "left_semi").select(day_of_micros("date_create").alias("day"))
     new_rows = merged.join(touched, "item_id", "left_semi")
     new_days = new_rows.select(day_of_micros("date_create").alias("day"))
-    days = old_days.unionByName(new_days).distinct()
-    affected = merged.withColumn("day", day_of_micros("date_create")).join(F.broadcast(days.checkpoint()), "day",
-                                                                           "left_semi").checkpoint()
-    jobs.write_facts(affected.drop("day"), facts_path)
-    hist_new = dedup_events(history.join(touched, "item_id", "left_semi").unionByName(batch)).checkpoint()
-    untouched = history.join(touched, "item_id", "left_anti").checkpoint()
-    untouched.unionByName(hist_new).write.mode("overwrite").parquet(history_path)
+    days = old_days.unionByName(new_days).distinct().checkpoint()
+    affected = merged.withColumn("day", day_of_micros("date_create")).join(days, "day", "left_semi").drop("day").checkpoint()
+    jobs.rewrite_fact_days(spark, affected, days, facts_path)
+    batch.select(*history.columns).write.mode("append").parquet(history_path)
 
 
 def attempt_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -221,16 +217,18 @@ def build_yearly_rollup(spark: SparkSession, root: str) -> DataFrame:
     ev = landed_events(spark, root)
     fa = attempt_facts(ev)
     out = new_run_dir(spark, "yearly")
-    jobs.write_yearly(rollups.yearly_states(rollups.monthly_exact(ev, fa)), out)
-    stored = spark.read.parquet(out)
+    yearly = rollups.yearly_states(rollups.monthly_exact(ev, fa))
+    jobs.write_yearly(yearly, out)
+    stored = spark.read.schema(yearly.schema).parquet(out)
     return rollups.finalize_moments(rollups.merge_yearly(stored), rollups.MONTH_KEY).select(*schemas.ROLLUP_COLUMNS)
 
 
 def build_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Daily items by origin per seller and country, written partitioned by month."""
     out = new_run_dir(spark, "change_log")
-    jobs.write_change_log(rollups.change_log(landed_events(spark, root)), out)
-    return jobs.read_change_log(spark, out)
+    log = rollups.change_log(landed_events(spark, root))
+    jobs.write_change_log(log, out)
+    return spark.read.schema(log.schema).parquet(out).select(*schemas.CHANGE_LOG_COLUMNS)
 
 
 def compact_monthly_states(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +239,7 @@ def compact_monthly_states(spark: SparkSession, root: str) -> DataFrame:
     by_day = ev.withColumn("_batch", day_of_micros("arrived_at"))
     partial = rollups.monthly_states_by(by_day, fa, "_batch")
     jobs.write_monthly_states(partial, out)
-    stored = spark.read.parquet(out).drop("_batch")
+    stored = spark.read.schema(partial.schema).parquet(out).drop("_batch")
     return rollups.finalize_states(rollups.compact_monthly(stored)).select(*schemas.ROLLUP_COLUMNS)
 
 
@@ -263,14 +261,14 @@ def restate_rollups_after_late_rows(spark: SparkSession, root: str, cutoff: str
     from uploadpulse.streaming.rollups import restate_change_log, seed_store
 
     raw = raw_events(spark, root)
-    t = F.lit(epoch_ns(cutoff) // 1000)
-    early = raw.where(F.unix_micros("arrived_at") < t)
-    late = raw.where(F.unix_micros("arrived_at") >= t)
+    t = F.lit(utc_datetime(cutoff))
+    early = raw.where(F.col("arrived_at") < t)
+    late = raw.where(F.col("arrived_at") >= t)
     out = new_run_dir(spark, "restate")
     history_path = f"{out}/history"
     dedup_events(early).write.parquet(history_path)
     store = DerivedStore(f"{out}/derived")
-    seed_store(spark, store, spark.read.parquet(history_path))
+    seed_store(spark, store, spark.read.schema(schemas.UPLOAD_EVENTS).parquet(history_path))
     return restate_change_log(spark, store.root, history_path, late)
 
 

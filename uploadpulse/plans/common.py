@@ -26,6 +26,10 @@ def facts(spark: SparkSession, root: str, policy: str = "ever") -> DataFrame:
     return attempt_facts(events(spark, root), policy)
 
 
+#: What rollups, facts and layout reports read of an event; its payload and ids stay behind.
+LANDED_COLUMNS = ["ts_ns", "item_id", "company_id", "category_id", "origin", "media", "country", "up_ts", "is_created", "arrived_at"]
+
+
 def landed_events(spark: SparkSession, root: str) -> DataFrame:
     """The deduplicated events, written once to the shared work folder and read back.
 
@@ -33,14 +37,14 @@ def landed_events(spark: SparkSession, root: str) -> DataFrame:
     events with facts derived from the same events): the table is scanned
     and shuffled for deduplication once, and each branch then reads only
     its columns from the landed copy, partitioned by UTC month and sorted
-    by item and time.
+    by item and time. It holds ``LANDED_COLUMNS``.
     """
     from uploadpulse.functions import partition_key
     from uploadpulse.session import new_run_dir
     from uploadpulse.sources.tables import write_table
 
     path = new_run_dir(spark, "events")
-    write_table(events(spark, root).withColumn("month", partition_key("ts_ns", "month")), path, ["month"],
+    write_table(events(spark, root).select(*LANDED_COLUMNS).withColumn("month", partition_key("ts_ns", "month")), path, ["month"],
                 ["item_id", "ts_ns"])
-    stored = T.StructType(list(schemas.UPLOAD_EVENTS.fields) + [T.StructField("month", T.IntegerType())])
-    return spark.read.schema(stored).parquet(path).select(*schemas.UPLOAD_COLUMNS)
+    stored = T.StructType([schemas.UPLOAD_EVENTS[c] for c in LANDED_COLUMNS] + [T.StructField("month", T.IntegerType())])
+    return spark.read.schema(stored).parquet(path).select(*LANDED_COLUMNS)

@@ -9,8 +9,9 @@ Layout of the tables:
   month of its day;
 * ``item_stats`` by ``id_range`` (item id div 10^7), sorted by item.
 
-Every write is a dynamic partition overwrite, so a rerun replaces the
-partitions it writes instead of adding copies.
+A rebuild replaces the whole table, partitions that end up without rows too.
+Merges and retention rewrite only the partitions that they touch. Every table is
+read with its schema, so an empty one reads as no rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from uploadpulse import schemas
 from uploadpulse.functions import day_of_micros, partition_key
 from uploadpulse.operators import rollups
 from uploadpulse.operators.events import attribute_rows, status_rows
-from uploadpulse.sources.tables import write_table
+from uploadpulse.sources.tables import clear_partitions, replace_table, write_table
 
 
 def _month_of_ns(c: str):
@@ -31,20 +32,20 @@ def _month_of_ns(c: str):
 
 def write_attributes(events: DataFrame, path: str) -> None:
     """Land the attribute rows of deduplicated events."""
-    write_table(attribute_rows(events).withColumn("month", _month_of_ns("ts")), path, ["month"], ["item_id", "ts"])
+    replace_table(attribute_rows(events).withColumn("month", _month_of_ns("ts")), path, "month", ["item_id", "ts"])
 
 
 def write_statuses(events: DataFrame, path: str) -> None:
     """Land the status rows of deduplicated events."""
-    write_table(status_rows(events).withColumn("day", partition_key("ts", "day")), path, ["day"], ["item_id", "ts"])
+    replace_table(status_rows(events).withColumn("day", partition_key("ts", "day")), path, "day", ["item_id", "ts"])
 
 
 def read_attributes(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*[f.name for f in schemas.ATTRIBUTES.fields])
+    return spark.read.schema(schemas.ATTRIBUTES).parquet(path).select(*schemas.ATTRIBUTES.names)
 
 
 def read_statuses(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*[f.name for f in schemas.STATUSES.fields])
+    return spark.read.schema(schemas.STATUSES).parquet(path).select(*schemas.STATUSES.names)
 
 
 def route_events(events: DataFrame, root: str) -> tuple[str, str]:
@@ -57,11 +58,19 @@ def route_events(events: DataFrame, root: str) -> tuple[str, str]:
 
 def write_facts(facts: DataFrame, path: str) -> None:
     """Write attempt facts partitioned by UTC day of ``date_create``."""
-    write_table(facts.withColumn("day", day_of_micros("date_create")), path, ["day"], schemas.FACT_KEY)
+    replace_table(facts.withColumn("day", day_of_micros("date_create")), path, "day", schemas.FACT_KEY)
+
+
+def rewrite_fact_days(spark: SparkSession, facts: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the facts of some days; a day without facts left is cleared. ``facts`` must not read ``path``."""
+    dated = facts.withColumn("day", day_of_micros("date_create"))
+    write_table(dated, path, ["day"], schemas.FACT_KEY)
+    emptied = [row.day for row in days.join(dated.select("day").distinct(), "day", "left_anti").collect()]
+    clear_partitions(spark, path, "day", emptied, schemas.FACTS)
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*schemas.FACT_COLUMNS)
+    return spark.read.schema(schemas.FACTS).parquet(path).select(*schemas.FACT_COLUMNS)
 
 
 def write_monthly_states(states: DataFrame, path: str) -> None:
@@ -78,10 +87,6 @@ def write_change_log(log: DataFrame, path: str) -> None:
     write_table(log.withColumn("month", _month_of_ns("day_ts")), path, ["month"], ["day_ts", "company_id", "country"])
 
 
-def read_change_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*schemas.CHANGE_LOG_COLUMNS)
-
-
 def write_item_stats(stats: DataFrame, path: str) -> None:
     write_table(stats, path, ["id_range"], ["item_id"])
 
@@ -96,22 +101,20 @@ def derive_tables(events: DataFrame, facts: DataFrame, root: str) -> dict[str, s
     return paths
 
 
-def expire_partitions(spark: SparkSession, path: str, partition_col: str, keep) -> DataFrame:
+def expire_partitions(spark: SparkSession, path: str, partition_col: str, keep, schema) -> None:
     """Apply a retention predicate to a partitioned table, rewriting only affected partitions.
 
-    ``keep`` is a Column that is true for rows still alive. Partitions that
-    hold both expired and kept rows are rewritten with their kept rows
-    (dynamic partition overwrite, after a checkpoint so the rewrite never
-    reads the files it replaces). Partitions whose rows have all expired
-    are returned as ``(partition_col)`` values for the table's owner to
-    drop; readers that apply the same predicate never see their rows.
+    ``keep`` is a Column that is true for rows still alive, ``schema`` that of
+    the table without its partition column. Partitions with expired rows
+    are rewritten with the rows that they keep (after a checkpoint, so the
+    rewrite never reads the files it replaces), or cleared if they keep none.
     """
-    table = spark.read.parquet(path)
-    flags = table.groupBy(partition_col).agg(F.bool_or(keep).alias("_any_kept"),
-                                             F.bool_or(~keep).alias("_any_expired"))
-    mixed = flags.where("_any_kept AND _any_expired").select(partition_col)
-    expired = flags.where("NOT _any_kept").select(partition_col).checkpoint()
-    rewritten = table.join(F.broadcast(mixed), partition_col, "left_semi").where(keep).checkpoint()
+    table = spark.read.schema(schema).parquet(path)
+    if partition_col not in table.columns:
+        return  # nothing was ever written
+    flags = table.groupBy(partition_col).agg(F.bool_or(keep).alias("_kept"), F.bool_or(~keep).alias("_expired")).where("_expired").collect()
+    mixed = [row[0] for row in flags if row._kept]
+    rewritten = table.where(F.col(partition_col).isin(mixed)).where(keep).checkpoint()
     (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
      .parquet(path))
-    return expired
+    clear_partitions(spark, path, partition_col, [row[0] for row in flags if not row._kept], schema)

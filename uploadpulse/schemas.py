@@ -109,6 +109,16 @@ STATUSES = T.StructType([
 ])
 
 FACT_COLUMNS = ["date_create", "item_id", "company_id", "country", "origin", "is_created", "attempt", "full_time"]
+FACTS = T.StructType([
+    T.StructField("date_create", T.TimestampType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("company_id", T.LongType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("is_created", T.BooleanType()),
+    T.StructField("attempt", T.LongType()),
+    T.StructField("full_time", T.DoubleType()),
+])
 FACT_KEY = ["item_id", "company_id", "country", "origin"]
 
 ROLLUP_COLUMNS = ["month_ts", "company_id", "country", "first_time", "media", "categories", "origins",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,6 +50,31 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort
     writer.parquet(path)
 
 
+def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterable, schema: StructType) -> None:
+    """Leave the given partitions of a table without rows, by writing an empty frame over each."""
+    for value in values:
+        spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def partition_values(spark: SparkSession, path: str, column: str, schema: StructType) -> set:
+    """Values of the partition column that have rows; none if the table does not exist yet."""
+    try:
+        return {row[0] for row in spark.read.schema(schema).parquet(path).select(column).distinct().collect()}
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return set()
+        raise
+
+
+def replace_table(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str] = ()) -> None:
+    """Write a whole table, clearing partitions of an earlier write that have no rows any more."""
+    spark, rest = df.sparkSession, StructType([f for f in df.schema if f.name != partition_by])
+    before = partition_values(spark, path, partition_by, df.schema)
+    write_table(df, path, [partition_by], sort_by)
+    if before:
+        clear_partitions(spark, path, partition_by, before - {row[0] for row in df.select(partition_by).distinct().collect()}, rest)
+
+
 def rows_per_shard(df: DataFrame, shard) -> DataFrame:
     """Row count per value of a partition expression, to spot skew."""
     shard_col = F.col(shard) if isinstance(shard, str) else shard

@@ -53,8 +53,8 @@ def evaluate_range(spark: SparkSession, root: str, rules: DataFrame, samples: Da
                    origin: str, step_seconds: int, lookback_seconds: int, version: int) -> None:
     """Evaluate the ticks in ``(lo, hi]`` and store their states, the carried runs and the progress."""
     step_us = step_seconds * 1_000_000
-    window = samples.where((F.unix_micros("scraped_at") > F.lit(lo_us - lookback_seconds * 1_000_000))
-                           & (F.unix_micros("scraped_at") <= F.lit(hi_us)))
+    window = samples.where((F.col("scraped_at") > F.timestamp_micros(F.lit(lo_us - lookback_seconds * 1_000_000)))
+                           & (F.col("scraped_at") <= F.timestamp_micros(F.lit(hi_us))))
     resampled = resample_gauges(window, origin, _iso(hi_us), step_seconds, lookback_seconds).where(
         F.unix_micros("tick") > F.lit(lo_us))
     states = alert_states(resampled, rules, origin, step_seconds)
@@ -100,7 +100,8 @@ def evaluate_stream(samples: DataFrame, rules: DataFrame, root: str, checkpoint:
         lo = _decided(spark, root, batch_id, first_us, step_us)
         if newest is None:
             return
-        hi = min(first_us + ((newest - first_us) // step_us) * step_us, end_us)
+        # Samples of the newest instant may still arrive in the next batch, so only earlier ticks are decided.
+        hi = min(first_us + ((newest - 1 - first_us) // step_us) * step_us, end_us)
         if hi <= lo:
             write_delta(spark.range(1).select(F.lit(lo).alias("decided_us")), f"{root}/progress", batch_id)
             return
