@@ -18,6 +18,7 @@ that a literal U+2581, which stands for a space in pieces, comes back as a space
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 500_000
+NEVER = float("-inf")
 
 
 class Transducer(dict):
@@ -43,7 +45,7 @@ class Transducer(dict):
         self.bytes = {int(name[3:-1], 16): i for i, name in enumerate(names) if self.model.is_byte(i)}
         self.outputs = [b"" if special[i] else bytes([int(name[3:-1], 16)]) if self.model.is_byte(i) else name.replace(SPACE, " ").encode()
                         for i, name in enumerate(names)]
-        self.longest = max(map(len, self.ids))
+        self.starts = {name[:i] for name in self.scores for i in range(2, len(name) + 1)}
         self.apart: dict[tuple[str, str], bool] = {}
         joining = re.escape("".join(sorted({char for name in self.scores for char in name} - {SPACE})))
         inner = any(SPACE in name.lstrip(SPACE) for name in self.scores)
@@ -51,45 +53,56 @@ class Transducer(dict):
 
     def _adjacent(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces ends with exactly these two (or one, if ``left`` is empty)."""
-        known = self.apart.get((left, right))
-        if known is not None:
-            return known
-        parts, border, known = list(left + right), len(left), True
-        while known:
-            merges = [(-self.scores[joined], i) for i in range(len(parts) - 1) if (joined := parts[i] + parts[i + 1]) in self.scores]
-            if not merges:
-                break
-            i = min(merges)[1]
+        parts, border, known, score = list(left + right), len(left), True, self.scores.get
+        merges = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while known and merges and (best := max(merges)) > NEVER:
+            i = merges.index(best)
             known = i != border - 1
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
             border -= i < border
+            del merges[i]
+            if i:
+                merges[i - 1] = score(parts[i - 1] + parts[i], NEVER)
+            if i < len(merges):
+                merges[i] = score(parts[i] + parts[i + 1], NEVER)
         known = known and parts == ([left, right] if left else [right])
-        self.apart[left, right] = known
+        if len(self.apart) < KEPT_WORDS:
+            self.apart[left, right] = known
         return known
 
     def path(self, word: str) -> list[str]:
-        """The pieces on the shortest path through a word."""
-        arrived: list[tuple[int, str] | None] = [(0, "")] + [None] * len(word)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if (piece in self.ids or end - start == 1) and arrived[start] and self._adjacent(arrived[start][1], piece):
-                    arrived[end] = (start, piece)
-                    break
-        pieces, end = [], len(word)
-        while end:
-            end, piece = arrived[end]
-            pieces.append(piece)
-        return pieces[::-1]
+        """The pieces on the shortest path through a word.
+
+        The search goes depth first and tries long arcs first. Only one path of
+        weight 0 leads to any place in the word, so no place is entered twice.
+        """
+        ids, apart, starts, length = self.ids, self.apart, self.starts, len(word)
+        pieces, last, at, size = [], "", 0, 0
+        while at < length:
+            if not size:  # a new place: no piece is longer than the stretch that starts one
+                size = 1
+                while at + size < length and word[at:at + size + 1] in starts:
+                    size += 1
+            piece = word[at:at + size]
+            if piece in ids or size == 1:
+                fits = apart.get((last, piece))
+                if self._adjacent(last, piece) if fits is None else fits:
+                    pieces.append(piece)
+                    last, at, size = piece, at + size, 0
+                    continue
+            size -= 1
+            while not size:  # a dead end: try a shorter arc from the place before
+                size = len(pieces.pop()) - 1
+                at -= size + 1
+                last = pieces[-1] if pieces else ""
+        return pieces
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        if len(self.apart) >= KEPT_WORDS:
-            self.apart.clear()
         ids = [i for piece in self.path(word)
                for i in ([self.ids[piece]] if piece in self.ids else [self.bytes.get(byte, self.model.unk_id()) for byte in piece.encode()])]
-        packed = self[word] = np.array(ids, np.int32).tobytes()
+        packed = array("i", ids).tobytes()
+        if len(self) < KEPT_WORDS:  # frequent words come early, so they are among those kept
+            self[word] = packed
         return packed
 
     def encode(self, text: str) -> np.ndarray:
