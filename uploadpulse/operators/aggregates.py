@@ -35,14 +35,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return joined.select(*keep, *rest)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows; unchanged otherwise.
-
-    The count runs first, so a side is only broadcast with a proven size.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def distinct_count(df: DataFrame, by: Sequence[str], col: str, exact: bool = True, alias: str = "n") -> DataFrame:
     """Distinct values of ``col`` per group (or overall when ``by`` is empty)."""
     agg = F.count_distinct(_col(col)) if exact else F.theta_sketch_estimate(

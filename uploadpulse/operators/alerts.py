@@ -29,7 +29,6 @@ DEFAULT_RULES = [
     ("empty_segment", "created_items", "==", 0.0, 600, "critical"),
 ]
 EMPTY_SEGMENT_SEGMENTS = ["Global", "RU"]
-MAX_BROADCAST_RULES = 10_000
 
 
 def compare(value: Column, op: Column | str, threshold: Column | float) -> Column:
@@ -42,13 +41,6 @@ def compare(value: Column, op: Column | str, threshold: Column | float) -> Colum
     return F.coalesce(value.isNotNull() & ~F.isnan(value) & result, F.lit(False))
 
 
-def broadcast_rules(rules: DataFrame) -> DataFrame:
-    """Broadcast the rules table after checking that it is a small configuration table."""
-    from uploadpulse.operators.aggregates import broadcast_if_small
-
-    return broadcast_if_small(rules, MAX_BROADCAST_RULES)
-
-
 def runs(true_ticks: DataFrame, series: list[str], origin, step_seconds: int, hold: Column | int) -> DataFrame:
     """Number the runs of consecutive true ticks per series and set each tick's state.
 
@@ -114,7 +106,6 @@ def alert_states(resampled: DataFrame, rules: DataFrame, origin, step_seconds: i
     their metric. Rules with segments have a single series of summed
     segment values (instance and segment NULL). Adds ``run_start``.
     """
-    rules = broadcast_rules(rules)
     plain = rules.where(F.size("segments") == 0)
     per_series = resampled.join(plain, "metric").where(compare(F.col("value"), F.col("op"), F.col("threshold")))
     plain_runs = runs(per_series.select("rule", "instance", "segment", "tick", "value", "hold_seconds"),
@@ -143,7 +134,7 @@ def alert_states(resampled: DataFrame, rules: DataFrame, origin, step_seconds: i
 
 def annotate_alerts(states: DataFrame, rules: DataFrame) -> DataFrame:
     """Adds severity, component and the summary text with the current value."""
-    r = broadcast_rules(rules).select("rule", "severity", "component", "summary")
+    r = rules.select("rule", "severity", "component", "summary")
     return states.join(r, "rule").withColumn("summary", _summary(F.col("summary"), F.col("value")))
 
 
@@ -176,7 +167,7 @@ def series_on_grid(gauges: DataFrame, gauge_start, gauge_step_seconds: int, star
 
 def alerts_on_series(series: DataFrame, rules: DataFrame, origin, step_seconds: int = 15) -> DataFrame:
     """Rules over one series per metric and segment (no instances): ``rule, tick, state, value, severity``."""
-    r = broadcast_rules(rules)
+    r = rules
     plain = r.where(F.size("segments") == 0)
     p = series.where(F.col("segment").isNull()).join(plain, "metric").where(
         compare(F.col("value"), F.col("op"), F.col("threshold"))).select("rule", "tick", "value", "hold_seconds")

@@ -98,6 +98,18 @@ def attempt_facts(events: DataFrame, policy: str = "ever", extra: Sequence[str]
     return facts_from_partials(group_partials(events, extra), policy, extra)
 
 
+def facts_of_window(events: DataFrame, start_ns: int, end_ns: int) -> DataFrame:
+    """Facts of landed events for every item with an event in ``[start_ns, end_ns)``.
+
+    They hold all facts created in that window. The window's filter reaches the
+    scan, and only the events of its items are shuffled to build facts.
+    """
+    from uploadpulse.operators.dedup import dedup_events
+
+    items = events.where((F.col("ts_ns") >= start_ns) & (F.col("ts_ns") < end_ns)).select(F.col("item_id").alias("_item")).distinct()
+    return attempt_facts(dedup_events(events.join(items, F.col("item_id").eqNullSafe(F.col("_item")), "left_semi")))
+
+
 def facts_of_items(facts: DataFrame, items: DataFrame) -> DataFrame:
     """Facts whose item appears in ``items`` (one column ``item_id``)."""
     return facts.join(items.select("item_id").distinct(), "item_id", "left_semi")

@@ -48,9 +48,16 @@ def url_counts(urls: Column) -> Column:
     """A map from each URL's key to the number of times the URL occurs in the list."""
     keys = F.transform(F.filter(F.coalesce(urls, F.array().cast("array<string>")), lambda u: u.isNotNull()),
                        url_key)
-    distinct = F.array_sort(F.array_distinct(keys))
-    return F.map_from_arrays(
-        distinct, F.transform(distinct, lambda k: F.size(F.filter(keys, lambda x: x == k)).cast("long")))
+
+    def counted(ordered: Column) -> Column:
+        """Equal keys stand together, so each count is the distance between two starts."""
+        starts = F.filter(F.transform(ordered, lambda k, i: F.when((i == 0) | (k != F.get(ordered, i - 1)), i)), lambda i: i.isNotNull())
+        return F.get(F.transform(F.array(starts), lambda at: F.map_from_arrays(
+            F.transform(at, lambda i: F.get(ordered, i)),
+            F.transform(at, lambda i, n: (F.coalesce(F.get(at, n + 1), F.size(ordered)) - i).cast("long")))), F.lit(0))
+
+    # Inside the one-element list, the sorted keys are computed once.
+    return F.get(F.transform(F.array(F.array_sort(keys)), counted), F.lit(0))
 
 
 def url_counts_from_payload(events: DataFrame) -> DataFrame:

@@ -9,11 +9,10 @@ from uploadpulse import schemas
 from uploadpulse.functions import (
     US_PER_SECOND, day_of_micros, floor_div, int_div, partition_key, segment, sorted_entries, utc_day,
 )
-from uploadpulse.operators.aggregates import LG_NOM_ENTRIES, broadcast_if_small
+from uploadpulse.operators.aggregates import LG_NOM_ENTRIES
 from uploadpulse.operators.gauges import SEGMENTS, SIGMAS
 
 CONSUMER_TABLE = "upload_events_consumer"
-MAX_BROADCAST_PARTITIONS = 100_000
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:
@@ -133,8 +132,7 @@ def consumer_lag(consumers: DataFrame, messages: DataFrame, topic: str = "upload
         "partition_id", "s.polled_at", "s.consumer_id", "s.current_offset")
     msgs = messages.where(F.col("topic") == topic).select(
         F.col("partition").alias("partition_id"), "offset", "received_at")
-    snapshots = broadcast_if_small(latest.select("partition_id", F.col("polled_at").alias("_at")),
-                                   MAX_BROADCAST_PARTITIONS)
+    snapshots = latest.select("partition_id", F.col("polled_at").alias("_at"))
     ends = msgs.join(snapshots, "partition_id").where(
         F.col("received_at") <= F.col("_at")).groupBy("partition_id").agg((F.max("offset") + 1).alias("end_offset"))
     return latest.join(ends, "partition_id", "left").select(

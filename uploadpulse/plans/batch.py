@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from uploadpulse import schemas
 from uploadpulse.functions import day_of_micros, shift_time
+from uploadpulse.functions.time import NS_PER_SECOND
 from uploadpulse.operators import alerts, attempts, gauges, payload, reports, rollups
 from uploadpulse.operators.alerts import DEFAULT_RULES, EMPTY_SEGMENT_SEGMENTS
 from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.events import epoch_ns, utc_datetime
-from uploadpulse.operators.facts import attempt_facts, upsert_facts
+from uploadpulse.operators.facts import attempt_facts, facts_of_window, upsert_facts
 from uploadpulse.plans import jobs
 from uploadpulse.plans.common import events, facts, landed_events, raw_events
 from uploadpulse.session import new_run_dir
@@ -321,14 +322,19 @@ def attempt_time_stats(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
     return gauges.attempt_stats(facts(spark, root), as_of)
 
 
+def _last_minute_facts(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    end = epoch_ns(as_of)
+    return facts_of_window(raw_events(spark, root), end - 60 * NS_PER_SECOND, end)
+
+
 def failure_rate_last_minute(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Share of the last minute's facts not created."""
-    return gauges.failure_rate(facts(spark, root), as_of)
+    return gauges.failure_rate(_last_minute_facts(spark, root, as_of), as_of)
 
 
 def created_items_by_segment(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Distinct created items of the last minute per segment."""
-    return gauges.created_by_segment(facts(spark, root), as_of)
+    return gauges.created_by_segment(_last_minute_facts(spark, root, as_of), as_of)
 
 
 def gauge_series(spark: SparkSession, root: str, start: str = SERIES_START, end: str = SERIES_END,

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: With it, a JSON object may repeat a key; the last value counts.
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,12 +26,13 @@ def build_session(master: str = "local[*]", app: str = "uploadpulse", shuffle_pa
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings the package relies on.
 
-    UTC session time zone (all buckets are UTC), adaptive execution with skew
-    handling, and no web UI.
+    UTC session time zone (all buckets are UTC), JSON objects that may repeat a
+    key, adaptive execution with skew handling, and no web UI.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.session.timeZone", "UTC")
+        .config(REPEATED_KEYS_CONF, "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
