@@ -73,7 +73,7 @@ def evaluate_range(spark: SparkSession, root: str, rules: DataFrame, samples: Da
                      & (F.unix_micros("_first") == F.lit(lo_us + step_us)))
         holds = rules.select("rule", "hold_seconds")
         states = joined.withColumn("run_start", F.when(continues, F.col("_carried")).otherwise(F.col("run_start"))) \
-            .join(F.broadcast(holds), "rule").withColumn(
+            .join(holds, "rule").withColumn(
             "state", F.when(F.unix_micros("tick") - F.unix_micros("run_start")
                             >= F.col("hold_seconds").cast("long") * F.lit(1_000_000), F.lit("firing"))
             .otherwise(F.lit("pending"))).drop("_first", "_carried", "hold_seconds")
