@@ -38,3 +38,37 @@ def test_first_copy_stays(spark):
     frame = spark.createDataFrame([(3, f"a\n{passage}\nb"), (1, f"{passage}\nown words"), (2, "short line\nc"), (4, "short line")], "doc_id long, text string")
     found = {row.doc_id: (row.text, row.n_removed_lines) for row in remove_repeated_runs(frame).collect()}
     assert found == {1: (f"{passage}\nown words", 0), 2: ("short line\nc", 0), 3: ("a\nb", 1), 4: ("short line", 0)}
+
+
+def test_passages_inside_lines(spark):
+    # A made-up passage in the middle of different lines, once also wrapped differently.
+    words = [f"word{i}" for i in range(55)]
+    passage, wrapped = " ".join(words), " ".join(words[:20]) + "\n" + "  ".join(words[20:])
+    docs = [(1, f"one two {passage} three\nfour"), (2, f" five\n\nsix {passage} seven eight\nnine"), (3, f"ten {wrapped}\neleven"),
+            (4, f"{' '.join(words[:49])} twelve"), (5, f"{passage} {passage} thirteen")]
+    found = {row.doc_id: (row.text, row.n_removed_lines) for row in remove_repeated_runs(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {1: (docs[0][1], 0), 2: (" five\n\nsix seven eight\nnine", 0), 3: ("ten\neleven", 1), 4: (docs[3][1], 0), 5: ("thirteen", 0)}
+
+
+def test_passages_equal_a_plain_search(spark):
+    # Made-up texts that share pieces of 30 to 90 words, cut at any word.
+    rng = random.Random(8)
+    pool = [f"p{rng.randrange(900)}" for _ in range(400)]
+    docs = []
+    for i in range(40):
+        pieces = []
+        for k in range(3):
+            start = rng.randrange(300)
+            pieces += [f"own{i}x{k}", *pool[start:start + rng.randint(30, 90)]]
+        docs.append((i, " ".join(pieces)))
+    seen, expected = set(), {}
+    for i, text in docs:
+        words, gone = text.split(), set()
+        for at in range(len(words) - 49):
+            run = tuple(words[at:at + 50])
+            gone |= set(range(at, at + 50)) if run in seen else set()
+            seen.add(run)
+        expected[i] = [word for at, word in enumerate(words) if at not in gone]
+    found = {row.doc_id: row.text.split() for row in remove_repeated_runs(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == expected
+    assert sum(len(expected[i]) < len(text.split()) for i, text in docs) > 10

@@ -11,6 +11,9 @@ equal runs of that size hold an equal window, so they are guaranteed to share a
    both ends of the repeated run.
 3. The first occurrence (by key, then position) stays; later ones are deleted.
 
+Passages of ``passage_words`` words or more are also deleted where they start or
+end inside a line (see ``passages``); the other words of such lines stay.
+
 Everything is DataFrame expressions, and what is shuffled is one small row for
 each window. Lines without a word never count and stay, unless the run around
 them goes. A null text stays null. Repeated rows with one key count as one
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uploadpulse.llm.common import WORD, cut_lineage
-
+from uploadpulse.llm.passages import repeated_passages, without_passages
 
 
 def _window(lines: Column, min_words: int) -> Column:
@@ -66,11 +69,19 @@ def repeated_runs(docs: DataFrame, key: str, text: str, min_words: int) -> DataF
     return near.join(origins.drop("latest"), ["content", "forward"]).where(place > F.col("origin")).select("doc", "first", "last")
 
 
-def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 10) -> DataFrame:
-    """The documents without repeated runs in ``text``, and ``n_removed_lines``, the number of lines taken out."""
+def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 10, passage_words: int = 50) -> DataFrame:
+    """The documents without repeated runs and passages in ``text``, and ``n_removed_lines``, the number of lines taken out whole."""
     lines = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
-    gone = repeated_runs(docs, key, text, min_words).groupBy("doc").agg(lines.alias("_gone")).withColumnRenamed("doc", "_doc")
-    rest = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("_gone", at.cast("int")))
+    gone = repeated_runs(docs, key, text, min_words).groupBy("doc").agg(lines.alias("_gone"))
+    cuts = repeated_passages(docs, key, text, passage_words).withColumnRenamed("starts", "_cuts")
+    gone = cut_lineage(gone.join(cuts, "doc", "full").withColumnRenamed("doc", "_doc"))
+    # Cuts keep all line breaks, so lines keep their numbers. A line that a cut leaves without a word goes.
+    pairs = F.arrays_zip(F.split(text, "\n").alias("old"), F.split(without_passages(F.col(text), F.col("_cuts"), passage_words), "\n").alias("new"))
+    left = F.when(F.col("_cuts").isNull(), F.split(text, "\n")).otherwise(F.transform(
+        pairs, lambda line: F.when(line["old"] == line["new"], line["old"]).when(line["new"].rlike(WORD), F.rtrim(line["new"]))))
+    rest = F.filter(left, lambda line, at: line.isNotNull() & ~F.coalesce(F.array_contains("_gone", at.cast("int")), F.lit(False)))
     return (docs.join(gone, F.col(key) == F.col("_doc"), "left")
-            .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(rest, "\n")))
-            .withColumn("n_removed_lines", F.coalesce(F.size("_gone"), F.lit(0)).cast("long")).drop("_doc", "_gone"))
+            .withColumn("_rest", F.when(F.col("_doc").isNotNull(), rest))
+            .withColumn("n_removed_lines", F.coalesce(F.size(F.split(text, "\n")) - F.size("_rest"), F.lit(0)).cast("long"))
+            .withColumn(text, F.when(F.col("_rest").isNull(), F.col(text)).otherwise(F.array_join("_rest", "\n")))
+            .drop("_doc", "_gone", "_cuts", "_rest"))
