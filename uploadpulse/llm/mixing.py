@@ -75,23 +75,38 @@ def thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.drop("left")
 
 
-def mix(rows: DataFrame, sources: DataFrame, key: str) -> DataFrame:
-    """Adds ``copies``, the number of times that the mix takes each row.
+def _hashed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn("hashed", F.xxhash64(F.col(key), F.lit("mix")))
+
+
+def shares(rows: DataFrame, sources: DataFrame, key: str) -> DataFrame:
+    """For each source, how often the mix takes all of its rows, and the threshold below which it takes a row once more.
 
-    ``rows`` has ``source`` and ``size`` (words), is unique in ``key`` and
-    should be cheap to read several times. ``sources`` has a row for each source with its
-    ``size`` and ``target``; both are added to the rows, as ``source_size`` and ``target``.
+    ``rows`` has ``source`` and ``size`` (words) and should be cheap to read several times.
+    ``sources`` has a row for each source with its ``size`` and ``target``.
     """
-    rows = rows.withColumn("hashed", F.xxhash64(F.col(key), F.lit("mix")))
+    rows = _hashed(rows, key)
     sources = sources.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target",
                              F.when(F.col("size") > 0, F.floor(F.col("target") / F.col("size"))).otherwise(1).cast("int").alias("times"))
     left = F.col("target") - F.col("times") * F.col("source_size")
     ends = thresholds(rows, sources.where(left > 0).select(F.col("of").alias("source"), left.alias("left")))
-    per_source = sources.join(ends.withColumnRenamed("of", "ended"), F.col("of").eqNullSafe(F.col("ended")), "left").drop("ended")
+    return cut_lineage(sources.join(ends.withColumnRenamed("of", "ended"), F.col("of").eqNullSafe(F.col("ended")), "left").drop("ended"))
+
+
+def with_copies(rows: DataFrame, per_source: DataFrame, key: str) -> DataFrame:
+    """Adds ``copies``, the number of times that the mix takes each row, and the ``source_size`` and ``target`` of its source.
+
+    ``per_source`` comes from ``shares``. Rows with one key are taken equally often.
+    """
     below = F.lit(False)
     for level in reversed(range(LEVELS)):
         bucket, end = _bucket(F.col("hashed"), level), F.col(f"at_{level}")
         below = (bucket < end) | ((bucket == end) & below)
-    return (rows.join(per_source, F.col("source").eqNullSafe(F.col("of")))
+    return (_hashed(rows, key).join(per_source, F.col("source").eqNullSafe(F.col("of")))
             .withColumn("copies", F.col("times") + F.when(below, 1).otherwise(0))
             .drop("of", "times", "hashed", *[f"at_{level}" for level in range(LEVELS)]))
+
+
+def mix(rows: DataFrame, sources: DataFrame, key: str) -> DataFrame:
+    """Adds ``copies`` to the rows that the ``shares`` are computed from."""
+    return with_copies(rows, shares(rows, sources, key), key)
