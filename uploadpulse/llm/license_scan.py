@@ -1,8 +1,9 @@
 """License scans: an exact set-similarity join of text blocks with license notices.
 
-A block (a line of the text) matches a notice when it holds at least
-``containment`` of the notice's distinct words. The join is exact and rarely
-compares anything:
+A block matches a notice when it holds at least ``containment`` of the notice's
+distinct words. Blocks are the lines of the text and, as notices are often
+wrapped, all runs of words a little longer than the notice, across line breaks.
+The join is exact and rarely compares anything:
 
 * Words of notices are ordered by how many documents hold them, the rarest
   first. A matching block must hold one of the first few words of that order
@@ -18,8 +19,9 @@ text has no block and no match.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pandas as pd
@@ -51,11 +53,12 @@ def words_of(text: str) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Notice:
-    """A notice's distinct words, the rarest first, and how many of them a match needs."""
+    """A notice's distinct words, the rarest first, how many of them a match needs, and the length of runs that are blocks."""
 
     label: str
     words: tuple[bytes, ...]
     needed: int
+    span: int
 
     @property
     def prefix(self) -> tuple[bytes, ...]:
@@ -83,12 +86,57 @@ def order_notices(notices: dict[str, str], counts: dict[bytes, int], containment
     ordered = []
     for label, text in sorted(notices.items()):
         words = tuple(sorted(set(words_of(text)), key=lambda word: (counts.get(word, 0), word)))
-        ordered.append(Notice(label, words, math.ceil(containment * len(words) - 1e-9)))
+        # The notice makes up at least the same share of a run as a run must hold of it.
+        span = math.ceil(len(words_of(text)) / containment - 1e-9)
+        ordered.append(Notice(label, words, math.ceil(containment * len(words) - 1e-9), span))
     return ordered
 
 
-def best_matches(folded: bytes, notices: list[Notice]) -> dict[str, tuple[float, int]]:
-    """For each notice that matches a line of a folded text, its highest containment and the first such line, from 0."""
+def best_run(words: list[bytes], notice: Notice) -> tuple[int, int]:
+    """The most distinct words of a notice in any ``span`` words in a row, and the first word of the first such run."""
+    rare, wanted = set(notice.prefix), frozenset(notice.words)
+    most = first = done = 0
+    near: deque[int] = deque()
+    held: Counter[bytes] = Counter()
+    for place in sorted(at for word in rare for at in places_of(words, word)):
+        # Only runs around a word of the prefix can match; neighbouring ones are read once.
+        for at in range(max(done, place - notice.span + 1), min(len(words), place + notice.span)):
+            done = at + 1
+            word = words[at]
+            if word not in wanted:
+                continue
+            near.append(at)
+            held[word] += 1
+            while near[0] <= at - notice.span:
+                gone = words[near.popleft()]
+                held[gone] -= 1
+                if not held[gone]:
+                    del held[gone]
+            if len(held) > most:
+                most, first = len(held), near[0]
+    return most, first
+
+
+def places_of(words: list[bytes], word: bytes) -> Iterator[int]:
+    """Where a word stands in a list."""
+    at = -1
+    with suppress(ValueError):
+        while True:
+            at = words.index(word, at + 1)
+            yield at
+
+
+def line_of(folded: bytes, number: int) -> int:
+    """The line, from 0, that holds a word given by its number."""
+    for line, content in enumerate(folded.split(b"\n")):
+        number -= len(content.split())
+        if number < 0:
+            return line
+    raise IndexError("no such word")
+
+
+def best_matches(folded: bytes, words: list[bytes], notices: list[Notice]) -> dict[str, tuple[float, int]]:
+    """For each notice that matches a block of a folded text, its highest containment and the line, from 0, where such a block starts."""
     near = [notice for notice in notices if any(word in folded for word in notice.prefix)]
     found: dict[str, tuple[float, int]] = {}
     for number, line in enumerate(folded.split(b"\n")) if near else ():
@@ -107,6 +155,13 @@ def best_matches(folded: bytes, notices: list[Notice]) -> dict[str, tuple[float,
                 share = 1 - missed / len(notice.words)
                 if share > found.get(notice.label, (0.0, 0))[0]:
                     found[notice.label] = (share, number)
+    for notice in near:
+        if len(words) < notice.needed or found.get(notice.label, (0.0, 0))[0] == 1:
+            continue
+        most, first = best_run(words, notice)
+        share = 1 - (len(notice.words) - most) / len(notice.words)
+        if most >= notice.needed and share > found.get(notice.label, (0.0, 0))[0]:
+            found[notice.label] = (share, line_of(folded, first))
     return found
 
 
@@ -128,7 +183,7 @@ def scan(text: Column, notices: list[Notice], phrases: dict[str, str]) -> Column
         words = folded.split()
         places = [{"label": label, "word": at} for label, phrase in wanted.items() if all(word in folded for word in phrase)
                   for at in phrase_places(words, phrase)]
-        found = best_matches(folded, notices)
+        found = best_matches(folded, words, notices)
         return len(words), places, [{"label": label, "containment": share, "line": line} for label, (share, line) in sorted(found.items())]
 
     @F.pandas_udf("n_words long, places array<struct<label: string, word: long>>, "
