@@ -13,7 +13,8 @@ from uploadpulse.llm import queries
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 EVERY = [queries.nearest_vectors, queries.predicted_languages, queries.balanced_shards, queries.mixed_sources, queries.judged_urls, queries.without_repeated_lines,
-         queries.near_duplicate_components, queries.license_labels, queries.encoded_pieces, queries.quality_verdicts]
+         queries.near_duplicate_components, queries.license_labels, queries.encoded_pieces, queries.quality_verdicts, queries.whitened_vectors,
+         queries.token_counts]
 
 
 def result(query, spark, folder, key="doc_id"):
@@ -146,6 +147,20 @@ def test_encoded_pieces(spark, folder, tables):
         assert got.n_tokens == len(got.ids) and got.exact == ("▁" not in (row["text"] or ""))
 
 
+def test_token_counts(spark, folder, tables):
+    import os
+
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL))
+    found = result(queries.token_counts, spark, folder)
+    for row in tables["documents"]:
+        text = row["text"] or ""
+        tokens = len(model.encode(text))
+        assert tuple(found[row["doc_id"]])[1:] == (len(text.encode()), tokens, tokens > 4096)
+    assert any(row.over_limit for row in found.values())
+
+
 def test_quality_verdicts(spark, folder, tables):
     found, kept = result(queries.quality_verdicts, spark, folder), []
     for row in tables["documents"]:

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from uploadpulse.llm import jaccard_join, language_id, license_scan, line_dedup, mixing, piece_transducer, quality_rules, sharding, top_k, url_filter
+from uploadpulse.llm import (conversation_repair, jaccard_join, language_id, license_scan, line_dedup, mixing, piece_transducer, quality_rules, sharding, token_count,
+                             top_k, url_filter, whitening)
 from uploadpulse.llm.common import count_words, cut_lineage, table
 
 #: Rules for parts of hosts; the longest fitting one decides.
@@ -131,3 +132,59 @@ def quality_verdicts(spark: SparkSession, folder: str, labelled_rows: int = 4000
     judged = statistics(docs).withColumns({"base_failed": failed, "rule": quality_rules.verdict(rules)})
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """The whitened components of every vector, as fixed-point numbers of 1/1024: vec_id, component, n, deviation, whitened, explained, identity_error.
+
+    ``deviation`` is the exact squared distance from the mean times n squared; null where it exceeds 64 bits.
+    """
+    usable = whitening.usable_vectors(table(spark, folder, "embeddings"), "embedding")
+    vectors = cut_lineage(usable.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000).alias("x")))
+    fitted = whitening.fit(vectors, "x", components)
+    sums = F.array(*[F.lit(int(total)) for total in fitted.sums]).cast("array<long>")
+
+    def squared(x: Column, total: Column) -> Column:
+        return F.try_multiply(x * fitted.n - total, x * fitted.n - total)
+
+    deviation = F.aggregate(F.zip_with("x", sums, squared), F.lit(0).cast("long"), F.try_add)
+    rows = cut_lineage(vectors.select("vec_id", deviation.alias("deviation"), whitening.transform(F.col("x"), fitted).alias("whitened")))
+    shares = F.array(*[F.lit(float(x / fitted.total_variance)) for x in fitted.variances]).cast("array<double>")
+    error = whitening.identity_error(rows, "whitened")
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults and the cheapest repair of each conversation: conv_id, gaps, blank, duplicate, truncated, illegal, cost, audit, repaired_sha256.
+
+    ``turns`` has conv_id, turn, role and text. ``conversations`` lists the conv_id to report; those without turns have no faults.
+    ``gaps`` counts missing turn numbers and ``illegal`` neighbours whose roles may not follow each other.
+    """
+    marked = cut_lineage(conversation_repair.mark_turns(turns, "conv_id", "turn", "role", "text"))
+    solved, repaired = conversation_repair.repair(marked)
+    initial = F.substring("role", 1, 1)
+    before = F.lag(initial).over(Window.partitionBy("conversation").orderBy("place"))
+    pairs = marked.withColumn("pair", F.concat(before, initial))
+    faults = pairs.groupBy("conversation").agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"),
+        *[F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")],
+        F.count_if(~F.col("pair").isin("su", "ua", "au")).alias("illegal"))
+    hashes = conversation_repair.text_hashes(repaired)
+    report = conversations.select("conv_id").distinct()
+    for part in (faults, solved, hashes):
+        report = report.join(part, F.col("conv_id").eqNullSafe(part["conversation"]), "left").drop("conversation")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return report.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str, model_file: str | None = None, limit: int = 4096) -> DataFrame:
+    """How many tokens every document has: doc_id, n_bytes, n_tokens, over_limit.
+
+    ``model_file`` defaults to a model in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    counted = table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count.count_tokens(F.col("text"), model_file).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
