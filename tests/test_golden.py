@@ -70,7 +70,7 @@ def test_yearly_equals_monthly(spark):
     ev = dedup_events(upload_events(spark))
     fa = attempt_facts(ev)
     monthly = compare.spark_rows(rollups.monthly_rollup(ev, fa))
-    yearly = compare.spark_rows(rollups.yearly_rollup(rollups.monthly_exact(ev, fa)))
+    yearly = compare.spark_rows(rollups.yearly_rollup(rollups.monthly_totals(ev, fa)))
     assert monthly == yearly, compare.differences(monthly, yearly)
 
 

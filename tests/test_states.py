@@ -34,9 +34,9 @@ def test_merged_moments_equal_one_pass(spark):
 def test_compacted_partial_states_equal_rollup(spark, data_dir):
     ev = dedup_events(_events(spark, data_dir))
     fa = attempt_facts(ev)
-    partial = rollups.monthly_states_by(ev.withColumn("_b", day_of_micros("arrived_at")), fa, "_b").drop("_b")
+    partial = rollups.monthly_states(ev.withColumn("_b", day_of_micros("arrived_at")), fa, ["_b"])
     compacted = rollups.finalize_states(rollups.compact_monthly(partial))
-    assert compare.spark_rows(compacted.select(*rollups.ROLLUP_COLUMNS)) == compare.spark_rows(
+    assert compare.spark_rows(compacted) == compare.spark_rows(
         rollups.monthly_rollup(ev, fa))
 
 

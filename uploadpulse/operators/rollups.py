@@ -11,7 +11,7 @@ and the country (NULL country is a group of its own):
   with a failed try.
 
 ``monthly_rollup`` and ``change_log`` count exactly. ``monthly_states`` keeps
-the same values as mergeable states (theta sketches and moments), so rows
+the same values as mergeable states, one row for each number or sketch, so rows
 written batch by batch can be compacted later with ``compact_monthly``.
 """
 
@@ -22,247 +22,130 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uploadpulse.functions import NS_PER_DAY, day_start_ns, floor_div, month_start_ns, shift_time
+from uploadpulse.functions import NS_PER_DAY, NS_PER_SECOND, day_start_ns, month_start_ns, shift_time
+from uploadpulse.operators import additive
 from uploadpulse.operators import aggregates as A
+from uploadpulse.operators.additive import AdditiveTable
 from uploadpulse.operators.events import epoch_ns
+from uploadpulse.operators.item_days import MONTHLY, TIMES, item_days, media_entries, month_entries, time_entries, with_buckets
 from uploadpulse.schemas import CHANGE_LOG_COLUMNS, ROLLUP_COLUMNS
 
 MONTH_KEY = ["month_ts", "company_id", "country"]
 DAY_KEY = ["day_ts", "company_id", "country"]
-MOMENT_COLUMNS = ["attempt_time", "full_time_m"]
 
 
-def _keyed_events(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    return events.select(
-        month_start_ns("ts_ns").alias("month_ts"), "company_id", "country", "item_id",
-        floor_div("ts_ns", NS_PER_DAY).alias("day"), "category_id", "origin", "media", "is_created", *extra)
+def _signed_days(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    return with_buckets(item_days(events, extra)).withColumn("sign", F.lit(1))
 
 
-def fact_pairs(events: DataFrame, facts: DataFrame, by: Sequence[str] = MONTH_KEY,
-               day_match: str = "day", keep: Sequence[str] = ()) -> DataFrame:
-    """Each event paired with every fact of its item dated on the event's UTC day.
+def _media(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    return media_entries(events.withColumns({"month_ts": month_start_ns("ts_ns"), "sign": F.lit(1)}), by)
 
-    An event with no such fact is paired once with attempt 0 and full time 0.
-    Facts are few per item and day (one per seller, country and origin of the
-    item), so the pairing stays close to one row per event. With
-    ``day_match="midnight"`` a fact only matches when it falls exactly on the
-    day's first second, as a date compared with a date-time does.
-    """
-    extra = [c for c in by if c not in MONTH_KEY]
-    keep = [c for c in keep if c != "item_id"]
-    keyed = _keyed_events(events, extra).select(*by, "item_id", "day", *keep)
-    f = facts.select("item_id", F.unix_micros("date_create").alias("_us"), "attempt", "full_time")
-    day_us = 86_400 * 1_000_000
-    f = f.withColumn("day", floor_div("_us", day_us))
-    if day_match == "midnight":
-        f = f.where(F.pmod(F.col("_us"), F.lit(1_000_000 * 86_400)) < F.lit(1_000_000))
-    elif day_match != "day":
-        raise ValueError("day_match must be 'day' or 'midnight'")
-    paired = keyed.join(f.drop("_us"), ["item_id", "day"], "left")
-    return paired.select(*by, "item_id", *keep, F.coalesce("attempt", F.lit(0)).cast("double").alias("attempt"),
-                         F.coalesce("full_time", F.lit(0.0)).alias("full_time"))
-
-
-def _pair_moments(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    return pairs.groupBy(*by).agg(A.moments("attempt").alias("attempt_time"),
-                                  A.moments("full_time").alias("full_time_m"))
-
-
-def _key_entries(keyed: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Events in long form: one row per (group, item, kind, key, amount) for media, categories and origins."""
-    media = F.transform(F.map_entries("media"), lambda e: F.struct(
-        F.lit("m").alias("kind"), e["key"].alias("key"), e["value"].alias("amount")))
-    fixed = F.array(F.struct(F.lit("c").alias("kind"), F.col("category_id").cast("string").alias("key"),
-                             F.lit(None).cast("long").alias("amount")),
-                    F.struct(F.lit("o").alias("kind"), F.col("origin").alias("key"),
-                             F.lit(None).cast("long").alias("amount")))
-    return keyed.select(*by, "item_id", F.explode(F.concat(fixed, media)).alias("e")).select(
-        *by, "item_id", "e.kind", "e.key", "e.amount")
-
-
-def _maps_from_entries(per_key: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per group with the media, categories and origins maps from (group, kind, key, value) rows."""
-    def pick(kind: str, key_type: str):
-        return F.map_from_entries(F.array_sort(F.collect_list(F.when(
-            F.col("kind") == kind, F.struct(F.col("key").cast(key_type).alias("k"), F.col(value).alias("v"))))))
-
-    return per_key.groupBy(*by).agg(pick("m", "string").alias("media"), pick("c", "bigint").alias("categories"),
-                                    pick("o", "string").alias("origins"))
-
-
-def monthly_exact(events: DataFrame, facts: DataFrame, by: Sequence[str] = MONTH_KEY,
-                  first_time: str = "items") -> DataFrame:
-    """Monthly rollup with exact counts and moments structs (the yearly state layout).
-
-    Two aggregation chains and one join: the event-fact pairs give
-    ``first_time`` and both moments; a long form of the events (one row per
-    media type, category and origin) gives all three maps in a single
-    aggregation. ``first_time="items"`` counts distinct created items;
-    ``"flag"`` counts the distinct values of the created flag among created
-    events (0 or 1).
+
+def monthly_totals(events: DataFrame, facts: DataFrame, by: Sequence[str] = MONTH_KEY, first_time: str = "items", day_match: str = "day") -> DataFrame:
+    """Monthly rollup with exact counts, in the additive form of the stored tables.
+
+    Events are first reduced to one row for each item, day and group. ``first_time="items"`` counts
+    distinct created items; ``"flag"`` counts the distinct values of the created flag
+    among created events (0 or 1).
     """
-    by = list(by)
-    if first_time == "items":
-        ft = F.count_distinct(F.when(F.col("is_created"), F.col("item_id")))
-    elif first_time == "flag":
-        ft = F.count_distinct(F.when(F.col("is_created"), F.lit(1)))
-    else:
+    if first_time not in ("items", "flag"):
         raise ValueError("first_time must be 'items' or 'flag'")
-    pairs = fact_pairs(events, facts, by, keep=("item_id", "is_created"))
-    per_group = pairs.groupBy(*by).agg(ft.alias("first_time"), A.moments("attempt").alias("attempt_time"),
-                                       A.moments("full_time").alias("full_time_m"))
-    entries = _key_entries(_keyed_events(events, [c for c in by if c not in MONTH_KEY]), by)
-    per_key = entries.groupBy(*by, "kind", "key").agg(
-        F.when(F.col("kind") == "m", F.sum("amount")).otherwise(F.count_distinct("item_id")).alias("n"))
-    maps = _maps_from_entries(per_key, by, "n")
-    out = A.null_safe_join(per_group, maps, by, "left")
-    return out.select(*by, "first_time", F.coalesce("media", F.create_map().cast("map<string,bigint>")).alias("media"),
-                      F.coalesce("categories", F.create_map().cast("map<bigint,bigint>")).alias("categories"),
-                      F.coalesce("origins", F.create_map().cast("map<string,bigint>")).alias("origins"),
-                      "attempt_time", "full_time_m")
-
-
-def finalize_moments(df: DataFrame, by: Sequence[str], prefix_cols=None) -> DataFrame:
-    """Replace the moments structs with mean and deviation columns."""
-    others = [c for c in df.columns if c not in list(by) + MOMENT_COLUMNS]
-    return df.select(
-        *by, *others,
-        A.moment_mean("attempt_time").alias("attempt_time_mean"),
-        A.moment_stddev("attempt_time").alias("attempt_time_stddev"),
-        A.moment_mean("full_time_m").alias("full_time_mean"),
-        A.moment_stddev("full_time_m").alias("full_time_stddev"),
-    )
+    days = _signed_days(events)
+    entries = time_entries(days, facts, by, day_match).unionByName(month_entries(days, by)).unionByName(_media(events, by))
+    totals = AdditiveTable(tuple(by), MONTHLY.numbers, MONTHLY.maps).add_up(entries)
+    return totals if first_time == "items" else totals.withColumn("first_time", F.least("first_time", F.lit(1)))
+
+
+def _moments() -> list:
+    """Mean and deviation of attempt and full time, in seconds."""
+    columns = []
+    for name, total, unit in (("attempt_time", "attempt", 1), ("full_time", "full_ns", NS_PER_SECOND)):
+        sums = F.col("pairs"), F.col(total)
+        columns += [additive.mean(*sums, unit).alias(f"{name}_mean"), additive.deviation(*sums, F.col(f"{total}_squares"), unit).alias(f"{name}_stddev")]
+    return columns
+
+
+def finalize(totals: DataFrame, by: Sequence[str] = MONTH_KEY) -> DataFrame:
+    """Rollup rows from their additive form."""
+    columns = [c for c in ROLLUP_COLUMNS if c not in MONTH_KEY or c in by]
+    return totals.withColumn("first_time", F.col("first_time").cast("long")).select("*", *_moments()).select(*columns)
 
 
 def monthly_rollup(events: DataFrame, facts: DataFrame, first_time: str = "items") -> DataFrame:
     """Monthly rollup per (month, seller, country), finalized, with exact counts."""
-    return finalize_moments(monthly_exact(events, facts, MONTH_KEY, first_time), MONTH_KEY).select(*ROLLUP_COLUMNS)
+    return finalize(monthly_totals(events, facts, MONTH_KEY, first_time))
 
 
 def monthly_rollup_by_seller(events: DataFrame, facts: DataFrame) -> DataFrame:
     """Monthly rollup per (month, seller), all of a seller's countries blended."""
     by = ["month_ts", "company_id"]
-    cols = [c for c in ROLLUP_COLUMNS if c != "country"]
-    return finalize_moments(monthly_exact(events, facts, by), by).select(*cols)
+    return finalize(monthly_totals(events, facts, by), by)
 
 
-def monthly_states(events: DataFrame, facts: DataFrame) -> DataFrame:
-    """Mergeable monthly state rows: sketches for distinct counts, sums, moments.
+def monthly_states(events: DataFrame, facts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Mergeable monthly states: one row for each number (``amount``) or set of items (``items``, a theta sketch).
 
-    Columns: key, ``first_time`` sketch, ``media`` map, ``categories`` and
-    ``origins`` maps to sketches, ``attempt_time`` and ``full_time_m``
-    moments.
+    ``extra`` columns of the events (for example a batch number) split them into partial rows
+    that are written apart. No row holds more than one sketch, whatever the number of categories.
+    """
+    by = [*MONTH_KEY, *extra]
+    days = _signed_days(events, extra)
+    numbers = (time_entries(days, facts, by).unionByName(_media(events, by))
+               .groupBy(*by, "kind", "name").agg(F.sum("amount").alias("amount")).withColumn("items", F.lit(None).cast("binary")))
+    sets = F.array(F.struct(F.when(F.col("created") > 0, "first_time").alias("kind"), F.lit("").alias("name")),
+                   F.struct(F.lit("categories").alias("kind"), F.col("category_id").cast("string").alias("name")),
+                   F.struct(F.lit("origins").alias("kind"), F.col("origin").alias("name")))
+    sketches = (days.select(*by, "item_id", F.inline(sets)).where("kind is not null").groupBy(*by, "kind", "name")
+                .agg(F.lit(None).cast(additive.WHOLE).alias("amount"), A.sketch("item_id").alias("items")))
+    return numbers.unionByName(sketches)
+
+
+def compact_monthly(states: DataFrame) -> DataFrame:
+    """Collapse partial monthly states into one row for each key and number or set.
+
+    Any grouping or order of the partial rows gives the same result.
     """
-    return monthly_states_by(events, facts)
+    by = [*MONTH_KEY, "kind", "name"]
+    sums = states.where("items is null").groupBy(*by).agg(F.sum("amount").alias("amount")).withColumn("items", F.lit(None).cast("binary"))
+    sets = states.where("items is not null").groupBy(*by).agg(F.lit(None).cast(additive.WHOLE).alias("amount"), A.union_sketches("items").alias("items"))
+    return sums.unionByName(sets)
 
 
-def monthly_states_by(events: DataFrame, facts: DataFrame, *extra: str) -> DataFrame:
-    """Monthly state rows keyed by the month key plus ``extra`` columns of the events
-    (for example a batch number), so that partial rows can be written apart.
+def counted_states(states: DataFrame) -> DataFrame:
+    """Compacted monthly states in additive form, one row for each key, with the sketches' counts."""
+    amount = F.coalesce("amount", A.estimate("items").cast(additive.WHOLE))
+    return MONTHLY.add_up(states.select(*MONTH_KEY, "kind", "name", amount.alias("amount")))
 
-    Same two chains as :func:`monthly_exact`, with theta sketches in place of
-    distinct counts.
-    """
-    by = MONTH_KEY + list(extra)
-    pairs = fact_pairs(events, facts, by, keep=("item_id", "is_created"))
-    per_group = pairs.groupBy(*by).agg(A.sketch("item_id", "is_created").alias("first_time"),
-                                       A.moments("attempt").alias("attempt_time"),
-                                       A.moments("full_time").alias("full_time_m"))
-    entries = _key_entries(_keyed_events(events, list(extra)), by)
-    per_key = entries.groupBy(*by, "kind", "key").agg(
-        F.sum("amount").alias("n"), A.sketch("item_id", F.col("kind") != "m").alias("s"))
 
-    def pick(kind: str, key_type: str, value: str):
-        return F.map_from_entries(F.array_sort(F.collect_list(F.when(
-            F.col("kind") == kind, F.struct(F.col("key").cast(key_type).alias("k"), F.col(value).alias("v"))))))
+def finalize_states(states: DataFrame) -> DataFrame:
+    """Compacted monthly states as rollup rows."""
+    return finalize(counted_states(states))
 
-    maps = per_key.groupBy(*by).agg(pick("m", "string", "n").alias("media"), pick("c", "bigint", "s").alias("categories"),
-                                    pick("o", "string", "s").alias("origins"))
-    out = A.null_safe_join(per_group, maps, by, "left")
-    return out.select(*by, "first_time", F.coalesce("media", F.create_map().cast("map<string,bigint>")).alias("media"),
-                      "categories", "origins", "attempt_time", "full_time_m")
 
+def yearly_rollup(yearly: DataFrame) -> DataFrame:
+    """Yearly rows of any number of partial ones: counts and map values add, moments merge exactly."""
+    return finalize(MONTHLY.merge(yearly))
 
-def _merge_sketch_map(states: DataFrame, by: Sequence[str], col: str) -> DataFrame:
-    entries = states.select(*by, F.explode(col).alias("_k", "_s"))
-    per_key = entries.groupBy(*by, "_k").agg(A.union_sketches("_s").alias("_s"))
-    return A.entries_to_map(per_key, by, "_k", "_s", col)
 
+def seller_yearly_totals(events: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per calendar year and seller: summed monthly counts and media, merged moments."""
+    days = _signed_days(events)
+    created = (days.where("created > 0").select(*MONTH_KEY, "item_id").distinct()
+               .select(*MONTH_KEY, F.inline(F.array(additive.number("first_time", F.lit(1))))))
+    entries = time_entries(days, facts, MONTH_KEY).unionByName(_media(events, MONTH_KEY)).unionByName(created)
+    year = F.year(F.date_from_unix_date(F.call_function("div", F.col("month_ts"), F.lit(NS_PER_DAY)).cast("int")))
+    by = ("year", "company_id")
+    totals = AdditiveTable(by, (*TIMES, "first_time"), {"media": "string"}).add_up(entries.withColumn("year", year))
+    return totals.select(*by, F.col("first_time").cast("long").alias("first_time"), "media", *_moments())
 
-def compact_monthly(states: DataFrame, by: Sequence[str] = MONTH_KEY) -> DataFrame:
-    """Collapse partial monthly state rows into one state row per key.
 
-    Any grouping or order of the partial rows gives the same result: sketch
-    unions, map sums and moment merges are all associative and commutative.
-    """
-    by = list(by)
-    firsts = states.groupBy(*by).agg(A.union_sketches("first_time").alias("first_time"))
-    media = A.sum_map(states, by, "media")
-    categories = _merge_sketch_map(states, by, "categories")
-    origins = _merge_sketch_map(states, by, "origins")
-    mom = A.merge_moments(states.select(*by, *MOMENT_COLUMNS), by, MOMENT_COLUMNS)
-    out = firsts
-    for part in (media, categories, origins, mom):
-        out = A.null_safe_join(out, part, by, "left")
-    return out.select(*by, "first_time", F.coalesce("media", F.create_map()).alias("media"),
-                      F.coalesce("categories", F.create_map()).alias("categories"),
-                      F.coalesce("origins", F.create_map()).alias("origins"), *MOMENT_COLUMNS)
-
-
-def finalize_states(states: DataFrame, by: Sequence[str] = MONTH_KEY) -> DataFrame:
-    """Monthly state rows to values: sketch estimates, means and deviations."""
-    def est(c):
-        return F.coalesce(F.theta_sketch_estimate(c), F.lit(0)).cast("long")
-
-    counted = states.select(
-        *by, A.estimate("first_time").alias("first_time"), "media",
-        F.transform_values("categories", lambda k, v: est(v)).alias("categories"),
-        F.transform_values("origins", lambda k, v: est(v)).alias("origins"),
-        *MOMENT_COLUMNS)
-    return finalize_moments(counted, by)
-
-
-def yearly_states(monthly: DataFrame) -> DataFrame:
-    """Yearly rows from compacted, finalized-count monthly rows (``monthly_exact`` layout)."""
-    return monthly.select(*MONTH_KEY, "first_time", "media", "categories", "origins", *MOMENT_COLUMNS)
-
-
-def _sum_count_map(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
-    return A.sum_map(df, by, col)
-
-
-def merge_yearly(yearly: DataFrame, by: Sequence[str] = MONTH_KEY) -> DataFrame:
-    """Merge yearly rows per key: counts and map values add, moments merge exactly."""
-    by = list(by)
-    firsts = yearly.groupBy(*by).agg(F.sum("first_time").alias("first_time"))
-    media = A.sum_map(yearly, by, "media")
-    categories = _sum_count_map(yearly, by, "categories")
-    origins = _sum_count_map(yearly, by, "origins")
-    mom = A.merge_moments(yearly.select(*by, *MOMENT_COLUMNS), by, MOMENT_COLUMNS)
-    out = firsts
-    for part in (media, categories, origins, mom):
-        out = A.null_safe_join(out, part, by)
-    return out
-
-
-def yearly_rollup(monthly: DataFrame) -> DataFrame:
-    """The yearly rollup, finalized: equal to the monthly values it was built from."""
-    return finalize_moments(merge_yearly(yearly_states(monthly)), MONTH_KEY).select(*ROLLUP_COLUMNS)
-
-
-def seller_yearly_totals(yearly: DataFrame) -> DataFrame:
-    """Per calendar year and seller: summed counts and media, merged moments."""
-    with_year = yearly.withColumn(
-        "year", F.year(F.date_from_unix_date(F.call_function("div", F.col("month_ts"), F.lit(NS_PER_DAY))
-                                             .cast("int"))))
-    by = ["year", "company_id"]
-    firsts = with_year.groupBy(*by).agg(F.sum("first_time").alias("first_time"))
-    media = A.sum_map(with_year, by, "media")
-    mom = A.merge_moments(with_year.select(*by, *MOMENT_COLUMNS), by, MOMENT_COLUMNS)
-    out = firsts.join(media, by).join(mom, by)
-    return finalize_moments(out, by).select(
-        "year", "company_id", "first_time", "media", "attempt_time_mean", "attempt_time_stddev",
-        "full_time_mean", "full_time_stddev")
+def monthly_latency_by_country(events: DataFrame, facts: DataFrame) -> DataFrame:
+    """Monthly attempt and full-time moments per country, over all sellers' pairs."""
+    by = ("month_ts", "country")
+    totals = AdditiveTable(by, TIMES).add_up(time_entries(_signed_days(events), facts, by))
+    moments = totals.select(*by, F.col("pairs").cast("long").alias("pairs"), *_moments())
+    return moments.withColumnsRenamed({"attempt_time_mean": "attempt_mean", "attempt_time_stddev": "attempt_stddev"})
 
 
 def item_flags(events: DataFrame) -> DataFrame:
@@ -307,15 +190,6 @@ def daily_origin_outcomes(events: DataFrame) -> DataFrame:
         F.count_if("tried").alias("tried_items"))
 
 
-def monthly_latency_by_country(events: DataFrame, facts: DataFrame) -> DataFrame:
-    """Monthly attempt and full-time moments per country, over all sellers' pairs."""
-    pairs = fact_pairs(events, facts, ["month_ts", "country"])
-    return pairs.groupBy("month_ts", "country").agg(
-        F.count("*").alias("pairs"),
-        F.avg("attempt").alias("attempt_mean"), F.stddev_pop("attempt").alias("attempt_stddev"),
-        F.avg("full_time").alias("full_time_mean"), F.stddev_pop("full_time").alias("full_time_stddev"))
-
-
 def monthly_items_by_category(events: DataFrame) -> DataFrame:
     """Distinct items per month and category over all sellers."""
     return events.groupBy(month_start_ns("ts_ns").alias("month_ts"), "category_id").agg(

@@ -174,22 +174,22 @@ def merge_facts_batch(spark: SparkSession, facts_path: str, history_path: str, b
 
 def attempt_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Each item's tries numbered from 1, restarting after each creation."""
-    return attempts.attempt_number(events(spark, root))
+    return attempts.attempt_number(events(spark, root, ["item_id", "ts_ns", "is_created"]))
 
 
 def tries_to_create_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Created events per attempt number, with their share."""
-    return attempts.tries_to_create(attempts.attempt_number(events(spark, root)))
+    return attempts.tries_to_create(attempts.attempt_number(events(spark, root, ["item_id", "ts_ns", "is_created"])))
 
 
 def item_try_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per item: tries, creations, first and last try, first creation, sellers."""
-    return attempts.item_try_summary(events(spark, root))
+    return attempts.item_try_summary(events(spark, root, ["item_id", "ts_ns", "is_created", "company_id"]))
 
 
 def never_created_items(spark: SparkSession, root: str) -> DataFrame:
     """Items tried but never created."""
-    return attempts.never_created(attempts.item_try_summary(events(spark, root)))
+    return attempts.never_created(attempts.item_try_summary(events(spark, root, ["item_id", "ts_ns", "is_created", "company_id"])))
 
 
 def clock_skew_report(spark: SparkSession, root: str) -> DataFrame:
@@ -218,10 +218,9 @@ def build_yearly_rollup(spark: SparkSession, root: str) -> DataFrame:
     ev = landed_events(spark, root)
     fa = attempt_facts(ev)
     out = new_run_dir(spark, "yearly")
-    yearly = rollups.yearly_states(rollups.monthly_exact(ev, fa))
+    yearly = rollups.monthly_totals(ev, fa)
     jobs.write_yearly(yearly, out)
-    stored = spark.read.schema(yearly.schema).parquet(out)
-    return rollups.finalize_moments(rollups.merge_yearly(stored), rollups.MONTH_KEY).select(*schemas.ROLLUP_COLUMNS)
+    return rollups.yearly_rollup(spark.read.schema(yearly.schema).parquet(out))
 
 
 def build_change_log(spark: SparkSession, root: str) -> DataFrame:
@@ -238,10 +237,11 @@ def compact_monthly_states(spark: SparkSession, root: str) -> DataFrame:
     fa = attempt_facts(ev)
     out = new_run_dir(spark, "monthly_partials")
     by_day = ev.withColumn("_batch", day_of_micros("arrived_at"))
-    partial = rollups.monthly_states_by(by_day, fa, "_batch")
-    jobs.write_monthly_states(partial, out)
-    stored = spark.read.schema(partial.schema).parquet(out).drop("_batch")
-    return rollups.finalize_states(rollups.compact_monthly(stored)).select(*schemas.ROLLUP_COLUMNS)
+    partial = rollups.monthly_states(by_day, fa, ["_batch"])
+    jobs.write_monthly_states(partial, f"{out}/partial")
+    compacted = rollups.compact_monthly(spark.read.schema(partial.schema).parquet(f"{out}/partial"))
+    jobs.write_monthly_states(compacted, f"{out}/monthly")
+    return rollups.finalize_states(spark.read.schema(compacted.schema).parquet(f"{out}/monthly"))
 
 
 def monthly_rollup_by_seller(spark: SparkSession, root: str) -> DataFrame:
@@ -278,7 +278,7 @@ def expire_rollup_rows(spark: SparkSession, root: str, as_of: str = "2026-02-15
     ev = landed_events(spark, root)
     fa = attempt_facts(ev)
     monthly = rollups.monthly_rollup(ev, fa)
-    yearly = rollups.yearly_rollup(rollups.monthly_exact(ev, fa))
+    yearly = rollups.monthly_totals(ev, fa)
     return rollups.expire_rollups(monthly, yearly, as_of)
 
 
@@ -301,8 +301,7 @@ def monthly_latency_by_country(spark: SparkSession, root: str) -> DataFrame:
 def seller_yearly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar year and seller, totals from the yearly rollup."""
     ev = landed_events(spark, root)
-    fa = attempt_facts(ev)
-    return rollups.seller_yearly_totals(rollups.yearly_states(rollups.monthly_exact(ev, fa)))
+    return rollups.seller_yearly_totals(ev, attempt_facts(ev))
 
 
 # Gauges -------------------------------------------------------------------
@@ -482,9 +481,9 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 def unpack_event_payload(spark: SparkSession, root: str) -> DataFrame:
     """The JSON payload of each event as note, seller, country and file list."""
-    return payload.unpack_payload(events(spark, root))
+    return payload.unpack_payload(events(spark, root, ["item_id", "ts_ns", "data"]))
 
 
 def url_counts_from_payload(spark: SparkSession, root: str) -> DataFrame:
     """URL counts rebuilt from the payload and checked against the stored map."""
-    return payload.url_counts_from_payload(events(spark, root))
+    return payload.url_counts_from_payload(events(spark, root, ["item_id", "ts_ns", "data", "url_by_media"]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -16,14 +18,18 @@ def raw_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "upload_events")
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    """The deduplicated upload events."""
-    return dedup_events(raw_events(spark, root))
+def events(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The deduplicated upload events, or the ``columns`` of them that are needed."""
+    return dedup_events(raw_events(spark, root), columns)
+
+
+#: What attempt facts read of an event.
+FACT_INPUT = ["item_id", "ts_ns", "company_id", "country", "origin", "up_ts", "is_created"]
 
 
 def facts(spark: SparkSession, root: str, policy: str = "ever") -> DataFrame:
     """Attempt facts over the whole deduplicated table."""
-    return attempt_facts(events(spark, root), policy)
+    return attempt_facts(events(spark, root, FACT_INPUT), policy)
 
 
 #: What rollups, facts and layout reports read of an event; its payload and ids stay behind.
@@ -44,7 +50,7 @@ def landed_events(spark: SparkSession, root: str) -> DataFrame:
     from uploadpulse.sources.tables import write_table
 
     path = new_run_dir(spark, "events")
-    write_table(events(spark, root).select(*LANDED_COLUMNS).withColumn("month", partition_key("ts_ns", "month")), path, ["month"],
+    write_table(events(spark, root, LANDED_COLUMNS).withColumn("month", partition_key("ts_ns", "month")), path, ["month"],
                 ["item_id", "ts_ns"])
     stored = T.StructType([schemas.UPLOAD_EVENTS[c] for c in LANDED_COLUMNS] + [T.StructField("month", T.IntegerType())])
     return spark.read.schema(stored).parquet(path).select(*LANDED_COLUMNS)

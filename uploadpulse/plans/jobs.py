@@ -75,20 +75,20 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 def write_monthly_states(states: DataFrame, path: str) -> None:
     """Write monthly state rows partitioned by month start."""
-    write_table(states, path, ["month_ts"], ["company_id", "country"])
+    replace_table(states, path, "month_ts", ["company_id", "country", "kind"])
 
 
 def write_yearly(yearly: DataFrame, path: str) -> None:
-    write_table(yearly, path, ["month_ts"], ["company_id", "country"])
+    replace_table(yearly, path, "month_ts", ["company_id", "country"])
 
 
 def write_change_log(log: DataFrame, path: str) -> None:
     """Write the change log partitioned by the month of its day."""
-    write_table(log.withColumn("month", _month_of_ns("day_ts")), path, ["month"], ["day_ts", "company_id", "country"])
+    replace_table(log.withColumn("month", _month_of_ns("day_ts")), path, "month", ["day_ts", "company_id", "country"])
 
 
 def write_item_stats(stats: DataFrame, path: str) -> None:
-    write_table(stats, path, ["id_range"], ["item_id"])
+    replace_table(stats, path, "id_range", ["item_id"])
 
 
 def derive_tables(events: DataFrame, facts: DataFrame, root: str) -> dict[str, str]:
@@ -96,7 +96,7 @@ def derive_tables(events: DataFrame, facts: DataFrame, root: str) -> dict[str, s
     paths = {n: f"{root}/{n}" for n in ("attempt_facts", "monthly", "yearly", "change_log")}
     write_facts(facts, paths["attempt_facts"])
     write_monthly_states(rollups.monthly_states(events, facts), paths["monthly"])
-    write_yearly(rollups.yearly_states(rollups.monthly_exact(events, facts)), paths["yearly"])
+    write_yearly(rollups.monthly_totals(events, facts), paths["yearly"])
     write_change_log(rollups.change_log(events), paths["change_log"])
     return paths
 
