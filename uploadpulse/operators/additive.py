@@ -48,8 +48,8 @@ class AdditiveTable:
         numbers = F.array(*[number(name, F.col(name)) for name in self.numbers])
         return rows.select(*self.key, F.inline(F.concat(numbers, *map(of_map, self.maps))))
 
-    def add_up(self, entries: DataFrame) -> DataFrame:
-        """One row for each key from rows of :meth:`entries`.
+    def add_up(self, entries: DataFrame, changes: bool = False) -> DataFrame:
+        """One row for each key from rows of :meth:`entries`; with ``changes``, also where the first number stays as it was.
 
         The first sum runs before the shuffle and per number, so no key's rows meet in one task;
         the second only gathers a key's distinct numbers.
@@ -61,7 +61,8 @@ class AdditiveTable:
             return F.map_from_entries(F.array_sort(F.collect_list(pairs))).alias(name)
 
         numbers = [F.coalesce(F.max(F.when(F.col("kind") == name, F.col("amount"))), F.lit(0).cast(WHOLE)).alias(name) for name in self.numbers]
-        return sums.groupBy(*self.key).agg(*numbers, *[gathered(*item) for item in self.maps.items()]).where(F.col(self.numbers[0]) != 0)
+        rows = sums.groupBy(*self.key).agg(*numbers, *[gathered(*item) for item in self.maps.items()])
+        return rows if changes else rows.where(F.col(self.numbers[0]) != 0)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """One row for each key from any number of rows."""

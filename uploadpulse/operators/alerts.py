@@ -178,3 +178,28 @@ def alerts_on_series(series: DataFrame, rules: DataFrame, origin, step_seconds:
         F.min("value").alias("value")).where("ok").select("rule", "tick", "value", "hold_seconds")
     out = runs(p.unionByName(s), ["rule"], origin, step_seconds, F.col("hold_seconds"))
     return out.join(r.select("rule", "severity"), "rule").select("rule", "tick", "state", "value", "severity")
+
+
+def alert_incidents(states: DataFrame, rules: DataFrame, step_seconds: int = 15) -> DataFrame:
+    """Overlapping or adjoining firing alerts of all series merged into incidents per component.
+
+    Each run of an alert fires from one tick to its last. Where runs start and end is
+    counted per component and tick; a running sum tells how many fire, and an incident lasts
+    until none does. Only these changes are ordered, not every tick of every alert.
+    """
+    alert = ["rule", "instance", "segment"]
+    fired = alert_episodes(states).join(rules.select("rule", "component"), "rule").select(
+        *alert, "component", "severity", F.unix_seconds("fired_at").alias("start"), (F.unix_seconds("last_tick") + step_seconds).alias("end"))
+    changes = fired.select("component", F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                                                         F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))))
+    in_order = Window.partitionBy("component").orderBy("at")
+    open_alerts = changes.groupBy("component", "at").agg(F.sum("change").alias("change")).withColumn("firing", F.sum("change").over(in_order))
+    begins = (F.col("firing") > 0) & (F.coalesce(F.lag("firing").over(in_order), F.lit(0)) == 0)
+    numbered = open_alerts.withColumn("incident", F.sum(begins.cast("int")).over(in_order))
+    spans = numbered.groupBy("component", "incident").agg(F.min("at").alias("start"), F.max("at").alias("end"), F.max("firing").alias("peak_alerts"))
+    members = fired.join(numbered.select("component", F.col("at").alias("start"), "incident"), ["component", "start"]).groupBy("component", "incident").agg(
+        F.array_sort(F.collect_set("rule")).alias("rules"), F.bool_or(F.col("severity") == "critical").alias("critical"),
+        F.size(F.collect_set(F.struct(*alert))).cast("long").alias("alerts"))
+    return spans.join(members, ["component", "incident"]).select(
+        "component", F.timestamp_seconds("start").alias("started_at"), F.timestamp_seconds(F.col("end") - step_seconds).alias("ended_at"),
+        "rules", "critical", "alerts", "peak_alerts")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from uploadpulse import schemas
 
 EVENT_KEY = ["item_id", "ts_ns"]
+#: Of several versions of an event, the one that is largest in these columns counts.
+VERSION_ORDER = ["arrived_at", "up_ts", "is_created", "request_id", "company_id", "country", "origin"]
 
 
 def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -34,5 +36,4 @@ def dedup_events(events: DataFrame, columns: Sequence[str] | None = None) -> Dat
     repeats therefore count once, and a rewrite replaces the version it rewrites. ``columns``
     names those that are needed (all by default).
     """
-    return latest_by_key(events, EVENT_KEY, ["arrived_at", "up_ts", "is_created", "request_id", "company_id", "country", "origin"],
-                         columns or schemas.UPLOAD_COLUMNS)
+    return latest_by_key(events, EVENT_KEY, VERSION_ORDER, columns or schemas.UPLOAD_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +31,16 @@ def utc_datetime(t: dt.datetime | str) -> dt.datetime:
     return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
 
 
-def attribute_rows(events: DataFrame) -> DataFrame:
-    """The attribute columns of each event, with ``ts_ns`` as ``ts``."""
-    return events.select(F.col("ts_ns").alias("ts"), *ATTRIBUTE_COLUMNS[1:])
+def attribute_rows(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The attribute columns of each event, with ``ts_ns`` as ``ts``, and the columns to ``keep``."""
+    return events.select(F.col("ts_ns").alias("ts"), *ATTRIBUTE_COLUMNS[1:], *keep)
 
 
-def status_rows(events: DataFrame) -> DataFrame:
-    """The status columns of each event: ``is_created`` and ``up_ts`` (0 when missing)."""
+def status_rows(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The status columns of each event: ``is_created`` and ``up_ts`` (0 when missing), and the columns to ``keep``."""
     return events.select(F.col("ts_ns").alias("ts"), "item_id",
                          F.coalesce(F.col("is_created").cast("boolean"), F.lit(False)).alias("is_created"),
-                         F.coalesce(F.col("up_ts"), F.lit(0)).cast("long").alias("up_ts"))
+                         F.coalesce(F.col("up_ts"), F.lit(0)).cast("long").alias("up_ts"), *keep)
 
 
 def since_day_start(df: DataFrame, as_of, ts_col: str = "ts_ns") -> DataFrame:

@@ -19,7 +19,7 @@ def unpack_payload(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     that is missing, null or of another type gives NULL. Text is kept as
     written, with JSON escapes decoded. ``keep`` names extra columns to carry.
     """
-    staged = once(events.select("item_id", "ts_ns", *keep, "data"), json_object(F.col("data")).alias("_o"))
+    staged = once(events.select("item_id", "ts_ns", *dict.fromkeys((*keep, "data"))), json_object(F.col("data")).alias("_o"))
 
     def typed(name: str, type_name: str, sql_type: str) -> Column:
         v = _field(F.col("_o"), name)
@@ -44,6 +44,14 @@ def url_key(url: Column) -> Column:
     return F.concat(F.substring_index(url, ".", -1), F.lit(":"), url)
 
 
+def url_of_key(key: Column) -> Column:
+    """The URL that :func:`url_key` makes a key of; NULL for a text that no URL gives."""
+    dotted = F.substring(key, F.length(F.substring_index(key, ".", -1)) + 2, F.length(key))
+    undotted = F.substring(key, F.call_function("div", F.length(key), F.lit(2)).cast("int") + 2, F.length(key))
+    url = F.when(F.contains(key, F.lit(".")), dotted).otherwise(undotted)
+    return F.when(url_key(url) == key, url)
+
+
 def url_counts(urls: Column) -> Column:
     """A map from each URL's key to the number of times the URL occurs in the list."""
     keys = F.transform(F.filter(F.coalesce(urls, F.array().cast("array<string>")), lambda u: u.isNotNull()),
@@ -77,3 +85,41 @@ def event_payload(info: Column, company_id: Column, country: Column, urls: Colum
     return F.to_json(F.struct(info.alias("info"), company_id.alias("company_id"),
                               country.alias("production_country"), urls.alias("media_files")),
                      {"ignoreNullFields": "false"})
+
+
+PAYLOAD_FIELDS = ["company_id", "info", "media_files", "production_country"]
+
+
+def repair_payloads(events: DataFrame) -> DataFrame:
+    """Every event's payload packed again: item_id, ts_ns, info, media_files, data, repaired.
+
+    A missing note becomes empty text. A missing file list is rebuilt from the stored URL counts, in
+    binary order. Seller and country are those of the event. ``repaired`` is false where the stored payload
+    already is an object of exactly these four fields with equal values.
+    """
+    unpacked = unpack_payload(events, keep=("company_id", "country", "url_by_media", "data"))
+    counted = F.transform(F.map_entries("url_by_media"), lambda e: F.array_repeat(url_of_key(e["key"]), F.greatest(e["value"], F.lit(0)).cast("int")))
+    rebuilt = F.array_sort(F.filter(F.flatten(counted), lambda url: url.isNotNull()))
+    files = F.coalesce("media_files", rebuilt, F.array().cast("array<string>"))
+    packed = once(unpacked, F.coalesce("info", F.lit("")).alias("_info"), files.alias("_files"))
+    no_country = F.get_json_object("data", "$.production_country").isNull() & F.col("production_country").isNull()
+    same = (F.col("payload_ok") & (F.array_sort(F.json_object_keys("data")) == F.array(*map(F.lit, PAYLOAD_FIELDS)))
+            & F.col("info").isNotNull() & F.col("media_files").isNotNull() & F.col("payload_company_id").eqNullSafe(F.col("company_id"))
+            & F.when(F.col("country").isNull(), no_country).otherwise(F.col("production_country").eqNullSafe(F.col("country"))))
+    data = event_payload(F.col("_info"), F.col("company_id"), F.col("country"), F.col("_files"))
+    return packed.select("item_id", "ts_ns", F.col("_info").alias("info"), F.col("_files").alias("media_files"), data.alias("data"),
+                         (~F.coalesce(same, F.lit(False))).alias("repaired"))
+
+
+def media_hosts(events: DataFrame) -> DataFrame:
+    """Per media host, its linked files and the outcomes of the events that link them.
+
+    The host is the text after the first ``://`` up to the next ``/``, ``?`` or ``#``, A to Z in lower case; NULL without one.
+    """
+    files = unpack_payload(events, keep=("is_created",)).select("item_id", "ts_ns", "is_created", F.explode("media_files").alias("url"))
+    found = F.translate(F.regexp_extract("url", r"^(?s:.*?)://([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    per_event = (files.withColumn("host", F.when(found != "", found)).groupBy("host", "item_id", "ts_ns")
+                 .agg(F.count("*").alias("files"), F.bool_or("is_created").alias("created")))
+    per_item = per_event.groupBy("host", "item_id").agg(F.sum("files").alias("files"), F.count("*").alias("events"), F.count_if("created").alias("created"))
+    return per_item.groupBy("host").agg(F.sum("files").alias("files"), F.sum("events").alias("events"), F.count("*").alias("items"),
+                                        F.sum("created").alias("created_events")).withColumn("created_share", F.col("created_events") / F.col("events"))

@@ -21,7 +21,7 @@ from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.events import epoch_ns, utc_datetime
 from uploadpulse.operators.facts import attempt_facts, facts_of_window, upsert_facts
 from uploadpulse.plans import jobs
-from uploadpulse.plans.common import events, facts, landed_events, raw_events
+from uploadpulse.plans.common import FACT_INPUT, events, facts, landed_events, raw_events
 from uploadpulse.session import new_run_dir
 from uploadpulse.sources import messages as msg
 from uploadpulse.sources.tables import preview, read_table
@@ -203,6 +203,25 @@ def preview_attempt_facts(spark: SparkSession, root: str) -> DataFrame:
                                         F.col("origin")], 10)
 
 
+def upload_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """One fact per item and upload cycle, so that an item uploaded again has its own outcome and time to creation."""
+    return _cycles(spark, root).drop("created_up_ts")
+
+
+def _cycles(spark: SparkSession, root: str) -> DataFrame:
+    return attempts.upload_cycles(events(spark, root, FACT_INPUT))
+
+
+def creation_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 95th and 99th percentile of the time to creation per day and origin."""
+    return attempts.creation_time_percentiles(_cycles(spark, root))
+
+
+def upload_survival_curve(spark: SparkSession, root: str, as_of: str = "2026-03-10 00:00:00") -> DataFrame:
+    """Share of uploads still not created after each second, per origin, open uploads included."""
+    return attempts.survival_curve(_cycles(spark, root), as_of)
+
+
 # Rollups ------------------------------------------------------------------
 
 def build_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -250,38 +269,6 @@ def monthly_rollup_by_seller(spark: SparkSession, root: str) -> DataFrame:
     return rollups.monthly_rollup_by_seller(ev, attempt_facts(ev))
 
 
-def restate_rollups_after_late_rows(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
-    """The change log of the rows landed before ``cutoff``, restated after the later rows arrive.
-
-    The derived tables are seeded from the early rows; the late rows then
-    change only the groups of the items they touch (signed deltas of those
-    items' old and new event sets), for the monthly and yearly rollups and
-    the change log alike.
-    """
-    from uploadpulse.streaming.incremental import DerivedStore
-    from uploadpulse.streaming.rollups import restate_change_log, seed_store
-
-    raw = raw_events(spark, root)
-    t = F.lit(utc_datetime(cutoff))
-    early = raw.where(F.col("arrived_at") < t)
-    late = raw.where(F.col("arrived_at") >= t)
-    out = new_run_dir(spark, "restate")
-    history_path = f"{out}/history"
-    dedup_events(early).write.parquet(history_path)
-    store = DerivedStore(f"{out}/derived")
-    seed_store(spark, store, spark.read.schema(schemas.UPLOAD_EVENTS).parquet(history_path))
-    return restate_change_log(spark, store.root, history_path, late)
-
-
-def expire_rollup_rows(spark: SparkSession, root: str, as_of: str = "2026-02-15 00:00:00") -> DataFrame:
-    """Monthly and yearly keys still within retention at ``as_of``."""
-    ev = landed_events(spark, root)
-    fa = attempt_facts(ev)
-    monthly = rollups.monthly_rollup(ev, fa)
-    yearly = rollups.monthly_totals(ev, fa)
-    return rollups.expire_rollups(monthly, yearly, as_of)
-
-
 def monthly_items_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Distinct items per month and category."""
     return rollups.monthly_items_by_category(raw_events(spark, root))
@@ -401,6 +388,12 @@ def alert_episodes(spark: SparkSession, root: str, start: str = EVAL_START, end:
     return alerts.alert_episodes(alerts.alert_states(resampled, read_table(spark, root, "alert_rules"), start))
 
 
+def alert_incidents(spark: SparkSession, root: str, start: str = EVAL_START, end: str = EVAL_END) -> DataFrame:
+    """Overlapping firing alerts of all exporters merged into incidents per component."""
+    resampled, rules = gauges.resample_gauges(read_table(spark, root, "gauge_samples"), start, end), read_table(spark, root, "alert_rules")
+    return alerts.alert_incidents(alerts.alert_states(resampled, rules, start), rules)
+
+
 def _rule(name: str):
     for r in DEFAULT_RULES:
         if r[0] == name:
@@ -487,3 +480,13 @@ def unpack_event_payload(spark: SparkSession, root: str) -> DataFrame:
 def url_counts_from_payload(spark: SparkSession, root: str) -> DataFrame:
     """URL counts rebuilt from the payload and checked against the stored map."""
     return payload.url_counts_from_payload(events(spark, root, ["item_id", "ts_ns", "data", "url_by_media"]))
+
+
+def repair_event_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's note, seller, country and media files packed again, broken and incomplete payloads repaired."""
+    return payload.repair_payloads(events(spark, root, ["item_id", "ts_ns", "company_id", "country", "url_by_media", "data"]))
+
+
+def media_host_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per media host: linked files, upload events and how many of them created their item."""
+    return payload.media_hosts(events(spark, root, ["item_id", "ts_ns", "is_created", "data"]))

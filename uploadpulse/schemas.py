@@ -81,8 +81,12 @@ ALERT_RULES = T.StructType([
     T.StructField("segments", T.ArrayType(T.StringType())),
 ])
 
+LEGACY_MESSAGES = T.StructType([T.StructField(f.name, T.LongType() if f.name == "partition" else f.dataType) for f in EVENT_MESSAGES.fields])
+
 TABLES = {
     "upload_events": UPLOAD_EVENTS,
+    "event_corrections": UPLOAD_EVENTS,
+    "legacy_messages": LEGACY_MESSAGES,
     "event_messages": EVENT_MESSAGES,
     "consumer_status": CONSUMER_STATUS,
     "item_stat_writes": ITEM_STAT_WRITES,

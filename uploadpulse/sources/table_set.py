@@ -55,6 +55,10 @@ class Storage:
         if not self._files.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def set_time(self, path: str, seconds: int) -> None:
+        """Sets when a file was last changed, in epoch seconds."""
+        self._files.setTimes(self._path(path), seconds * 1000, -1)
+
     def remove(self, path: str) -> None:
         self._files.delete(self._path(path), True)
 

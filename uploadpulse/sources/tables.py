@@ -56,16 +56,21 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: Iterab
         spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
-def partition_values(spark: SparkSession, path: str, column: str, schema: StructType) -> set:
-    """Values of the partition column that have rows; none if the table does not exist yet."""
+def stored_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows stored under a path; none if nothing was written there yet."""
     try:
-        return {row[0] for row in spark.read.schema(schema).parquet(path).select(column).distinct().collect()}
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            return set()
+            return spark.createDataFrame([], schema)
         raise
 
 
+def partition_values(spark: SparkSession, path: str, column: str, schema: StructType) -> set:
+    """Values of the partition column that have rows; none if the table does not exist yet."""
+    return {row[0] for row in stored_or_empty(spark, path, schema).select(column).distinct().collect()}
+
+
 def replace_table(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str] = ()) -> None:
     """Write a whole table, clearing partitions of an earlier write that have no rows any more."""
     spark, rest = df.sparkSession, StructType([f for f in df.schema if f.name != partition_by])

@@ -19,34 +19,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from uploadpulse import schemas
 from uploadpulse.operators.alerts import alert_states
 from uploadpulse.operators.events import epoch_ns
 from uploadpulse.operators.gauges import resample_gauges
-from uploadpulse.streaming.incremental import write_delta
+from uploadpulse.streaming.deltas import read_deltas, write_delta
 
 SERIES = ["rule", "instance", "segment"]
 STATE_COLUMNS = ["rule", "instance", "segment", "tick", "state", "value", "severity", "summary"]
 
+STATES = "rule string, instance string, segment string, tick timestamp, state string, value double, severity string, summary string, run_start timestamp"
+CARRIED = "rule string, instance string, segment string, last_tick timestamp, run_start timestamp"
+PROGRESS = "decided_us long"
+
 
 def _iso(us: int) -> str:
     return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=us)).isoformat(sep=" ")
 
 
-def _read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
 def _decided(spark: SparkSession, root: str, below: int, first_tick_us: int, step_us: int) -> int:
-    prog = _read_or_none(spark, f"{root}/progress")
-    if prog is None:
-        return first_tick_us - step_us
-    got = prog.where(F.col("version") < below).agg(F.max("decided_us")).collect()[0][0]
-    return first_tick_us - step_us if got is None else got
+    progress = read_deltas(spark, f"{root}/progress", PROGRESS).where(F.col("version") < below)
+    decided = progress.agg(F.max("decided_us")).collect()[0][0]
+    return first_tick_us - step_us if decided is None else decided
 
 
 def evaluate_range(spark: SparkSession, root: str, rules: DataFrame, samples: DataFrame, lo_us: int, hi_us: int,
@@ -58,10 +52,9 @@ def evaluate_range(spark: SparkSession, root: str, rules: DataFrame, samples: Da
     resampled = resample_gauges(window, origin, _iso(hi_us), step_seconds, lookback_seconds).where(
         F.unix_micros("tick") > F.lit(lo_us))
     states = alert_states(resampled, rules, origin, step_seconds)
-    carry = _read_or_none(spark, f"{root}/carry")
-    if carry is not None:
-        carry = carry.where(F.col("version") < version)
-        latest = carry.agg(F.max("version")).collect()[0][0]
+    carry = read_deltas(spark, f"{root}/carry", CARRIED).where(F.col("version") < version)
+    latest = carry.agg(F.max("version")).collect()[0][0]
+    if latest is not None:
         carry = carry.where(F.col("version") == latest).where(F.unix_micros("last_tick") == F.lit(lo_us)).select(
             *SERIES, F.col("run_start").alias("_carried"))
         first = states.groupBy(*SERIES).agg(F.min("run_start").alias("_first"))
@@ -105,7 +98,7 @@ def evaluate_stream(samples: DataFrame, rules: DataFrame, root: str, checkpoint:
         if hi <= lo:
             write_delta(spark.range(1).select(F.lit(lo).alias("decided_us")), f"{root}/progress", batch_id)
             return
-        stored = spark.read.parquet(f"{root}/samples").where(F.col("version") <= batch_id).drop("version")
+        stored = read_deltas(spark, f"{root}/samples", schemas.GAUGE_SAMPLES).where(F.col("version") <= batch_id).drop("version")
         evaluate_range(spark, root, rules, stored, lo, hi, start, step_seconds, lookback_seconds, batch_id)
 
     return (samples.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -117,15 +110,15 @@ def flush(spark: SparkSession, root: str, rules: DataFrame, start: str, end: str
     """Decide the remaining ticks up to ``end`` once no further samples will arrive."""
     first_us, end_us = epoch_ns(start) // 1000, epoch_ns(end) // 1000
     step_us = step_seconds * 1_000_000
-    prog = _read_or_none(spark, f"{root}/progress")
-    version = 1 + (prog.agg(F.max("version")).collect()[0][0] if prog is not None else -1)
+    newest = read_deltas(spark, f"{root}/progress", PROGRESS).agg(F.max("version")).collect()[0][0]
+    version = 0 if newest is None else newest + 1
     lo = _decided(spark, root, version, first_us, step_us)
     if lo >= end_us:
         return
-    stored = spark.read.parquet(f"{root}/samples").drop("version")
+    stored = read_deltas(spark, f"{root}/samples", schemas.GAUGE_SAMPLES).drop("version")
     evaluate_range(spark, root, rules, stored, lo, end_us, start, step_seconds, lookback_seconds, version)
 
 
 def read_states(spark: SparkSession, root: str) -> DataFrame:
     """All decided alert states."""
-    return spark.read.parquet(f"{root}/states").select(*STATE_COLUMNS)
+    return read_deltas(spark, f"{root}/states", STATES).select(*STATE_COLUMNS)
