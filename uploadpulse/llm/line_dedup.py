@@ -70,18 +70,19 @@ def repeated_runs(docs: DataFrame, key: str, text: str, min_words: int) -> DataF
 
 
 def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 10, passage_words: int = 50) -> DataFrame:
-    """The documents without repeated runs and passages in ``text``, and ``n_removed_lines``, the number of lines taken out whole."""
+    """The documents without repeated runs and passages in ``text``, and ``n_removed_lines``, the number of lines taken out whole (a column of that name is replaced)."""
     lines = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
     gone = repeated_runs(docs, key, text, min_words).groupBy("doc").agg(lines.alias("_gone"))
     cuts = repeated_passages(docs, key, text, passage_words).withColumnRenamed("starts", "_cuts")
     gone = cut_lineage(gone.join(cuts, "doc", "full").withColumnRenamed("doc", "_doc"))
+    # Packed in one column, the documents may have columns of any name.
+    packed = docs.select(F.struct("*").alias("row"), F.col(key).alias("_key"), F.col(text).alias("_text"))
     # Cuts keep all line breaks, so lines keep their numbers. A line that a cut leaves without a word goes.
-    pairs = F.arrays_zip(F.split(text, "\n").alias("old"), F.split(without_passages(F.col(text), F.col("_cuts"), passage_words), "\n").alias("new"))
-    left = F.when(F.col("_cuts").isNull(), F.split(text, "\n")).otherwise(F.transform(
+    pairs = F.arrays_zip(F.split("_text", "\n").alias("old"), F.split(without_passages(F.col("_text"), F.col("_cuts"), passage_words), "\n").alias("new"))
+    left = F.when(F.col("_cuts").isNull(), F.split("_text", "\n")).otherwise(F.transform(
         pairs, lambda line: F.when(line["old"] == line["new"], line["old"]).when(line["new"].rlike(WORD), F.rtrim(line["new"]))))
     rest = F.filter(left, lambda line, at: line.isNotNull() & ~F.coalesce(F.array_contains("_gone", at.cast("int")), F.lit(False)))
-    return (docs.join(gone, F.col(key) == F.col("_doc"), "left")
-            .withColumn("_rest", F.when(F.col("_doc").isNotNull(), rest))
-            .withColumn("n_removed_lines", F.coalesce(F.size(F.split(text, "\n")) - F.size("_rest"), F.lit(0)).cast("long"))
-            .withColumn(text, F.when(F.col("_rest").isNull(), F.col(text)).otherwise(F.array_join("_rest", "\n")))
-            .drop("_doc", "_gone", "_cuts", "_rest"))
+    found = packed.join(gone, F.col("_key") == F.col("_doc"), "left").withColumn("_rest", F.when(F.col("_doc").isNotNull(), rest))
+    new_text = F.when(F.col("_rest").isNull(), F.col("_text")).otherwise(F.array_join("_rest", "\n"))
+    return found.select(*[new_text.alias(text) if name == text else F.col("row").getField(name).alias(name) for name in docs.columns if name != "n_removed_lines"],
+                        F.coalesce(F.size(F.split("_text", "\n")) - F.size("_rest"), F.lit(0)).cast("long").alias("n_removed_lines"))

@@ -96,15 +96,18 @@ def shares(rows: DataFrame, sources: DataFrame, key: str) -> DataFrame:
 def with_copies(rows: DataFrame, per_source: DataFrame, key: str) -> DataFrame:
     """Adds ``copies``, the number of times that the mix takes each row, and the ``source_size`` and ``target`` of its source.
 
-    ``per_source`` comes from ``shares``. Rows with one key are taken equally often.
+    ``per_source`` comes from ``shares``. Rows with one key are taken equally often. Columns of these three names are replaced.
     """
     below = F.lit(False)
     for level in reversed(range(LEVELS)):
         bucket, end = _bucket(F.col("hashed"), level), F.col(f"at_{level}")
         below = (bucket < end) | ((bucket == end) & below)
-    return (_hashed(rows, key).join(per_source, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("copies", F.col("times") + F.when(below, 1).otherwise(0))
-            .drop("of", "times", "hashed", *[f"at_{level}" for level in range(LEVELS)]))
+    # Packed in one column, the rows may have columns of any name.
+    packed = _hashed(rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col("source").alias("from")), "key")
+    added = {"source_size", "target", "copies"}
+    return (packed.join(per_source, F.col("from").eqNullSafe(F.col("of")))
+            .select(*[F.col("row").getField(name).alias(name) for name in rows.columns if name not in added], "source_size", "target",
+                    (F.col("times") + F.when(below, 1).otherwise(0)).alias("copies")))
 
 
 def mix(rows: DataFrame, sources: DataFrame, key: str) -> DataFrame:

@@ -133,6 +133,20 @@ def encode(text: Column, model_file: str) -> Column:
     return encoded(text)
 
 
+def encode_and_check(text: Column, model_file: str) -> Column:
+    """``ids``, the token ids of a text, and ``exact``, whether they decode to it, both in one pass over the texts."""
+    @F.arrow_udf("struct<ids: array<int>, exact: boolean>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        machine = transducer(model_file)
+        values = [value or "" for value in texts.to_pylist()]
+        ids = [machine.encode(value) for value in values]
+        ends = np.cumsum([0] + [len(x) for x in ids]).astype(np.int32)
+        exact = [machine.decode(x) == value for x, value in zip(ids, values)]
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids])), pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return encoded(text)
+
+
 def decode(ids: Column, model_file: str) -> Column:
     """The text of an array of token ids; empty for null."""
     @F.arrow_udf("string")

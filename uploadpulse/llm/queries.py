@@ -104,9 +104,8 @@ def encoded_pieces(spark: SparkSession, folder: str, model_file: str | None = No
     ``model_file`` defaults to a model in the folder that TOKENIZER_DIR names.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    encoded = table(spark, folder, "documents").select("doc_id", "text", piece_transducer.encode(F.col("text"), model_file).alias("ids"))
-    exact = piece_transducer.decode(F.col("ids"), model_file) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), exact.alias("exact"), "ids")
+    encoded = table(spark, folder, "documents").select("doc_id", piece_transducer.encode_and_check(F.col("text"), model_file).alias("found"))
+    return encoded.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.exact", "found.ids")
 
 
 def quality_verdicts(spark: SparkSession, folder: str, labelled_rows: int = 4000) -> DataFrame:
