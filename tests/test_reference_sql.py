@@ -3,9 +3,10 @@
 import duckdb
 import pytest
 
-from uploadpulse.plans import batch, compare, reference_sql
+from uploadpulse import schemas
+from uploadpulse.plans import batch, compare, maintenance, reference_sql, streams
 
-TABLES = ["upload_events", "event_messages", "consumer_status", "item_stat_writes", "gauge_samples", "alert_rules"]
+QUERIES = {name: getattr(module, name) for module in (batch, maintenance, streams) for name in reference_sql.oracles() if hasattr(module, name)}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -16,17 +17,17 @@ def folder(request, data_dir):
 def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
+    for t in schemas.TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
-@pytest.mark.parametrize("name", sorted(n for n in reference_sql.oracles() if hasattr(batch, n)))
+@pytest.mark.parametrize("name", sorted(reference_sql.oracles()))
 def test_query_matches_reference(spark, folder, name):
     import os
 
     if not os.path.exists(f"{folder}/upload_events.parquet"):
         pytest.skip("no such folder")
     ref = compare.rows_of(_duck(folder).execute(reference_sql.oracles()[name]).df())
-    got = compare.spark_rows(getattr(batch, name)(spark, folder))
+    got = compare.spark_rows(QUERIES[name](spark, folder))
     assert got == ref, compare.differences(got, ref)

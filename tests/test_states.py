@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 
 from uploadpulse.functions import day_of_micros
 from uploadpulse.operators import aggregates as A
-from uploadpulse.operators import gauges, rollups
+from uploadpulse.operators import additive, gauges, rollups
 from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.facts import attempt_facts
-from uploadpulse.plans import compare
+from uploadpulse.plans import compare, maintenance
+from uploadpulse.plans.stored_tables import StoredTables
 from uploadpulse.session import new_run_dir
 from uploadpulse.sources.tables import read_table
-from uploadpulse.streaming.incremental import DerivedStore
-from uploadpulse.streaming.rollups import batch_versions
 
 
 def _events(spark, data_dir):
@@ -40,24 +39,27 @@ def test_compacted_partial_states_equal_rollup(spark, data_dir):
         rollups.monthly_rollup(ev, fa))
 
 
-def test_delta_store_equals_rebuild_in_any_batches(spark, data_dir):
+def test_tables_changed_in_any_batches_equal_a_rebuild(spark, data_dir):
     raw = _events(spark, data_dir)
-    store = DerivedStore(new_run_dir(spark, "delta_test"))
-    history = dedup_events(raw.limit(0))
-    days = sorted(r[0] for r in raw.select(day_of_micros("arrived_at")).distinct().collect())
-    cuts = [days[0], days[len(days) // 2], days[-1]]
-    seen = raw.limit(0)
-    for version, (lo, hi) in enumerate(zip([None] + cuts, cuts + [None])):
-        d = day_of_micros("arrived_at")
-        part = raw.where((d >= lo if lo is not None else F.lit(True)) & (d < hi if hi is not None else F.lit(True)))
-        store.apply(batch_versions(dedup_events(seen), part), version)
-        store.apply(batch_versions(dedup_events(seen), part), version)
-        seen = seen.unionByName(part)
+    tables = StoredTables(spark, new_run_dir(spark, "test_tables"))
+    arrived = day_of_micros("arrived_at")
+    days = sorted(r[0] for r in raw.select(arrived).distinct().collect())
+    middle = days[len(days) // 2]
+    tables.rebuild(dedup_events(raw.where(arrived < middle)))
     ev = dedup_events(raw)
     fa = attempt_facts(ev)
-    assert compare.spark_rows(store.read_facts(spark)) == compare.spark_rows(fa)
-    assert compare.spark_rows(store.read_change_log(spark)) == compare.spark_rows(rollups.change_log(ev))
-    assert compare.spark_rows(store.read_monthly(spark)) == compare.spark_rows(rollups.monthly_rollup(ev, fa))
+    for landed in (raw.where(arrived < middle), raw):  # the second time changes nothing
+        maintenance.add_late_rows(tables, landed, raw.where(arrived >= middle))
+        tables.compact()
+        assert compare.spark_rows(tables.facts()) == compare.spark_rows(fa)
+        assert compare.spark_rows(tables.change_log()) == compare.spark_rows(rollups.change_log(ev))
+        assert compare.spark_rows(tables.monthly()) == compare.spark_rows(rollups.monthly_rollup(ev, fa))
+
+
+def test_deviation_is_exact_for_large_equal_values(spark):
+    rows = spark.range(3).select(F.lit(12_345_678_901_234).cast("decimal(38,0)").alias("x"))
+    sums = rows.agg(F.count("*").alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("q"))
+    assert sums.select(additive.deviation(F.col("n"), F.col("s"), F.col("q"))).first()[0] == 0
 
 
 def test_series_tick_equals_snapshot(spark, data_dir):

@@ -3,18 +3,22 @@
 import datetime as dt
 import uuid
 
+import pandas as pd
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from golden import upload_events
 from uploadpulse import schemas
-from uploadpulse.operators import alerts, gauges
+from uploadpulse.operators import alerts, gauges, rollups
 from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.facts import attempt_facts
 from uploadpulse.plans import compare
+from uploadpulse.plans.stored_tables import SCHEMAS, StoredTables
 from uploadpulse.session import new_run_dir
 from uploadpulse.streaming import alerts as stream_alerts
 from uploadpulse.streaming import jobs
-from uploadpulse.streaming.incremental import DerivedStore
+from uploadpulse.streaming.state import item_fold
 
 NOW = {"availableNow": True}
 
@@ -28,22 +32,63 @@ def _run(spark, landing, schema, start):
     start(stream).awaitTermination()
 
 
-def test_derived_tables_survive_a_restart(spark):
+def test_tables_survive_a_stop_between_two_writes(spark, monkeypatch):
     run = new_run_dir(spark, "test_derive")
     rows = upload_events(spark)
-    cut = F.col("item_id") <= 2
-    store = DerivedStore(f"{run}/derived")
+    tables = StoredTables(spark, f"{run}/tables")
 
     def start(stream):
-        return jobs.derive_tables(stream, store.root, f"{run}/checkpoint", NOW)
+        return jobs.derive_tables(stream, tables.root, f"{run}/checkpoint", NOW, compact_every=1)
 
-    _land(rows.where(cut), f"{run}/landing")
+    _land(rows.where("item_id <= 2"), f"{run}/landing")
     _run(spark, f"{run}/landing", schemas.UPLOAD_EVENTS, start)
-    _land(rows.where(~cut), f"{run}/landing")
-    _run(spark, f"{run}/landing", schemas.UPLOAD_EVENTS, start)
-    _run(spark, f"{run}/landing", schemas.UPLOAD_EVENTS, start)
-    want = attempt_facts(dedup_events(rows))
-    assert compare.spark_rows(store.read_facts(spark)) == compare.spark_rows(want)
+    before = tables.record()
+    _land(rows.where("item_id > 2"), f"{run}/landing")
+    write = StoredTables._write
+
+    def stopped(self, table, *args):
+        if table == "monthly":
+            raise RuntimeError("the job was stopped")
+        return write(self, table, *args)
+
+    monkeypatch.setattr(StoredTables, "_write", stopped)
+    with pytest.raises(StreamingQueryException):
+        _run(spark, f"{run}/landing", schemas.UPLOAD_EVENTS, start)
+    assert tables.record() == before and tables.facts().count() == 2
+    monkeypatch.undo()
+    for _ in range(2):
+        _run(spark, f"{run}/landing", schemas.UPLOAD_EVENTS, start)
+    events = dedup_events(rows)
+    facts = attempt_facts(events)
+    assert compare.spark_rows(tables.facts()) == compare.spark_rows(facts)
+    assert compare.spark_rows(tables.monthly()) == compare.spark_rows(rollups.monthly_rollup(events, facts))
+    assert compare.spark_rows(tables.change_log()) == compare.spark_rows(rollups.change_log(events))
+    # Compaction after the last batch left one stored row for each key.
+    assert tables.read("attempt_facts", SCHEMAS["attempt_facts"]).count() == facts.count()
+
+
+class State:
+    """Stands in for the state that Spark keeps of an item."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_state_does_not_grow_with_tries():
+    # Made-up tries of one item: one a minute for a day, and a newer one a long time after.
+    state, fold, sizes = State(), item_fold(30, False, False), []
+    day_ns, day_us = 86_400 * 10**9, 86_400 * 10**6
+    for tries in (0, 500, 1000):
+        ts = [i * 60 * 10**9 for i in range(tries)] + [(100 + tries) * day_ns]
+        frame = pd.DataFrame({"ts_ns": ts, "arrived_us": [x // 1000 for x in ts], "up_ts": 0, "is_created": False, "request_id": "", "company_id": 1, "country": None,
+                              "origin": "", "category_id": 1, "media": "{}", "payload": "{}"})
+        list(fold((1, 0), iter([frame]), state))
+        sizes.append(len("".join(map(str, state.get))))
+    assert max(sizes) < 600
+    repeated = pd.DataFrame({**frame.iloc[:1].to_dict("list"), "arrived_us": [1300 * day_us]})
+    assert list(fold((1, 0), iter([repeated]), state)) == []  # a copy that comes after its event has settled
 
 
 def test_late_rows_and_redeliveries_are_dropped(spark):

@@ -12,6 +12,8 @@ run. That needs only a window per series, never a self-join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -203,3 +205,23 @@ def alert_incidents(states: DataFrame, rules: DataFrame, step_seconds: int = 15)
     return spans.join(members, ["component", "incident"]).select(
         "component", F.timestamp_seconds("start").alias("started_at"), F.timestamp_seconds(F.col("end") - step_seconds).alias("ended_at"),
         "rules", "critical", "alerts", "peak_alerts")
+
+
+def backtest_rules(resampled: DataFrame, rules: DataFrame, origin, percents: Sequence[int], holds: Sequence[int], step_seconds: int = 15) -> DataFrame:
+    """Episodes and firing ticks of every rule under each threshold (``percents`` of its own) and each hold time.
+
+    Runs of true ticks are found once for each threshold. How long a run lasts tells from which hold
+    times on it would have fired, and for how many ticks, so hold times cost nothing more.
+    """
+    spark = rules.sparkSession
+    settings = rules.crossJoin(spark.createDataFrame([(p,) for p in percents], "percent int")).withColumns(
+        {"of": F.col("rule"), "rule": F.concat_ws("|", "rule", "percent"), "threshold": F.col("threshold") * F.col("percent") / 100})
+    states = alert_states(resampled, settings.drop("of", "percent"), origin, step_seconds)
+    lengths = (states.groupBy("rule", "instance", "segment", "run_start").agg(F.count("*").alias("ticks"))
+               .groupBy("rule", "ticks").agg(F.count("*").alias("runs")))
+    tried = spark.createDataFrame([(h, -(-h // step_seconds)) for h in holds], "hold_seconds int, waiting long")
+    fired = lengths.join(tried, F.col("ticks") > F.col("waiting")).groupBy("rule", "hold_seconds").agg(
+        F.sum("runs").alias("episodes"), F.sum(F.col("runs") * (F.col("ticks") - F.col("waiting"))).alias("firing_ticks"))
+    every = settings.select("rule", "of", "percent", "threshold").crossJoin(tried.select("hold_seconds"))
+    return every.join(fired, ["rule", "hold_seconds"], "left").select(
+        F.col("of").alias("rule"), "percent", "hold_seconds", "threshold", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("episodes", "firing_ticks")])

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uploadpulse import schemas
 from uploadpulse.functions import (
     US_PER_SECOND, day_of_micros, floor_div, int_div, partition_key, segment, sorted_entries, utc_day,
 )
+from uploadpulse.functions.time import US_PER_DAY
 from uploadpulse.operators.aggregates import LG_NOM_ENTRIES
 from uploadpulse.operators.gauges import SEGMENTS, SIGMAS
 
@@ -183,3 +187,36 @@ def rows_per_partition_key(events: DataFrame) -> DataFrame:
     s = events.groupBy(partition_key("ts_ns", "day").alias("partition_key")).agg(F.count("*").alias("rows"))
     return a.select(F.lit("attributes").alias("table_name"), "partition_key", "rows").unionByName(
         s.select(F.lit("statuses").alias("table_name"), "partition_key", "rows"))
+
+
+def failure_drivers(facts: DataFrame, groups_per_day: int = 10, days_before: int = 7) -> DataFrame:
+    """The groups of sellers, countries and origins that pushed each UTC day's failure rate up most against the days before.
+
+    Facts are counted once per day and combination of the three; groups by fewer columns add these counts up.
+    A group that holds the same facts as one with a column less says nothing new and is left out.
+    """
+    columns = ["company_id", "country", "origin"]
+    base = facts.groupBy(floor_div(F.unix_micros("date_create"), US_PER_DAY).alias("day"), *columns).agg(
+        F.count("*").alias("facts"), F.count_if(~F.col("is_created")).alias("failed"))
+    earlier = Window.orderBy("day").rangeBetween(-days_before, -1)
+    totals = base.groupBy("day").agg(F.sum("facts").alias("n"), F.sum("failed").alias("all_failed")).withColumn("n7", F.sum("n").over(earlier))
+    grouped = None
+    for size in range(1, len(columns) + 1):
+        for by in combinations(columns, size):
+            rows = base.groupBy("day", *by).agg(F.sum("facts").alias("facts"), F.sum("failed").alias("failed"))
+            rows = rows.withColumn("failed7", F.coalesce(F.sum("failed").over(Window.partitionBy(*by).orderBy("day").rangeBetween(-days_before, -1)), F.lit(0)))
+            for dropped in by if size > 1 else ():
+                wider = F.sum("facts").over(Window.partitionBy("day", *[name for name in by if name != dropped]))
+                rows = rows.withColumn(f"without_{dropped}", wider)
+            kept = [F.col(f"without_{name}") > F.col("facts") for name in by if size > 1]
+            rows = rows.where(reduce(Column.__and__, kept, F.lit(True))).select(
+                "day", F.lit(",".join(by)).alias("grouped_by"), *[F.col(name) if name in by else F.lit(None).cast(facts.schema[name].dataType).alias(name) for name in columns],
+                "facts", "failed", "failed7")
+            grouped = rows if grouped is None else grouped.unionByName(rows)
+    # All groups of a day have the same denominators, so this whole number orders them exactly.
+    rise = F.col("failed").cast("decimal(19,0)") * F.col("n7") - F.col("failed7").cast("decimal(19,0)") * F.col("n")
+    ranked = grouped.join(totals.where("n7 > 0"), "day").withColumn("rise", rise).where("rise > 0").withColumn("rank", F.row_number().over(
+        Window.partitionBy("day").orderBy(F.desc("rise"), "grouped_by", *[F.asc_nulls_first(name) for name in columns])))
+    change = 100 * (F.col("failed") / F.col("n") - F.col("failed7") / F.col("n7"))
+    return ranked.where(F.col("rank") <= groups_per_day).select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "rank", "grouped_by", *columns, "facts", "failed", change.alias("change"))

@@ -17,7 +17,7 @@ from uploadpulse.functions import day_of_micros, shift_time
 from uploadpulse.functions.time import NS_PER_SECOND
 from uploadpulse.operators import alerts, attempts, gauges, payload, reports, rollups
 from uploadpulse.operators.alerts import DEFAULT_RULES, EMPTY_SEGMENT_SEGMENTS
-from uploadpulse.operators.dedup import dedup_events
+from uploadpulse.operators.dedup import EVENT_KEY, dedup_events
 from uploadpulse.operators.events import epoch_ns, utc_datetime
 from uploadpulse.operators.facts import attempt_facts, facts_of_window, upsert_facts
 from uploadpulse.plans import jobs
@@ -30,6 +30,8 @@ AS_OF = "2026-03-05 12:00:00"
 SERIES_START, SERIES_END = "2026-03-02 00:00:00", "2026-03-03 00:00:00"
 EVAL_START, EVAL_END = "2026-01-25 00:00:15", "2026-03-10 00:00:00"
 CUTOFF = "2026-03-01 00:00:00"
+#: What the attributes and statuses tables hold of an event.
+ROUTED_COLUMNS = ["ts_ns", *(name for name in schemas.ATTRIBUTES.names if name != "ts"), "is_created", "up_ts"]
 
 
 # Landing and layout -------------------------------------------------------
@@ -42,7 +44,7 @@ def dedup_upload_events(spark: SparkSession, root: str) -> DataFrame:
 def route_events_to_tables(spark: SparkSession, root: str) -> DataFrame:
     """Land the attributes and statuses tables and show them joined back on item and time."""
     out = new_run_dir(spark, "route_events_to_tables")
-    a_path, s_path = jobs.route_events(events(spark, root), out)
+    a_path, s_path = jobs.route_events(events(spark, root, ROUTED_COLUMNS), out)
     a = jobs.read_attributes(spark, a_path)
     s = jobs.read_statuses(spark, s_path)
     return a.join(s, ["item_id", "ts"]).select(*attribute_rows_columns(), "is_created", "up_ts")
@@ -100,7 +102,7 @@ def latest_item_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def rows_per_partition_key(spark: SparkSession, root: str) -> DataFrame:
     """Rows per storage partition of the attributes and statuses tables."""
-    return reports.rows_per_partition_key(landed_events(spark, root))
+    return reports.rows_per_partition_key(raw_events(spark, root).select(*EVENT_KEY).distinct())
 
 
 def expire_event_rows(spark: SparkSession, root: str, as_of: str = "2026-03-09 12:00:00") -> DataFrame:
@@ -110,7 +112,7 @@ def expire_event_rows(spark: SparkSession, root: str, as_of: str = "2026-03-09 1
     both, and what is left is read back.
     """
     out = new_run_dir(spark, "expire_event_rows")
-    a_path, s_path = jobs.route_events(events(spark, root), out)
+    a_path, s_path = jobs.route_events(events(spark, root, ROUTED_COLUMNS), out)
     alive = shift_time(F.col("ts"), 1, "day") > F.lit(epoch_ns(as_of))
     jobs.expire_partitions(spark, a_path, "month", alive, schemas.ATTRIBUTES)
     jobs.expire_partitions(spark, s_path, "day", alive, schemas.STATUSES)
@@ -198,8 +200,11 @@ def clock_skew_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_attempt_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The first ten facts in key order."""
-    return preview(facts(spark, root), [F.col("item_id"), F.col("company_id"), F.col("country").asc_nulls_first(),
+    """The first ten facts in key order. Only the ten lowest items can hold them, so only their facts are built."""
+    raw = raw_events(spark, root)
+    lowest = raw.select("item_id").distinct().orderBy("item_id").limit(10)
+    first = attempt_facts(dedup_events(raw.join(lowest, "item_id", "left_semi"), FACT_INPUT))
+    return preview(first, [F.col("item_id"), F.col("company_id"), F.col("country").asc_nulls_first(),
                                         F.col("origin")], 10)
 
 
@@ -339,6 +344,11 @@ def seller_attempt_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.seller_attempt_stats(facts(spark, root))
 
 
+def explain_failure_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The ten groups of sellers, countries and origins that pushed each day's failure rate up most against the week before."""
+    return reports.failure_drivers(facts(spark, root))
+
+
 def seller_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Per seller and day: failure rate, mean attempt time and its three-sigma bound."""
     return reports.seller_daily_health(facts(spark, root))
@@ -394,6 +404,12 @@ def alert_incidents(spark: SparkSession, root: str, start: str = EVAL_START, end
     return alerts.alert_incidents(alerts.alert_states(resampled, rules, start), rules)
 
 
+def backtest_alert_rules(spark: SparkSession, root: str, start: str = EVAL_START, end: str = EVAL_END) -> DataFrame:
+    """How often and how long each rule would have fired with half to twice its threshold and holds of up to half an hour."""
+    resampled = gauges.resample_gauges(read_table(spark, root, "gauge_samples"), start, end)
+    return alerts.backtest_rules(resampled, read_table(spark, root, "alert_rules"), start, range(50, 201, 10), range(0, 1801, 60))
+
+
 def _rule(name: str):
     for r in DEFAULT_RULES:
         if r[0] == name:

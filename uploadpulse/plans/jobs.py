@@ -51,8 +51,10 @@ def read_statuses(spark: SparkSession, path: str) -> DataFrame:
 def route_events(events: DataFrame, root: str) -> tuple[str, str]:
     """Split deduplicated events into the attributes and statuses tables under ``root``."""
     a, s = f"{root}/attributes", f"{root}/statuses"
+    events = events.persist()  # deduplicated once for both
     write_attributes(events, a)
     write_statuses(events, s)
+    events.unpersist()
     return a, s
 
 

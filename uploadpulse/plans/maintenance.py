@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uploadpulse import schemas
+from uploadpulse.functions import partition_key
 from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.events import utc_datetime
 from uploadpulse.operators.item_days import facts_of_days
@@ -14,7 +17,8 @@ from uploadpulse.plans.stored_tables import REPORTED, StoredTables
 from uploadpulse.session import new_run_dir
 from uploadpulse.sources import messages as msg
 from uploadpulse.sources.table_set import PARTITION
-from uploadpulse.sources.tables import read_table
+from uploadpulse.sources.tables import read_table, replace_table
+from uploadpulse.streaming.state import changed_days, changes_by_arrival
 
 CUTOFF = "2026-03-01 00:00:00"
 EXPIRY = "2026-03-09 12:00:00"
@@ -30,23 +34,43 @@ def built_tables(spark: SparkSession, events: DataFrame, only=REPORTED) -> Store
 def add_late_rows(tables: StoredTables, landed: DataFrame, late: DataFrame) -> DataFrame:
     """Merges late, rewritten or corrected rows into tables built from ``landed`` ones, restating only the items they touch.
 
-    Returns these items' weighted rows before and after. Rows that are already in have no effect.
+    Returns these items' weighted rows before and after. Late rows that are among the landed ones change nothing.
     """
     history = landed.join(late.select("item_id").distinct(), "item_id", "left_semi").select(*schemas.UPLOAD_COLUMNS)
     return tables.restate(dedup_events(history), dedup_events(history.unionByName(late.select(*schemas.UPLOAD_COLUMNS))))
 
 
-def changed_facts(days: DataFrame) -> DataFrame:
-    """Facts that differ between signed weighted rows: their key, the ``change`` (added, removed or changed) and their values now, or last."""
+def fact_versions(days: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Facts that differ between signed weighted rows, with their values ``before`` and ``after`` (null where there is no such fact)."""
     values = [c for c in schemas.FACT_COLUMNS if c not in schemas.FACT_KEY]
 
     def version(sign: int):
         return F.max(F.when(F.col("sign") == sign, F.struct(*values)))
 
-    both = facts_of_days(days, ["sign"]).groupBy(*schemas.FACT_KEY).agg(version(-1).alias("before"), version(1).alias("after"))
+    both = facts_of_days(days, [*extra, "sign"]).groupBy(*extra, *schemas.FACT_KEY).agg(version(-1).alias("before"), version(1).alias("after"))
+    return both.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
+def changed_facts(days: DataFrame) -> DataFrame:
+    """Facts that differ between signed weighted rows: their key, the ``change`` (added, removed or changed) and their values now, or last."""
     change = F.when(F.col("after").isNull(), "removed").when(F.col("before").isNull(), "added").otherwise("changed")
-    return (both.where(~F.col("before").eqNullSafe(F.col("after"))).withColumn("value", F.coalesce("after", "before"))
-            .select(*schemas.FACT_KEY, change.alias("change"), "value.*"))
+    return fact_versions(days).withColumn("value", F.coalesce("after", "before")).select(*schemas.FACT_KEY, change.alias("change"), "value.*")
+
+
+def attempt_fact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each attempt fact with the arrival times from and until which it was current, written by month.
+
+    The facts of any past report are the rows whose span holds its time.
+    """
+    landed = raw_events(spark, root).unionByName(read_table(spark, root, "event_corrections"))
+    changes = fact_versions(changed_days(changes_by_arrival(landed)), ["stamp"])
+    until = F.lead("stamp").over(Window.partitionBy(*schemas.FACT_KEY).orderBy("stamp"))
+    history = changes.withColumn("until", until).where("after is not null").select(
+        *schemas.FACT_KEY, F.timestamp_micros("stamp").alias("valid_from"), F.timestamp_micros("until").alias("valid_to"), "after.*",
+        partition_key(F.col("stamp") * 1000, "month").alias("month"))
+    path = new_run_dir(spark, "attempt_fact_history")
+    replace_table(history, path, "month", schemas.FACT_KEY)
+    return spark.read.schema(history.schema).parquet(path).drop("month")
 
 
 def apply_event_corrections(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Each statement reads the input tables registered as views under their own
 names and is written the plain way, without the rewrites the Spark plans
-use (for example, facts pair every event of an item with every group of
-it). Tests run both and compare. Times are epoch nanoseconds or UTC
+use (for example, rollups pair every event with every fact of its item and day). Tests run both and compare. Times are epoch nanoseconds or UTC
 timestamps without zone.
 """
 
@@ -16,19 +15,15 @@ dedup AS (
       ORDER BY arrived_at DESC, up_ts DESC, is_created DESC, request_id DESC) AS rn
     FROM upload_events) WHERE rn = 1)"""
 
-# Attempt facts in the fan-out form: every group row paired with every event of its item.
+# Attempt facts: t0 is a group's first try, u and uc the item's latest creation times over all and over created events.
 ATTEMPT_FACTS = DEDUP_EVENTS + """,
 facts AS (
-  SELECT make_timestamp(min(g.ts_ns) // 1000) AS date_create, g.item_id, g.company_id, g.country, g.origin,
-    bool_or(s.is_created) AS is_created,
-    CASE WHEN coalesce(max(CASE WHEN s.up_ts > 0 THEN s.up_ts END), 0) > 0
-      THEN CAST(trunc((max(CASE WHEN s.up_ts > 0 THEN s.up_ts END) - min(g.ts_ns)) / 1e9) AS BIGINT)
-      ELSE 0 END AS attempt,
-    CASE WHEN bool_or(s.is_created) AND coalesce(max(CASE WHEN s.is_created THEN s.up_ts END), 0) > 0
-      THEN greatest((max(CASE WHEN s.is_created THEN s.up_ts END) - min(g.ts_ns)) / 1e9, 0)
-      ELSE 0 END AS full_time
-  FROM dedup g JOIN dedup s ON g.item_id = s.item_id
-  GROUP BY g.item_id, g.company_id, g.country, g.origin)"""
+  SELECT make_timestamp(t0 // 1000) AS date_create, item_id, company_id, country, origin, ever AS is_created,
+    CASE WHEN u > 0 THEN CAST(trunc((u - t0) / 1e9) AS BIGINT) ELSE 0 END AS attempt,
+    CASE WHEN ever AND uc > 0 THEN greatest((uc - t0) / 1e9, 0) ELSE 0 END AS full_time
+  FROM (SELECT item_id, company_id, country, origin, min(ts_ns) AS t0 FROM dedup GROUP BY ALL)
+  JOIN (SELECT item_id, bool_or(is_created) AS ever, coalesce(max(up_ts), 0) AS u,
+          coalesce(max(CASE WHEN is_created THEN up_ts END), 0) AS uc FROM dedup GROUP BY item_id) USING (item_id))"""
 
 ATTEMPT_FACTS_FIRST_STATUS = DEDUP_EVENTS + """,
 firsts AS (SELECT item_id, arg_min(is_created, ts_ns) AS first_created FROM dedup GROUP BY item_id),
@@ -234,6 +229,126 @@ SELECT ts_ns, item_id, company_id, category_id, origin, media, country, url_by_m
   up_ts, is_created, origin_id, data, arrived_at FROM r WHERE rn = 1"""
 
 
+CYCLES = """,
+numbered AS (SELECT *, 1 + coalesce(sum(CAST(is_created AS INT)) OVER (PARTITION BY item_id ORDER BY ts_ns
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cycle FROM dedup),
+cycles AS (SELECT item_id, CAST(cycle AS BIGINT) AS cycle, arg_min(company_id, ts_ns) AS company_id,
+    (list(country ORDER BY ts_ns))[1] AS country, arg_min(origin, ts_ns) AS origin, min(ts_ns) AS first_ts, max(ts_ns) AS last_ts,
+    count(*) AS tries, bool_or(is_created) AS is_created, max(up_ts) FILTER (WHERE is_created) AS up
+  FROM numbered GROUP BY item_id, cycle)"""
+
+CREATION_TIME_PERCENTILES = CYCLES + """,
+ranked AS (SELECT CAST(make_timestamp(first_ts // 1000) AS DATE) AS day, origin, greatest((up - first_ts) / 1e9, 0) AS t FROM cycles WHERE up > 0),
+lists AS (SELECT day, origin, count(*) AS n, list(t ORDER BY t) AS ts FROM ranked GROUP BY day, origin)
+SELECT day, origin, n AS cycles, ts[(50 * n + 99) // 100] AS p50, ts[(95 * n + 99) // 100] AS p95, ts[(99 * n + 99) // 100] AS p99 FROM lists"""
+
+SURVIVAL_CURVE = CYCLES + """,
+lengths AS (SELECT origin, is_created, greatest(((CASE WHEN is_created THEN up ELSE 1773100800000000000 END) - first_ts) // 1000000000, 0) AS s
+  FROM cycles WHERE CASE WHEN is_created THEN up > 0 ELSE first_ts < 1773100800000000000 END),
+steps AS (SELECT DISTINCT origin, s FROM lengths WHERE is_created),
+risks AS (SELECT t.origin, t.s, count(*) AS at_risk, count(*) FILTER (WHERE l.is_created AND l.s = t.s) AS created
+  FROM steps t JOIN lengths l ON l.origin = t.origin AND l.s >= t.s GROUP BY ALL)
+SELECT origin, CAST(s AS BIGINT) AS seconds, at_risk, created,
+  product(1 - created / at_risk) OVER (PARTITION BY origin ORDER BY s) AS open_share FROM risks"""
+
+# An incident is a run of ticks at which a component has a firing alert.
+ALERT_INCIDENTS = """,
+firing AS (SELECT component, rule, instance, segment, states.severity, tick FROM states JOIN alert_rules USING (rule) WHERE state = 'firing'),
+open_ticks AS (SELECT *, epoch(tick) // 15 - row_number() OVER (PARTITION BY component ORDER BY tick) AS run
+  FROM (SELECT component, tick, count(*) AS n FROM firing GROUP BY ALL))
+SELECT component, min(tick) AS started_at, max(tick) AS ended_at, list_sort(list(DISTINCT rule)) AS rules, bool_or(severity = 'critical') AS critical,
+  count(DISTINCT (rule, coalesce(instance, '-'), coalesce(segment, '-'))) AS alerts, max(n) AS peak_alerts
+FROM open_ticks JOIN firing USING (component, tick) GROUP BY component, run"""
+
+MEDIA_HOSTS = """,
+files AS (SELECT item_id, ts_ns, unnest(media_files) AS url FROM u),
+hosts AS (SELECT item_id, ts_ns, nullif(translate(regexp_extract(url, '^(?s:.*?)://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host FROM files),
+per_event AS (SELECT host, item_id, ts_ns, count(*) AS files FROM hosts GROUP BY ALL)
+SELECT host, sum(files) AS files, count(*) AS events, count(DISTINCT item_id) AS items, count(*) FILTER (WHERE is_created) AS created_events,
+  count(*) FILTER (WHERE is_created) / count(*) AS created_share
+FROM per_event JOIN (SELECT item_id, ts_ns, is_created FROM dedup) USING (item_id, ts_ns) GROUP BY host"""
+
+# All versions of upload events with corrections; the deduplication then reads both.
+CORRECTED_EVENTS = "(SELECT * FROM upload_events UNION ALL BY NAME SELECT * FROM event_corrections)"
+
+
+def _corrected(cte: str) -> str:
+    """The same statement over landed events and corrections, with the tie rules that these need."""
+    return cte.replace("FROM upload_events)", f"FROM {CORRECTED_EVENTS})").replace(
+        "request_id DESC)", "request_id DESC, company_id DESC, country DESC NULLS LAST, origin DESC)")
+
+
+CHANGED_FACTS = "WITH was AS (WITH " + ATTEMPT_FACTS.strip() + " SELECT * FROM facts), now AS (WITH " + _corrected(ATTEMPT_FACTS).strip() + """ SELECT * FROM facts)
+SELECT coalesce(n.item_id, w.item_id) AS item_id, coalesce(n.company_id, w.company_id) AS company_id, coalesce(n.country, w.country) AS country,
+  coalesce(n.origin, w.origin) AS origin, CASE WHEN n.item_id IS NULL THEN 'removed' WHEN w.item_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+  coalesce(n.date_create, w.date_create) AS date_create, coalesce(n.is_created, w.is_created) AS is_created,
+  coalesce(n.attempt, w.attempt) AS attempt, coalesce(n.full_time, w.full_time) AS full_time
+FROM now n FULL JOIN was w ON n.item_id = w.item_id AND n.company_id = w.company_id AND n.country IS NOT DISTINCT FROM w.country AND n.origin = w.origin
+WHERE n.item_id IS NULL OR w.item_id IS NULL
+  OR (n.date_create, n.is_created, n.attempt, n.full_time) IS DISTINCT FROM (w.date_create, w.is_created, w.attempt, w.full_time)"""
+
+# Rows and control totals of the stored tables per partition.
+TABLE_REPORT = """,
+e AS (SELECT *, make_timestamp(ts_ns // 1000) AS t, coalesce(list_sum(map_values(media)), 0) AS files FROM dedup),
+report AS (
+  SELECT 'attributes' AS table_name, strftime(t, '%Y%m') AS k, count(*) AS rows, sum(files) AS total FROM e GROUP BY ALL
+  UNION ALL SELECT 'statuses', strftime(t, '%Y%m%d'), count(*), count(*) FILTER (WHERE is_created) FROM e GROUP BY ALL
+  UNION ALL SELECT 'attempt_facts', strftime(date_create, '%Y%m%d'), count(*), count(*) FILTER (WHERE is_created) FROM facts GROUP BY ALL
+  UNION ALL SELECT name, k, count(*), sum(files) FROM (
+    SELECT strftime(t, '%Y%m') AS k, company_id, country, sum(files) AS files FROM e GROUP BY ALL), (VALUES ('monthly'), ('yearly')) v(name) GROUP BY ALL
+  UNION ALL SELECT 'change_log', k, count(*), sum(n) FROM (
+    SELECT strftime(t, '%Y%m') AS k, CAST(t AS DATE) AS d, company_id, country, count(DISTINCT (origin, item_id)) AS n FROM e GROUP BY ALL) GROUP BY ALL),
+stored AS (SELECT table_name, CAST(k AS INTEGER) AS partition_key, rows, CAST(total AS BIGINT) AS total FROM report)"""
+
+ERASED_SELLER = "WITH was AS (WITH " + _corrected(ATTEMPT_FACTS + TABLE_REPORT).strip() + " SELECT * FROM stored), now AS (WITH " + _corrected(
+    ATTEMPT_FACTS + TABLE_REPORT).strip().replace("WHERE rn = 1)", "WHERE rn = 1 AND company_id <> 1001)", 1) + """ SELECT * FROM stored)
+SELECT table_name, partition_key, w.rows AS rows_before, coalesce(n.rows, 0) AS rows_after, w.total AS total_before, coalesce(n.total, 0) AS total_after
+FROM was w LEFT JOIN now n USING (table_name, partition_key)"""
+
+RETENTION = """,
+r AS (SELECT DISTINCT ON (table_name, t, id) * FROM (
+  SELECT 'attributes' AS table_name, strftime(t, '%Y%m') AS k, t, item_id || ' ' || ts_ns AS id, ts_ns + 86400000000000 > 1773057600000000000 AS stays FROM e
+  UNION ALL SELECT 'statuses', strftime(t, '%Y%m%d'), t, item_id || ' ' || ts_ns, ts_ns + 86400000000000 > 1773057600000000000 FROM e
+  UNION ALL SELECT 'monthly', strftime(m, '%Y%m'), m, company_id || coalesce(country, '-'), m + INTERVAL 1 MONTH > TIMESTAMP '2026-03-09 12:00:00' FROM e
+  UNION ALL SELECT 'yearly', strftime(m, '%Y%m'), m, company_id || coalesce(country, '-'), m + INTERVAL 1 YEAR > TIMESTAMP '2026-03-09 12:00:00' FROM e))
+SELECT table_name, CAST(k AS INTEGER) AS partition_key, count(*) AS rows_before, count(*) FILTER (WHERE stays) AS rows_after,
+  CASE WHEN count(*) FILTER (WHERE stays) = 0 THEN 'removed' WHEN bool_and(stays) THEN 'untouched' ELSE 'rewritten' END AS action
+FROM r GROUP BY ALL"""
+
+
+# Every threshold and hold time tried tick by tick, for the rules without segments and the one with.
+BACKTEST = "WITH " + RESAMPLED.strip() + """,
+p AS (SELECT CAST(50 + 10 * i AS INTEGER) AS percent FROM range(16) t(i)), h AS (SELECT CAST(60 * i AS INTEGER) AS hold_seconds FROM range(31) t(i)),
+per_series AS (SELECT rule, op, threshold, instance, segment, tick, value FROM resampled JOIN alert_rules USING (metric) WHERE len(segments) = 0),
+grid AS (SELECT rule, op, threshold, metric, tick, unnest(segments) AS segment FROM alert_rules, (SELECT DISTINCT tick FROM resampled) WHERE len(segments) > 0),
+sums AS (SELECT tick, metric, segment, sum(value) AS value FROM resampled GROUP BY ALL),
+per_segment AS (SELECT g.rule, g.op, g.threshold, NULL AS instance, NULL AS segment, g.tick, coalesce(s.value, 0) AS value FROM grid g LEFT JOIN sums s USING (tick, metric, segment)),
+t AS (SELECT DISTINCT rule, percent, instance, segment, tick FROM (SELECT * FROM per_series UNION ALL SELECT * FROM per_segment), p
+  WHERE NOT isnan(value) AND CASE op WHEN '>' THEN value > threshold * percent / 100 WHEN '<' THEN value < threshold * percent / 100 ELSE value = threshold * percent / 100 END),
+i AS (SELECT *, epoch(tick) // 15 - row_number() OVER (PARTITION BY rule, percent, instance, segment ORDER BY tick) AS run FROM t),
+f AS (SELECT *, epoch(tick) - epoch(min(tick) OVER (PARTITION BY rule, percent, instance, segment, run)) AS held FROM i),
+c AS (SELECT rule, percent, hold_seconds, count(DISTINCT (coalesce(instance, ''), coalesce(segment, ''), run)) AS episodes, count(*) AS firing_ticks
+  FROM f JOIN h ON held >= hold_seconds GROUP BY ALL)
+SELECT r.rule, p.percent, h.hold_seconds, r.threshold * p.percent / 100 AS threshold, coalesce(episodes, 0) AS episodes, coalesce(firing_ticks, 0) AS firing_ticks
+FROM alert_rules r CROSS JOIN p CROSS JOIN h LEFT JOIN c ON c.rule = r.rule AND c.percent = p.percent AND c.hold_seconds = h.hold_seconds"""
+
+FAILURE_DRIVERS = """,
+f AS (SELECT CAST(date_create AS DATE) AS day, * FROM facts),
+g AS (SELECT day, company_id, country, origin, grouping(company_id) AS gc, grouping(country) AS gk, grouping(origin) AS go, count(*) AS n,
+        count(*) FILTER (WHERE NOT is_created) AS failed FROM f GROUP BY day, CUBE (company_id, country, origin)),
+d AS (SELECT a.day, a.n, sum(b.n) AS n7 FROM g a JOIN g b ON b.day BETWEEN a.day - 7 AND a.day - 1 WHERE a.gc + a.gk + a.go = 3 AND b.gc + b.gk + b.go = 3 GROUP BY ALL),
+k AS (SELECT g.*, coalesce((SELECT sum(o.failed) FROM g o WHERE o.day BETWEEN g.day - 7 AND g.day - 1 AND (o.gc, o.gk, o.go) = (g.gc, g.gk, g.go)
+          AND o.company_id IS NOT DISTINCT FROM g.company_id AND o.country IS NOT DISTINCT FROM g.country AND o.origin IS NOT DISTINCT FROM g.origin), 0) AS failed7
+  FROM g WHERE gc + gk + go < 3 AND NOT EXISTS (SELECT 1 FROM g w WHERE w.day = g.day AND w.n = g.n AND w.gc + w.gk + w.go = g.gc + g.gk + g.go + 1 AND w.gc + w.gk + w.go < 3
+    AND w.gc >= g.gc AND w.gk >= g.gk AND w.go >= g.go AND (w.gc = 1 OR w.company_id IS NOT DISTINCT FROM g.company_id)
+    AND (w.gk = 1 OR w.country IS NOT DISTINCT FROM g.country) AND (w.go = 1 OR w.origin IS NOT DISTINCT FROM g.origin))),
+r AS (SELECT k.day, concat_ws(',', CASE WHEN gc = 0 THEN 'company_id' END, CASE WHEN gk = 0 THEN 'country' END, CASE WHEN go = 0 THEN 'origin' END) AS grouped_by,
+    company_id, country, origin, k.n AS facts, failed, k.failed * d.n7 - failed7 * d.n AS rise, 100 * (failed / d.n - failed7 / d.n7) AS change
+  FROM k JOIN d USING (day))
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, grouped_by, company_id NULLS FIRST, country NULLS FIRST, origin NULLS FIRST) AS INTEGER) AS rank,
+  grouped_by, company_id, country, origin, facts, failed, change FROM r WHERE rise > 0 QUALIFY rank <= 10"""
+
+
 def oracles() -> dict[str, str]:
     """Reference SQL per query name."""
     streams = {
@@ -244,6 +359,19 @@ SELECT rule, instance, segment, tick, state, value, severity, summary FROM state
         "stream_dedup_events": FIRST_COPIES,
     }
     return streams | {
+        "upload_cycles": _dedup(CYCLES + """
+SELECT * EXCLUDE (up), CASE WHEN up > 0 THEN greatest((up - first_ts) / 1e9, 0) ELSE 0 END AS full_time FROM cycles"""),
+        "creation_time_percentiles": _dedup(CREATION_TIME_PERCENTILES),
+        "upload_survival_curve": _dedup(SURVIVAL_CURVE),
+        "alert_incidents": ALERT_STATES + ALERT_INCIDENTS,
+        "media_host_outcomes": _with(PAYLOAD, MEDIA_HOSTS),
+        "apply_event_corrections": CHANGED_FACTS,
+        "backtest_alert_rules": BACKTEST,
+        "explain_failure_rate": _facts(FAILURE_DRIVERS),
+        "compact_stream_tables": _facts(TABLE_REPORT + " SELECT * FROM stored"),
+        "erase_seller": ERASED_SELLER,
+        "retention_partitions": _dedup(""",
+e AS (SELECT *, make_timestamp(ts_ns // 1000) AS t, date_trunc('month', make_timestamp(ts_ns // 1000)) AS m FROM dedup)""" + RETENTION),
         "gauge_series": "WITH " + GAUGE_SERIES.strip() + """
 SELECT t.tick, s.metric, s.segment, s.value FROM series s JOIN ticks t USING (k)""",
         "alerts_from_events": "WITH " + ALERTS_FROM_EVENTS.strip(),
