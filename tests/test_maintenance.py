@@ -96,7 +96,7 @@ def test_percentiles_keep_their_rank_error(spark):
     cycles = spark.range(50_000).select((F.col("id") * 7919 % 50_000).cast("double").alias("full_time"), F.lit(True).alias("is_created"), F.lit(1).alias("created_up_ts"),
                                         F.lit(0).cast("long").alias("first_ts"), F.lit("o").alias("origin"))
     [row] = attempts.creation_time_percentiles(cycles, accuracy=1000).collect()
-    assert row.cycles == 50_000 and all(abs(value - rank) <= 50 for value, rank in ((row.p50, 25_000), (row.p95, 47_500), (row.p99, 49_500)))
+    assert row.cycles == 50_000 and all(abs(value + 1 - rank) <= 50 for value, rank in ((row.p50, 25_000), (row.p95, 47_500), (row.p99, 49_500)))
 
 
 def test_overlapping_alerts_make_one_incident(spark):
