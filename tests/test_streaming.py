@@ -16,8 +16,10 @@ from uploadpulse.operators.facts import attempt_facts
 from uploadpulse.plans import compare
 from uploadpulse.plans.stored_tables import SCHEMAS, StoredTables
 from uploadpulse.session import new_run_dir
+from uploadpulse.sources.table_set import Storage
 from uploadpulse.streaming import alerts as stream_alerts
 from uploadpulse.streaming import jobs
+from uploadpulse.streaming.deltas import drop_days, drop_old_versions, write_delta
 from uploadpulse.streaming.state import item_fold
 
 NOW = {"availableNow": True}
@@ -134,3 +136,13 @@ def test_alert_run_keeps_its_start_across_batches(spark):
     assert compare.spark_rows(got) == compare.spark_rows(want)
     # 30 samples each, the last one still seen for 19 more ticks: 49 true ticks, firing from the 21st.
     assert got.count() == 2 * 49 and got.where(F.col("state") == "firing").count() == 2 * 29
+
+
+def test_storage_stays_level(spark):
+    path = new_run_dir(spark, "test_versions")
+    for version in range(5):
+        write_delta(spark.range(3).withColumn("day", F.col("id") + version), path, version, "day")
+        drop_old_versions(spark, path)
+    assert Storage(spark, path).names(path)[-2:] == ["version=3", "version=4"] and len(spark.read.parquet(path).collect()) == 6
+    drop_days(spark, path, 5)
+    assert sorted(row.day for row in spark.read.parquet(path).collect()) == [5, 5, 6]

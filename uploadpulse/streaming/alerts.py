@@ -23,7 +23,7 @@ from uploadpulse import schemas
 from uploadpulse.operators.alerts import alert_states
 from uploadpulse.operators.events import epoch_ns
 from uploadpulse.operators.gauges import resample_gauges
-from uploadpulse.streaming.deltas import read_deltas, write_delta
+from uploadpulse.streaming.deltas import drop_old_versions, read_deltas, read_newest, write_delta
 
 SERIES = ["rule", "instance", "segment"]
 STATE_COLUMNS = ["rule", "instance", "segment", "tick", "state", "value", "severity", "summary"]
@@ -88,18 +88,22 @@ def evaluate_stream(samples: DataFrame, rules: DataFrame, root: str, checkpoint:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_delta(batch, f"{root}/samples", batch_id)
+        samples = f"{root}/samples"
+        known = read_newest(spark, samples, schemas.GAUGE_SAMPLES, batch_id).unionByName(batch.select(*schemas.GAUGE_SAMPLES.names)).persist()
         newest = batch.agg(F.max(F.unix_micros("scraped_at"))).collect()[0][0]
         lo = _decided(spark, root, batch_id, first_us, step_us)
         if newest is None:
             return
+        # Later ticks look back this far at most, so older samples are let go.
+        write_delta(known.where(F.unix_micros("scraped_at") > lo - lookback_seconds * 1_000_000), samples, batch_id)
+        drop_old_versions(spark, samples)
         # Samples of the newest instant may still arrive in the next batch, so only earlier ticks are decided.
         hi = min(first_us + ((newest - 1 - first_us) // step_us) * step_us, end_us)
         if hi <= lo:
             write_delta(spark.range(1).select(F.lit(lo).alias("decided_us")), f"{root}/progress", batch_id)
             return
-        stored = read_deltas(spark, f"{root}/samples", schemas.GAUGE_SAMPLES).where(F.col("version") <= batch_id).drop("version")
-        evaluate_range(spark, root, rules, stored, lo, hi, start, step_seconds, lookback_seconds, batch_id)
+        evaluate_range(spark, root, rules, known, lo, hi, start, step_seconds, lookback_seconds, batch_id)
+        known.unpersist()
 
     return (samples.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
@@ -115,7 +119,7 @@ def flush(spark: SparkSession, root: str, rules: DataFrame, start: str, end: str
     lo = _decided(spark, root, version, first_us, step_us)
     if lo >= end_us:
         return
-    stored = read_deltas(spark, f"{root}/samples", schemas.GAUGE_SAMPLES).drop("version")
+    stored = read_newest(spark, f"{root}/samples", schemas.GAUGE_SAMPLES, 1 << 30)
     evaluate_range(spark, root, rules, stored, lo, end_us, start, step_seconds, lookback_seconds, version)
 
 
