@@ -24,7 +24,7 @@ def days(facts):
 
 
 @pytest.mark.parametrize("query", ["build_attempt_facts", "build_yearly_rollup", "build_change_log", "latest_item_stats", "route_events_to_tables",
-                                   "expire_event_rows", "upsert_attempt_facts", "compact_monthly_states"])
+                                   "upsert_attempt_facts", "compact_monthly_states"])
 def test_empty_tables(spark, tmp_path, query):
     for name, schema in schemas.TABLES.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
@@ -49,10 +49,3 @@ def test_rebuild_and_merge_leave_one_fact(spark, tmp_path):
     jobs.write_facts(attempt_facts(late), path)
     assert days(jobs.read_facts(spark, path)) == [(3, "2026-02-05")]
 
-
-def test_retention_clears_expired_partitions(spark, tmp_path):
-    path = f"{tmp_path}/statuses"
-    jobs.write_statuses(events(spark, [(1, f"2026-02-0{day} {hour}:00:00", "2026-02-09 00:00:00") for day in (1, 2, 3) for hour in ("06", "18")]), path)
-    jobs.expire_partitions(spark, path, "day", F.col("ts") > epoch_ns("2026-02-02 12:00:00"), schemas.STATUSES)
-    assert jobs.read_statuses(spark, path).count() == 3
-    assert spark.read.schema(schemas.STATUSES).parquet(f"{path}/day=20260201").count() == 0

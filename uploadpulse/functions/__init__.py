@@ -2,12 +2,12 @@
 
 from uploadpulse.functions.time import (
     NS_PER_DAY, NS_PER_SECOND, US_PER_SECOND, day_of_micros, day_start_ns, elapsed_seconds, floor_div,
-    from_nanos, int_div, micros_of, month_start_ns, partition_key, shift_time, time_bucket, to_nanos, utc_day,
+    from_nanos, int_div, month_start_ns, partition_key, shift_time, time_bucket, to_nanos, utc_day,
 )
 from uploadpulse.functions.measures import cast_measure, entry_if, map_equals, segment, sorted_entries
 
 __all__ = [
     "NS_PER_DAY", "NS_PER_SECOND", "US_PER_SECOND", "cast_measure", "day_of_micros", "day_start_ns",
-    "elapsed_seconds", "entry_if", "floor_div", "from_nanos", "int_div", "map_equals", "micros_of", "month_start_ns",
+    "elapsed_seconds", "entry_if", "floor_div", "from_nanos", "int_div", "map_equals", "month_start_ns",
     "partition_key", "segment", "shift_time", "sorted_entries", "time_bucket", "to_nanos", "utc_day",
 ]

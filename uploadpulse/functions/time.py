@@ -43,11 +43,6 @@ def to_nanos(c) -> Column:
     return F.unix_micros(_col(c)) * F.lit(1000)
 
 
-def micros_of(c) -> Column:
-    """A timestamp to epoch microseconds."""
-    return F.unix_micros(_col(c))
-
-
 def utc_day(ns) -> Column:
     """The UTC calendar day of an epoch-nanosecond value, as a date."""
     return F.date_from_unix_date(floor_div(ns, NS_PER_DAY).cast("int"))

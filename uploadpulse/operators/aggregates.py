@@ -22,19 +22,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``key`` where NULL equals NULL, keeping one copy of each key column."""
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    joined = left.join(right, cond, how)
-    keep = [F.coalesce(left[k], right[k]).alias(k) if how in ("full", "outer", "full_outer") else left[k]
-            for k in key]
-    rest = [left[c] for c in left.columns if c not in key] + [right[c] for c in right.columns if c not in key]
-    return joined.select(*keep, *rest)
-
-
 def distinct_count(df: DataFrame, by: Sequence[str], col: str, exact: bool = True, alias: str = "n") -> DataFrame:
     """Distinct values of ``col`` per group (or overall when ``by`` is empty)."""
     agg = F.count_distinct(_col(col)) if exact else F.theta_sketch_estimate(
@@ -74,13 +61,6 @@ def sum_map(df: DataFrame, by: Sequence[str], map_col: str, alias: str | None =
         .alias(alias))
 
 
-def entries_to_map(df: DataFrame, by: Sequence[str], key: str, value: str, alias: str) -> DataFrame:
-    """One map per group from (group, key, value) rows with distinct keys."""
-    return df.groupBy(*by).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v")))))
-        .alias(alias))
-
-
 def distinct_map(df: DataFrame, by: Sequence[str], key: str, col: str, alias: str, cond=None) -> DataFrame:
     """Per group, a map from each ``key`` value to the distinct ``col`` values with it.
 
@@ -96,15 +76,6 @@ def distinct_map(df: DataFrame, by: Sequence[str], key: str, col: str, alias: st
         .alias(alias))
 
 
-def distinct_map_state(df: DataFrame, by: Sequence[str], key: str, col: str, alias: str, cond=None) -> DataFrame:
-    """As :func:`distinct_map`, with a theta sketch per key instead of a count (mergeable)."""
-    by = list(by)
-    rows = df if cond is None else df.where(_col(cond))
-    per_key = rows.groupBy(*by, F.col(key).alias("_key")).agg(sketch(col).alias("_s"))
-    return per_key.groupBy(*by).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("_key", "_s")))).alias(alias))
-
-
 def moments(col) -> Column:
     """Aggregate: moments struct ``(n, mean, m2)`` of a numeric column."""
     x = _col(col).cast("double")
@@ -142,17 +113,6 @@ def merge_moments(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> Data
     return staged.groupBy(*by).agg(*aggs)
 
 
-def moment_mean(col) -> Column:
-    """Mean of a moments struct (NULL when empty)."""
-    return F.when(F.col(f"{col}.n") > 0, F.col(f"{col}.mean"))
-
-
-def moment_stddev(col) -> Column:
-    """Population standard deviation of a moments struct (NULL when empty)."""
-    n, m2 = F.col(f"{col}.n"), F.col(f"{col}.m2")
-    return F.when(n > 0, F.sqrt(F.greatest(m2, F.lit(0.0)) / n))
-
-
 def pick_status(statuses: DataFrame, policy: str = "ever") -> DataFrame:
     """One outcome per item: ``ever`` created, or the outcome of its ``first`` status."""
     if policy == "ever":

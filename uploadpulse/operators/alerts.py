@@ -129,9 +129,7 @@ def alert_states(resampled: DataFrame, rules: DataFrame, origin, step_seconds: i
         "tick", "value", "hold_seconds", "run_start", "state")
     states = plain_runs.select("rule", "instance", "segment", "tick", "value", "hold_seconds", "run_start",
                                "state").unionByName(seg_runs)
-    return states.join(rules.select("rule", "severity", "summary"), "rule").select(
-        "rule", "instance", "segment", "tick", "state", "value", "severity",
-        _summary(F.col("summary"), F.col("value")).alias("summary"), "run_start")
+    return annotate_alerts(states, rules).select("rule", "instance", "segment", "tick", "state", "value", "severity", "summary", "run_start")
 
 
 def annotate_alerts(states: DataFrame, rules: DataFrame) -> DataFrame:

@@ -40,17 +40,6 @@ def group_partials(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Fold several partial rows of one group (from different batches) into one."""
-    return partials.groupBy(*FACT_KEY).agg(
-        F.min("t0").alias("t0"),
-        F.bool_or("any_created").alias("any_created"),
-        F.max("u").alias("u"),
-        F.max("uc").alias("uc"),
-        F.min("first").alias("first"),
-    )
-
-
 def facts_from_partials(partials: DataFrame, policy: str = "ever", extra: Sequence[str] = ()) -> DataFrame:
     """Facts from one partial row per group.
 
@@ -110,11 +99,6 @@ def facts_of_window(events: DataFrame, start_ns: int, end_ns: int) -> DataFrame:
     return attempt_facts(dedup_events(events.join(items, F.col("item_id").eqNullSafe(F.col("_item")), "left_semi")))
 
 
-def facts_of_items(facts: DataFrame, items: DataFrame) -> DataFrame:
-    """Facts whose item appears in ``items`` (one column ``item_id``)."""
-    return facts.join(items.select("item_id").distinct(), "item_id", "left_semi")
-
-
 def upsert_facts(existing: DataFrame, history: DataFrame, batch: DataFrame, policy: str = "ever") -> DataFrame:
     """Merge a batch of new events into a facts table so that it equals a full rebuild.
 

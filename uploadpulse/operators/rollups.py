@@ -22,11 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uploadpulse.functions import NS_PER_DAY, NS_PER_SECOND, day_start_ns, month_start_ns, shift_time
+from uploadpulse.functions import NS_PER_DAY, NS_PER_SECOND, day_start_ns, month_start_ns
 from uploadpulse.operators import additive
 from uploadpulse.operators import aggregates as A
 from uploadpulse.operators.additive import AdditiveTable
-from uploadpulse.operators.events import epoch_ns
 from uploadpulse.operators.item_days import MONTHLY, TIMES, item_days, media_entries, month_entries, time_entries, with_buckets
 from uploadpulse.schemas import CHANGE_LOG_COLUMNS, ROLLUP_COLUMNS
 
@@ -194,11 +193,3 @@ def monthly_items_by_category(events: DataFrame) -> DataFrame:
     """Distinct items per month and category over all sellers."""
     return events.groupBy(month_start_ns("ts_ns").alias("month_ts"), "category_id").agg(
         F.count_distinct("item_id").alias("items"))
-
-
-def expire_rollups(monthly: DataFrame, yearly: DataFrame, as_of) -> DataFrame:
-    """Keys still alive at ``as_of``: monthly rows for a calendar month, yearly rows for a year."""
-    t = F.lit(epoch_ns(as_of))
-    m = monthly.where(shift_time("month_ts", 1, "month") > t).select(F.lit("monthly").alias("table_name"), *MONTH_KEY)
-    y = yearly.where(shift_time("month_ts", 1, "year") > t).select(F.lit("yearly").alias("table_name"), *MONTH_KEY)
-    return m.unionByName(y)

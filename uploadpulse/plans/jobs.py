@@ -17,7 +17,6 @@ read with its schema, so an empty one reads as no rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from uploadpulse import schemas
 from uploadpulse.functions import day_of_micros, partition_key
@@ -102,21 +101,3 @@ def derive_tables(events: DataFrame, facts: DataFrame, root: str) -> dict[str, s
     write_change_log(rollups.change_log(events), paths["change_log"])
     return paths
 
-
-def expire_partitions(spark: SparkSession, path: str, partition_col: str, keep, schema) -> None:
-    """Apply a retention predicate to a partitioned table, rewriting only affected partitions.
-
-    ``keep`` is a Column that is true for rows still alive, ``schema`` that of
-    the table without its partition column. Partitions with expired rows
-    are rewritten with the rows that they keep (after a checkpoint, so the
-    rewrite never reads the files it replaces), or cleared if they keep none.
-    """
-    table = spark.read.schema(schema).parquet(path)
-    if partition_col not in table.columns:
-        return  # nothing was ever written
-    flags = table.groupBy(partition_col).agg(F.bool_or(keep).alias("_kept"), F.bool_or(~keep).alias("_expired")).where("_expired").collect()
-    mixed = [row[0] for row in flags if row._kept]
-    rewritten = table.where(F.col(partition_col).isin(mixed)).where(keep).checkpoint()
-    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
-     .parquet(path))
-    clear_partitions(spark, path, partition_col, [row[0] for row in flags if not row._kept], schema)

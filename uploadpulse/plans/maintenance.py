@@ -96,6 +96,13 @@ def retention_partitions(spark: SparkSession, root: str, as_of: str = EXPIRY) ->
     return built_tables(spark, raw_events(spark, root), ["yearly", "monthly", "attributes", "statuses"]).expire(as_of)
 
 
+def expire_event_rows(spark: SparkSession, root: str, as_of: str = EXPIRY) -> DataFrame:
+    """Attribute and status rows left after those past their one-day retention are deleted, joined on item and time."""
+    tables = built_tables(spark, raw_events(spark, root), ["attributes", "statuses"])
+    tables.expire(as_of, ["attributes", "statuses"])
+    return tables.attributes().join(tables.statuses(), ["item_id", "ts"]).select(*schemas.ATTRIBUTES.names, "is_created", "up_ts")
+
+
 def expire_rollup_rows(spark: SparkSession, root: str, as_of: str = "2026-02-15 00:00:00") -> DataFrame:
     """Keys of the monthly and yearly tables after their rows past retention are deleted."""
     tables = built_tables(spark, raw_events(spark, root), ["yearly", "monthly"])
