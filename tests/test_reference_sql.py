@@ -4,9 +4,9 @@ import duckdb
 import pytest
 
 from uploadpulse import schemas
-from uploadpulse.plans import batch, compare, maintenance, reference_sql, streams
+from uploadpulse.plans import batch, compare, maintenance, reference_sql
 
-QUERIES = {name: getattr(module, name) for module in (batch, maintenance, streams) for name in reference_sql.oracles() if hasattr(module, name)}
+QUERIES = {name: getattr(module, name) for module in (batch, maintenance) for name in reference_sql.oracles() if hasattr(module, name)}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -14,7 +14,8 @@ def folder(request, data_dir):
     return f"{data_dir}/{request.param}"
 
 
-def _duck(folder):
+def views(folder):
+    """The tables of a folder as DuckDB views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in schemas.TABLES:
@@ -22,12 +23,12 @@ def _duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.oracles()))
+@pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_reference(spark, folder, name):
     import os
 
     if not os.path.exists(f"{folder}/upload_events.parquet"):
         pytest.skip("no such folder")
-    ref = compare.rows_of(_duck(folder).execute(reference_sql.oracles()[name]).df())
+    ref = compare.rows_of(views(folder).execute(reference_sql.oracles()[name]).df())
     got = compare.spark_rows(QUERIES[name](spark, folder))
     assert got == ref, compare.differences(got, ref)

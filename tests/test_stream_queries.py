@@ -1,12 +1,15 @@
-"""Streaming jobs over whole stored tables end equal to their batch definitions."""
+"""Jobs over whole stored tables end equal to their batch definitions."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from test_reference_sql import views
 from uploadpulse import schemas
 from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.facts import attempt_facts
 from uploadpulse.operators.rollups import change_log, monthly_rollup
-from uploadpulse.plans import batch, compare, streams
+from uploadpulse.plans import batch, compare, maintenance, reference_sql, streams
+from uploadpulse.session import new_run_dir
 from uploadpulse.sources import messages as msg
 from uploadpulse.sources.tables import read_table
 
@@ -36,5 +39,38 @@ def test_ingest_keeps_every_table(spark, folder):
     same(landed.select("ts", *columns), events.select("ts_ns", *columns))
 
 
+def test_streamed_tables_match_reference(spark, folder):
+    tables, views_of = streams.upload_tables(spark, folder, compact_every=2), views(folder)
+    tables.compact()
+    for name, got in (("stream_attempt_facts", tables.facts()), ("stream_rollups", tables.monthly()), ("compact_stream_tables", tables.report()),
+                      ("stream_dedup_events", streams.stream_dedup_events(spark, folder))):
+        found, want = compare.spark_rows(got), compare.rows_of(views_of.execute(reference_sql.oracles()[name]).df())
+        assert found == want, (name, compare.differences(found, want))
+
+
 def test_alerts_equal_batch(spark, folder):
     same(streams.stream_alerts(spark, folder), batch.evaluate_alert_rules(spark, folder))
+
+
+def test_history_reproduces_any_past_report(spark, folder):
+    history = maintenance.attempt_fact_history(spark, folder).cache()
+    landed = read_table(spark, folder, "upload_events").unionByName(read_table(spark, folder, "event_corrections"))
+    for time in ("2026-01-30 00:00:00", "2026-02-20 12:00:00", "2026-04-01 00:00:00"):
+        at = F.lit(time).cast("timestamp")
+        held = history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+        same(held.select(*schemas.FACT_COLUMNS), attempt_facts(dedup_events(landed.where(F.col("arrived_at") <= at))))
+
+
+def test_rebuild_from_all_sources(spark, folder):
+    tables = streams.StoredTables(spark, new_run_dir(spark, "test_rebuild"))
+    rows, messages = maintenance.all_sources(spark, folder)
+    events = dedup_events(rows)
+    # What an earlier rebuild left is replaced as a whole.
+    tables.rebuild(dedup_events(rows.withColumn("ts_ns", F.col("ts_ns") - 10**17)))
+    tables.rebuild(events, messages)
+    facts = attempt_facts(events)
+    same(tables.facts(), facts)
+    same(tables.monthly(), monthly_rollup(events, facts))
+    assert tables.attributes().count() == events.count()
+    quarantined = batch.quarantine_bad_messages(spark, folder).count() + maintenance.quarantine_duplicate_keys(spark, folder).count()
+    assert tables.rows("quarantine").count() == quarantined
