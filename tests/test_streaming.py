@@ -1,6 +1,7 @@
 """Streaming jobs over small landed files: restarts, late rows and runs across batches."""
 
 import datetime as dt
+import json
 import uuid
 
 import pandas as pd
@@ -20,7 +21,7 @@ from uploadpulse.sources.table_set import Storage
 from uploadpulse.streaming import alerts as stream_alerts
 from uploadpulse.streaming import jobs
 from uploadpulse.streaming.deltas import drop_days, drop_old_versions, write_delta
-from uploadpulse.streaming.state import item_fold
+from uploadpulse.streaming.state import changes_by_arrival, group_fold, item_fold
 
 NOW = {"availableNow": True}
 
@@ -93,6 +94,28 @@ def test_state_does_not_grow_with_tries():
     assert list(fold((1, 0), iter([repeated]), state)) == []  # a copy that comes after its event has settled
 
 
+def test_items_of_a_group_keep_their_own_state():
+    def event(item, minute, created=False):  # made-up tries
+        ts = minute * 60 * 10**9
+        return json.dumps({"item_id": item, "ts_ns": ts, "arrived_us": ts // 1000, "up_ts": 0, "is_created": created, "request_id": "", "company_id": item,
+                           "country": None, "origin": "", "category_id": 1, "media": {"photo": 1}})
+
+    batches = [[event(1, 0), event(2, 0), event(1, 1)], [event(2, 2, True), event(1, 1)], [event(3, 3)]]
+    fold, together, alone = group_fold(item_fold(30, False, False)), State(), {item: State() for item in (1, 2, 3)}
+    for batch in batches:
+        found = [row for frame in fold((7, 0), iter([pd.DataFrame({"payload": batch})]), together) for row in frame.itertuples(index=False, name=None)]
+        wanted = []
+        for item, state in alone.items():
+            own = pd.DataFrame({"payload": [text for text in batch if json.loads(text)["item_id"] == item]})
+            wanted += [row for frame in fold((item, 0), iter([own]), state) for row in frame.itertuples(index=False, name=None)]
+        assert sorted(found) == sorted(wanted) and found
+
+
+def test_a_whole_table_is_folded_without_a_call_for_each_item(spark):
+    plan = changes_by_arrival(spark.createDataFrame([], schemas.UPLOAD_EVENTS))._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
 def test_late_rows_and_redeliveries_are_dropped(spark):
     # Made-up rows: an event, its redelivery a minute later, a newer event, then a row two days older.
     base = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
