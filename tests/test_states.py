@@ -9,6 +9,7 @@ from uploadpulse.operators import aggregates as A
 from uploadpulse.operators import additive, gauges, rollups
 from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.facts import attempt_facts
+from uploadpulse.operators.item_days import MONTHLY, time_entries
 from uploadpulse.plans import compare, maintenance
 from uploadpulse.plans.stored_tables import StoredTables
 from uploadpulse.session import new_run_dir
@@ -62,6 +63,15 @@ def test_deviation_is_exact_for_large_equal_values(spark):
     assert sums.select(additive.deviation(F.col("n"), F.col("s"), F.col("q"))).first()[0] == 0
 
 
+def test_deviation_is_right_where_squares_exceed_38_digits(spark):
+    # Made-up facts of uploads without a time of their own, as if tried since 1970.
+    days = spark.range(200).selectExpr("id as item_id", "0L as day", "1L as tries", "1 as sign")
+    facts = days.selectExpr("item_id", "timestamp_micros(0) as date_create", "0L as attempt", "1.7e9D + item_id % 2 * 1000 as full_time")
+    sums = MONTHLY.add_up(time_entries(days.selectExpr("*", "0L as month_ts", "1L as company_id", "'RU' as country"), facts, MONTHLY.key))
+    row = rollups.finalize(sums).first()
+    assert row.full_time_mean == 1.7e9 + 500 and math.isclose(row.full_time_stddev, 500)
+
+
 def test_series_tick_equals_snapshot(spark, data_dir):
     raw = _events(spark, data_dir)
     fa = attempt_facts(dedup_events(raw))
