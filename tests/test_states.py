@@ -11,7 +11,7 @@ from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.facts import attempt_facts
 from uploadpulse.operators.item_days import MONTHLY, time_entries
 from uploadpulse.plans import compare, maintenance
-from uploadpulse.plans.stored_tables import StoredTables
+from uploadpulse.plans.stored_tables import STORED_INPUT, StoredTables
 from uploadpulse.session import new_run_dir
 from uploadpulse.sources.tables import read_table
 
@@ -57,6 +57,14 @@ def test_tables_changed_in_any_batches_equal_a_rebuild(spark, data_dir):
         assert compare.spark_rows(tables.monthly()) == compare.spark_rows(rollups.monthly_rollup(ev, fa))
 
 
+def test_stored_tables_need_no_payloads(spark, data_dir):
+    raw = _events(spark, data_dir).select(*STORED_INPUT)
+    early = raw.where("item_id % 2 = 0")
+    tables = maintenance.built_tables(spark, early)
+    maintenance.add_late_rows(tables, early, raw.where("item_id % 2 = 1"))
+    assert compare.spark_rows(tables.change_log()) == compare.spark_rows(rollups.change_log(dedup_events(raw, STORED_INPUT)))
+
+
 def test_deviation_is_exact_for_large_equal_values(spark):
     rows = spark.range(3).select(F.lit(12_345_678_901_234).cast("decimal(38,0)").alias("x"))
     sums = rows.agg(F.count("*").alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("q"))

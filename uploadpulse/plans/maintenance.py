@@ -13,11 +13,11 @@ from uploadpulse.operators.dedup import dedup_events
 from uploadpulse.operators.events import utc_datetime
 from uploadpulse.operators.item_days import facts_of_days
 from uploadpulse.plans.common import raw_events
-from uploadpulse.plans.stored_tables import REPORTED, StoredTables
+from uploadpulse.plans.stored_tables import REPORTED, STORED_INPUT, StoredTables
 from uploadpulse.session import new_run_dir
 from uploadpulse.sources import messages as msg
 from uploadpulse.sources.table_set import PARTITION
-from uploadpulse.sources.tables import read_table, replace_table
+from uploadpulse.sources.tables import read_table, replace_table, written_once
 from uploadpulse.streaming.state import changed_days, changes_by_arrival
 
 CUTOFF = "2026-03-01 00:00:00"
@@ -27,7 +27,7 @@ EXPIRY = "2026-03-09 12:00:00"
 def built_tables(spark: SparkSession, events: DataFrame, only=REPORTED) -> StoredTables:
     """A new set of stored tables that follow from landed events."""
     tables = StoredTables(spark, new_run_dir(spark, "tables"))
-    tables.rebuild(dedup_events(events).checkpoint(), only=only)
+    tables.rebuild(written_once(dedup_events(events, STORED_INPUT), "events"), only=only)
     return tables
 
 
@@ -36,8 +36,8 @@ def add_late_rows(tables: StoredTables, landed: DataFrame, late: DataFrame) -> D
 
     Returns these items' weighted rows before and after. Late rows that are among the landed ones change nothing.
     """
-    history = landed.join(late.select("item_id").distinct(), "item_id", "left_semi").select(*schemas.UPLOAD_COLUMNS)
-    return tables.restate(dedup_events(history), dedup_events(history.unionByName(late.select(*schemas.UPLOAD_COLUMNS))))
+    history = landed.join(late.select("item_id").distinct(), "item_id", "left_semi").select(*STORED_INPUT)
+    return tables.restate(dedup_events(history, STORED_INPUT), dedup_events(history.unionByName(late.select(*STORED_INPUT)), STORED_INPUT))
 
 
 def fact_versions(days: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -113,7 +113,7 @@ def expire_rollup_rows(spark: SparkSession, root: str, as_of: str = "2026-02-15
 
 def _without_erased(tables: StoredTables, events: DataFrame, erased) -> None:
     touched = events.where(erased).select("item_id").distinct()
-    before = events.join(touched, "item_id", "left_semi").select(*schemas.UPLOAD_COLUMNS)
+    before = events.join(touched, "item_id", "left_semi")
     tables.restate(before, before.where(~erased))
     tables.compact()
 
@@ -125,7 +125,7 @@ def erase_seller(spark: SparkSession, root: str, company_id: int = 1001) -> Data
     sellers' rows are restated where they share an item with an erased event.
     """
     landed = raw_events(spark, root).unionByName(read_table(spark, root, "event_corrections"))
-    events = dedup_events(landed).checkpoint()
+    events = written_once(dedup_events(landed, STORED_INPUT), "events")
     tables = StoredTables(spark, new_run_dir(spark, "tables"))
     tables.rebuild(events)
     before = tables.report().checkpoint()
@@ -140,10 +140,10 @@ def erase_seller(spark: SparkSession, root: str, company_id: int = 1001) -> Data
 def all_sources(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Upload rows of every source, and the quarantine and decoded messages of both topics."""
     current, legacy = (msg.unique_messages(read_table(spark, root, name)) for name in ("event_messages", "legacy_messages"))
-    refused = msg.strict_quarantine(legacy).checkpoint()
+    refused = written_once(msg.strict_quarantine(legacy), "messages")
     accepted = legacy.join(refused.select(*msg.MESSAGE_KEY), msg.MESSAGE_KEY, "left_anti")
     keep = (*msg.MESSAGE_KEY, "received_at")
-    decoded = msg.decode_events(current, keep).unionByName(msg.decode_events(accepted, keep)).checkpoint()
+    decoded = written_once(msg.decode_events(current, keep).unionByName(msg.decode_events(accepted, keep)), "messages")
     rejected = msg.quarantine(current).unionByName(refused.drop("repeated_fields"))
     columns = [F.col("received_at").alias("arrived_at") if name == "arrived_at" else name for name in schemas.UPLOAD_COLUMNS]
     rows = raw_events(spark, root).unionByName(read_table(spark, root, "event_corrections")).unionByName(decoded.select(*columns))
@@ -155,7 +155,7 @@ def rebuild_all_tables(spark: SparkSession, root: str) -> DataFrame:
     """The monthly rollup after every stored table is rebuilt from landed events, corrections and both message topics."""
     rows, messages = all_sources(spark, root)
     tables = StoredTables(spark, new_run_dir(spark, "tables"))
-    tables.rebuild(dedup_events(rows).checkpoint(), messages)
+    tables.rebuild(written_once(dedup_events(rows, STORED_INPUT), "events"), messages)
     return tables.monthly()
 
 
