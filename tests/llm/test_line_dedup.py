@@ -3,6 +3,8 @@
 import random
 
 from uploadpulse.llm.line_dedup import remove_repeated_runs
+from uploadpulse.session import work_root
+from uploadpulse.sources.table_set import Storage
 
 
 def expected(docs, min_words):
@@ -72,3 +74,14 @@ def test_passages_equal_a_plain_search(spark):
     found = {row.doc_id: row.text.split() for row in remove_repeated_runs(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert found == expected
     assert sum(len(expected[i]) < len(text.split()) for i, text in docs) > 10
+
+
+def test_only_tables_that_the_result_reads_stay_on_storage(spark):
+    # Made-up lines, the same ones in every document.
+    docs = [(i, "\n".join(f"line {k} with six words here" for k in range(12))) for i in range(4)]
+    root = work_root(spark)
+    storage = Storage(spark, root)
+    before = {name: set(storage.names(f"{root}/{name}")) for name in ("corpus", "scratch")}
+    rest = remove_repeated_runs(spark.createDataFrame(docs, "doc_id long, text string"))
+    left = {f"{name}/{table}" for name in before for table in set(storage.names(f"{root}/{name}")) - before[name]}
+    assert left == {"/".join(path.split("/")[-3:-1]) for path in rest.inputFiles()}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from uploadpulse.session import new_run_dir
+from uploadpulse.session import new_run_dir, work_root
+from uploadpulse.sources.table_set import Storage
+from uploadpulse.sources.tables import written_once
 
 #: A run of characters that are not ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,9 +27,24 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     Later jobs read only the columns that they need from there, and a lost
     executor costs one task instead of the whole history of the frame.
     """
-    path = new_run_dir(frame.sparkSession, "corpus")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return written_once(frame, "corpus")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`cut_lineage` whose tables are removed at the end.
+
+    What is needed afterwards has to be written by :func:`cut_lineage` before that.
+    """
+    folder = new_run_dir(spark, "scratch")
+
+    def write(frame: DataFrame) -> DataFrame:
+        return written_once(frame, folder.removeprefix(f"{work_root(spark)}/"))
+
+    try:
+        yield write
+    finally:
+        Storage(spark, folder).remove(folder)
 
 
 def slices(lengths: list[int], limit: int) -> Iterator[tuple[int, int]]:

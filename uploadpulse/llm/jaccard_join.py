@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uploadpulse.llm.common import cut_lineage
+from uploadpulse.llm.common import cut_lineage, scratch
 from uploadpulse.llm.components import components
 from uploadpulse.llm.shingles import mix, shingle_sets
 
@@ -206,15 +206,16 @@ def _verified(pairs: DataFrame, about: DataFrame, texts: DataFrame, width: int,
             right = [(name, row.view(np.int64)) for name, row in found if set_name(row) == name]
             yield pa.RecordBatch.from_arrays([pa.array([name for name, _ in right], pa.int64()), list_array([row for _, row in right])], ["row", "shingles"])
 
-    pairs = cut_lineage(_fine_sketches_allow(pairs, about, percent))
-    needed = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    keys = cut_lineage(about.select("key", "row").join(needed, "row", "left_semi"))
-    sets = cut_lineage(texts.join(keys, "key").select("row", "text").mapInArrow(full_sets, "row long, shingles array<long>"))
-    one, other = (sets.select(F.col("row").alias(f"{x}_row"), F.col("shingles").alias(f"{x}_set")) for x in ("one", "other"))
-    common = F.size(F.array_intersect("one_set", "other_set"))
-    union = F.size("one_set") + F.size("other_set") - common
-    return (pairs.join(one, F.col("a") == F.col("one_row")).join(other, F.col("b") == F.col("other_row"))
-            .where(common * 100 >= union * percent).select("a", "b"))
+    with scratch(pairs.sparkSession) as write:
+        pairs = write(_fine_sketches_allow(pairs, about, percent))
+        needed = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+        keys = write(about.select("key", "row").join(needed, "row", "left_semi"))
+        sets = write(texts.join(keys, "key").select("row", "text").mapInArrow(full_sets, "row long, shingles array<long>"))
+        one, other = (sets.select(F.col("row").alias(f"{x}_row"), F.col("shingles").alias(f"{x}_set")) for x in ("one", "other"))
+        common = F.size(F.array_intersect("one_set", "other_set"))
+        union = F.size("one_set") + F.size("other_set") - common
+        return cut_lineage(pairs.join(one, F.col("a") == F.col("one_row")).join(other, F.col("b") == F.col("other_row"))
+                           .where(common * 100 >= union * percent).select("a", "b"))
 
 
 def _apart(groups: DataFrame, percent: int) -> DataFrame:
@@ -237,30 +238,32 @@ def _apart(groups: DataFrame, percent: int) -> DataFrame:
 def jaccard_components(docs: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key that a document reaches by links, for every document."""
     rows = cut_lineage(shingle_rows(docs, key, text, width, percent))
-    filled = rows.where("row is not null")
-    total = filled.agg(F.sum(F.length("hashes"))).first()[0] or 0
-    shared = cut_lineage(shared_hashes(filled, max(8, total // 8 // HASHES_PER_BLOCK)))
-
-    # One entry for each row that shares a hash, with one document that has it.
-    popular = shared.groupBy("row").agg(F.sum("members").alias("popularity"))
-    about = cut_lineage(filled.groupBy("row").agg(F.min_by(F.struct("key", "n", *SKETCH, "fine"), "key").alias("d")).join(popular, "row")
-                        .select("row", "popularity", "d.*"))
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-
-    facts = F.struct("row", "n", *SKETCH)
-    members = shared.select("hash", "row").join(about.drop("key", "fine"), "row")
-    hubs = members.groupBy("hash").agg(F.max_by(facts, F.struct("popularity", "row")).alias("hub"))
-    grouped = cut_lineage(members.join(hubs, "hash").withColumn("me", facts))
-    tried = (grouped.where("row <> hub.row").where(_could_link("me", "hub", percent))
-             .select(F.least("row", "hub.row").alias("a"), F.greatest("row", "hub.row").alias("b")).distinct())
-    links = cut_lineage(_verified(tried, about, texts, width, percent))
-
-    first = components(links)
-    labelled = (grouped.join(first, F.col("row") == F.col("node"), "left")
-                .withColumn("component", F.coalesce("component", "row")).drop("node"))
-    more = _verified(_apart(labelled, percent), about, texts, width, percent)
-
-    labels = components(links.union(more))
+    with scratch(docs.sparkSession) as write:
+        filled = rows.where("row is not null")
+        total = filled.agg(F.sum(F.length("hashes"))).first()[0] or 0
+        shared = write(shared_hashes(filled, max(8, total // 8 // HASHES_PER_BLOCK)))
+
+        # One entry for each row that shares a hash, with one document that has it.
+        popular = shared.groupBy("row").agg(F.sum("members").alias("popularity"))
+        about = write(filled.groupBy("row").agg(F.min_by(F.struct("key", "n", *SKETCH, "fine"), "key").alias("d")).join(popular, "row")
+                      .select("row", "popularity", "d.*"))
+        texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+
+        facts = F.struct("row", "n", *SKETCH)
+        members = shared.select("hash", "row").join(about.drop("key", "fine"), "row")
+        hubs = members.groupBy("hash").agg(F.max_by(facts, F.struct("popularity", "row")).alias("hub"))
+        grouped = write(members.join(hubs, "hash").withColumn("me", facts))
+        tried = (grouped.where("row <> hub.row").where(_could_link("me", "hub", percent))
+                 .select(F.least("row", "hub.row").alias("a"), F.greatest("row", "hub.row").alias("b")).distinct())
+        links = _verified(tried, about, texts, width, percent)
+
+        first = components(links)
+        labelled = (grouped.join(first, F.col("row") == F.col("node"), "left")
+                    .withColumn("component", F.coalesce("component", "row")).drop("node"))
+        more = _verified(_apart(labelled, percent), about, texts, width, percent)
+
+        labels = components(links.union(more))
+
     named = (rows.select("key", "n", "row").join(labels, F.col("row") == F.col("node"), "left")
              .withColumn("component", F.coalesce("component", "row")).drop("node", "row"))
     # Components are named after rows so far; each takes the smallest key among its documents.

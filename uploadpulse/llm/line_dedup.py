@@ -22,10 +22,12 @@ document. Rows with a null key are compared, but never changed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uploadpulse.llm.common import WORD, cut_lineage
+from uploadpulse.llm.common import WORD, cut_lineage, scratch
 from uploadpulse.llm.passages import repeated_passages, without_passages
 
 
@@ -57,9 +59,9 @@ def _windows(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
                     "w.run.fingerprint", "w.run.content"))
 
 
-def repeated_runs(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """``doc``, ``first`` and ``last`` line of every window that occurred before."""
-    windows = cut_lineage(_windows(docs, key, text, min_words))
+def repeated_runs(docs: DataFrame, key: str, text: str, min_words: int, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``doc``, ``first`` and ``last`` line of every window that occurred before. ``write`` is as in :func:`repeated_passages`."""
+    windows = write(_windows(docs, key, text, min_words))
     place = F.struct("doc", "first")
     # Windows of one text often share a fingerprint: content tells whether it stands at several places.
     repeated = (windows.groupBy("fingerprint", "forward").agg(F.min(place).alias("a"), F.max(place).alias("b"))
@@ -72,9 +74,11 @@ def repeated_runs(docs: DataFrame, key: str, text: str, min_words: int) -> DataF
 def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 10, passage_words: int = 50) -> DataFrame:
     """The documents without repeated runs and passages in ``text``, and ``n_removed_lines``, the number of lines taken out whole (a column of that name is replaced)."""
     lines = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
-    gone = repeated_runs(docs, key, text, min_words).groupBy("doc").agg(lines.alias("_gone"))
-    cuts = repeated_passages(docs, key, text, passage_words).withColumnRenamed("starts", "_cuts")
-    gone = cut_lineage(gone.join(cuts, "doc", "full").withColumnRenamed("doc", "_doc"))
+    with scratch(docs.sparkSession) as write:
+        with scratch(docs.sparkSession) as write_windows:  # these are gone from storage before passages are written
+            gone = write(repeated_runs(docs, key, text, min_words, write_windows).groupBy("doc").agg(lines.alias("_gone")))
+        cuts = repeated_passages(docs, key, text, passage_words, write).withColumnRenamed("starts", "_cuts")
+        gone = cut_lineage(gone.join(cuts, "doc", "full").withColumnRenamed("doc", "_doc"))
     # Packed in one column, the documents may have columns of any name.
     packed = docs.select(F.struct("*").alias("row"), F.col(key).alias("_key"), F.col(text).alias("_text"))
     # Cuts keep all line breaks, so lines keep their numbers. A line that a cut leaves without a word goes.

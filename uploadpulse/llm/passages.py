@@ -14,10 +14,12 @@ Of equal texts only the first takes part, as its passages are those of all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uploadpulse.llm.common import WORD, cut_lineage
+from uploadpulse.llm.common import WORD
 
 WHITE = r"[\x20\x09-\x0D]"
 #: An anchor is one of this many words (a power of two).
@@ -44,28 +46,31 @@ def _anchors(docs: DataFrame, size: int) -> DataFrame:
     return rows.select("doc", "same", F.inline(found))
 
 
-def repeated_passages(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """``doc`` and ``starts``, the numbers of the words at which a run of ``size`` words starts that occurred before."""
+def repeated_passages(docs: DataFrame, key: str, text: str, size: int, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``doc`` and ``starts``, the numbers of the words at which a run of ``size`` words starts that occurred before.
+
+    ``write`` stores a table that is read several times and gives it back.
+    """
     if size < CHOICE:
         raise ValueError(f"passages need at least {CHOICE} words")
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    anchors = cut_lineage(_anchors(docs, size))
+    anchors = write(_anchors(docs, size))
     copies = (anchors.groupBy("same").agg(F.min("doc").alias("original"), F.max("doc").alias("latest"))
               .where("original <> latest").select("same", "original"))
     anchors = anchors.join(copies, "same", "left").where("original is null or doc = original").select("doc", "at", "next")
     shared = anchors.groupBy("next").agg(F.count("*").alias("n")).where("n > 1").select("next")
-    near = cut_lineage(anchors.join(shared, "next").groupBy(F.col("doc").alias("of")).agg(F.collect_set("at").alias("anchors")))
+    near = write(anchors.join(shared, "next").groupBy(F.col("doc").alias("of")).agg(F.collect_set("at").alias("anchors")))
 
     rows = (docs.join(near, F.col("doc").eqNullSafe(F.col("of"))).select("doc", "anchors", _words(F.col("text")).alias("words"))
             .where(F.size("words") >= size).select("doc", "anchors", F.transform("words", lambda word: F.xxhash64(word)).alias("words")))
     around = F.transform("anchors", lambda at: F.sequence(F.greatest(at - (CHOICE - 1), F.lit(0)), at))
     starts = F.filter(F.array_distinct(F.flatten(around)), lambda at: at <= F.size("words") - size)
     rows = rows.withColumn("starts", starts)
-    runs = cut_lineage(rows.select("doc", F.inline(F.transform("starts", lambda at: F.struct(
+    runs = write(rows.select("doc", F.inline(F.transform("starts", lambda at: F.struct(
         at.alias("start"), F.xxhash64(F.slice("words", at + 1, F.lit(size))).alias("content"))))))
     place = F.struct("doc", "start")
     # Written first, so that Spark can split the rows of a very common run in the join.
-    origins = cut_lineage(runs.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin <> latest").drop("latest"))
+    origins = write(runs.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin <> latest").drop("latest"))
     return runs.join(origins, "content").where(place > F.col("origin")).groupBy("doc").agg(F.array_sort(F.collect_set("start")).alias("starts"))
 
 
