@@ -70,6 +70,19 @@ def test_tables_survive_a_stop_between_two_writes(spark, monkeypatch):
     assert tables.read("attempt_facts", SCHEMAS["attempt_facts"]).count() == facts.count()
 
 
+def test_a_batch_leaves_one_file_in_each_folder(spark):
+    # Made-up rows: one try each of twenty items on one day.
+    run, at, ns = new_run_dir(spark, "test_files"), dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc), 10**9
+    rows = [(int(at.timestamp() + item) * ns, item, 1, 1, "upload/ui", {"photo": 1}, "RU", {}, "UPDATE", "1|1", str(item), 0, False, "1", "{}", at + dt.timedelta(minutes=1))
+            for item in range(20)]
+    _land(spark.createDataFrame(rows, schemas.UPLOAD_EVENTS), f"{run}/landing")
+    _run(spark, f"{run}/landing", schemas.UPLOAD_EVENTS, lambda stream: jobs.derive_tables(stream, f"{run}/tables", f"{run}/checkpoint", NOW))
+    tables = StoredTables(spark, f"{run}/tables")
+    folders = [folder for table in ("attributes", "statuses", "attempt_facts") for stored in tables.partitions(table).values() for folder, _ in stored]
+    files = [[name for name in tables.storage.names(f"{tables.root}/{folder}") if name.startswith("part-")] for folder in folders]
+    assert [len(names) for names in files] == [1, 1, 1] and tables.facts().count() == 20
+
+
 class State:
     """Stands in for the state that Spark keeps of an item."""
 
