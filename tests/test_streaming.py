@@ -19,7 +19,7 @@ from uploadpulse.plans.stored_tables import SCHEMAS, StoredTables
 from uploadpulse.session import new_run_dir
 from uploadpulse.sources.table_set import Storage
 from uploadpulse.streaming import alerts as stream_alerts
-from uploadpulse.streaming import jobs
+from uploadpulse.streaming import jobs, replay
 from uploadpulse.streaming.deltas import drop_days, drop_old_versions, write_delta
 from uploadpulse.streaming.state import changes_by_arrival, group_fold, item_fold
 
@@ -149,6 +149,14 @@ def test_late_rows_and_redeliveries_are_dropped(spark):
     assert kept == [1, 2, 4]
 
 
+def test_larger_tables_land_in_more_files_in_the_same_order(spark, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 10)
+    landing = new_run_dir(spark, "test_landing")
+    assert replay.land_in_order(spark.range(100), "id", landing, 1) == 10
+    largest = spark.read.parquet(landing).groupBy(F.input_file_name().alias("file")).agg(F.min("id").alias("first"), F.max("id").alias("last")).orderBy("file").collect()
+    assert len(largest) > 6 and all(a.last < b.first for a, b in zip(largest, largest[1:]))
+
+
 def test_alert_run_keeps_its_start_across_batches(spark):
     t0 = dt.datetime(2026, 1, 1, 0, 0, 15, tzinfo=dt.timezone.utc)
     rows = [(t0 + dt.timedelta(seconds=15 * i), name, "avg_attempt", None, 31.0) for i in range(30) for name in "ab"]
