@@ -157,6 +157,10 @@ def test_larger_tables_land_in_more_files_in_the_same_order(spark, monkeypatch):
     assert len(largest) > 6 and all(a.last < b.first for a, b in zip(largest, largest[1:]))
 
 
+def test_a_batch_of_a_large_table_has_a_file_for_every_core(spark):
+    assert replay.land_in_order(spark.range(600_000), "id", new_run_dir(spark, "test_landing"), 1) >= 24
+
+
 def test_alert_run_keeps_its_start_across_batches(spark):
     t0 = dt.datetime(2026, 1, 1, 0, 0, 15, tzinfo=dt.timezone.utc)
     rows = [(t0 + dt.timedelta(seconds=15 * i), name, "avg_attempt", None, 31.0) for i in range(30) for name in "ab"]
